@@ -45,7 +45,8 @@ def train(payments: DataFrame, model_path: str) -> None:
 
     One blank example of each class acts as a prior, which keeps the fit defined when a class is absent.
     """
-    prior = literal_frame(payments.sparkSession, ({"fraud_flag": flag} for flag in (True, False)), {"fraud_flag": "boolean"})
+    blanks = [{"fraud_flag": True}, {"fraud_flag": False}]
+    prior = literal_frame(payments.sparkSession, blanks, {"fraud_flag": "boolean"})
     flagged = payments.where("fraud_flag is not null").unionByName(prior, allowMissingColumns=True)
     examples = with_features(flagged).select("features", F.col("fraud_flag").cast("double").alias("label"))
     LogisticRegression(regParam=_REGULARISATION, maxIter=50, tol=1e-5).fit(examples).save(model_path)
@@ -80,7 +81,8 @@ def fraud_score_model(
     with Scratch(spark) as scratch:
         payments = scratch.store(stage(read_landed(spark, data_dir, TRANSACTIONS), TRANSACTIONS, columns))
         train(payments.where(is_earlier), model_path)
-        scores = warehouse.table("gold", "fraud_scores").overwrite(score(payments.where(~is_earlier), model_path)).read()
+        scored = score(payments.where(~is_earlier), model_path)
+        scores = warehouse.table("gold", "fraud_scores").overwrite(scored).read()
     quality = literal_frame(spark, [assess(scores)], QUALITY_FIELDS).withColumn("model_path", F.lit(model_path))
     warehouse.table("quality", "fraud_model_quality").append(quality)
     return scores

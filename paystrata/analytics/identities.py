@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paystrata.entities import CUSTOMERS
 from paystrata.operators.components import connected_components
+from paystrata.operators.skew import lookup
 from paystrata.plans.staging import stage
 from paystrata.sources.exports import read_landed
 from paystrata.storage.scratch import materialize
@@ -22,11 +23,13 @@ def group_by_shared_values(records: DataFrame, key: str, columns: Sequence[str])
     """
     held = records.unpivot(key, list(columns), "kind", "value").where("value <> ''")
     shared = held.groupBy("kind", "value").agg(F.min(key).alias("first_holder"), F.count("*").alias("holders"))
-    links = held.join(shared.where("holders > 1"), ["kind", "value"]).select(key, "first_holder")
-    groups = connected_components(links).toDF(key, "group_id")
-    others = groups.groupBy("group_id").count()
-    assigned = records.join(groups, key, "left").select(key, F.coalesce("group_id", key).alias("group_id"))
-    return assigned.join(others, "group_id", "left").select(key, "group_id", (F.zeroifnull("count") + 1).alias("group_size"))
+    links = lookup(held, shared.where("holders > 1"), ["value", "kind"], key, "inner").select(key, "first_holder")
+    followers = connected_components(links).toDF(key, "group_id")
+    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    grouped = lookup(followers, sizes, ["group_id"], key).unionByName(sizes.withColumn(key, F.col("group_id")))
+    return records.join(grouped, key, "left").select(
+        key, F.coalesce("group_id", key).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    )
 
 
 def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystrata.entities import CUSTOMERS, DEVICES, PAYMENT_METHODS, TRANSACTIONS, WALLETS
-from paystrata.plans.dimensions import DIM_MERCHANT, members_from_landing, read_members
-from paystrata.plans.fact import busy_keys, with_merchant, with_owner
-from paystrata.plans.staging import stage, transaction_day
+from paystrata.entities import CUSTOMERS, DEVICES, MERCHANTS, PAYMENT_METHODS, TRANSACTIONS, WALLETS
+from paystrata.plans.dimensions import members_from_landing
+from paystrata.plans.fact import Matcher
+from paystrata.plans.staging import stage, stage_payments, transaction_day
 from paystrata.sources.exports import read_landed, read_landing
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly payments, fees and failures by device type and payment method, under today's names for both."""
-    payments = stage(read_landed(spark, data_dir, TRANSACTIONS), TRANSACTIONS, list(TRANSACTIONS.fields)[:-1])
+    payments = stage_payments(read_landed(spark, data_dir, TRANSACTIONS))
     for entity, label in ((DEVICES, "device_type"), (PAYMENT_METHODS, "payment_method")):
         labels = stage(read_landed(spark, data_dir, entity), entity, [entity.key, label])
         payments = payments.join(labels, entity.key, "left")
@@ -34,18 +34,20 @@ def top_merchants_by_category(spark: SparkSession, data_dir: str, places: int =
     A merchant that changed category competes in each with that period's payments. Every task passes on only
     its own best ``places`` of a group, so a large category is never sorted in one place.
     """
-    deliveries, merchants = read_landed(spark, data_dir, TRANSACTIONS), read_members(spark, data_dir, DIM_MERCHANT)
+    landing = read_landing(spark, data_dir, (TRANSACTIONS, MERCHANTS))
+    deliveries, matcher = landing[TRANSACTIONS], Matcher.from_landing(landing)
     staged = stage(deliveries, TRANSACTIONS, ["merchant_id", "transaction_timestamp", "amount", "status", "currency"])
     paid = staged.where("status = 'Success' and amount is not null")
     totals = (
-        with_merchant(paid, merchants, busy_keys(deliveries, "merchant_id"), "merchant_category")
+        matcher.with_merchant(paid, "merchant_category")
         .where("merchant_from is not null")
         .groupBy("merchant_category", "currency", "merchant_id")
         .agg(F.sum("amount").alias("total_amount"), F.count("*").alias("transaction_count"))
     )
     best_first = Window.partitionBy("merchant_category", "currency").orderBy(F.desc("total_amount"), "merchant_id")
     ranked = totals.withColumn("merchant_rank", F.row_number().over(best_first)).where(F.col("merchant_rank") <= places)
-    names = merchants.groupBy("merchant_id").agg(F.max_by("merchant_name", "valid_from").alias("merchant_name"))
+    latest_name = F.max_by("merchant_name", "valid_from").alias("merchant_name")
+    names = matcher.members[MERCHANTS].groupBy("merchant_id").agg(latest_name)
     return ranked.join(names, "merchant_id").select(
         "merchant_category", "currency", "merchant_rank", "merchant_id", "merchant_name", "total_amount",
         "transaction_count",
@@ -61,8 +63,8 @@ def spend_by_risk_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries, members = landing[TRANSACTIONS], members_from_landing(landing)
     today = F.max_by("risk_level", "valid_from").over(Window.partitionBy("customer_id"))
     members[CUSTOMERS] = members[CUSTOMERS].withColumns({"risk_then": F.col("risk_level"), "risk_now": today})
-    staged = stage(deliveries, TRANSACTIONS, list(TRANSACTIONS.fields))
-    payments = with_owner(staged, members, busy_keys(deliveries, "wallet_id"), "risk_then", "risk_now")
+    matcher = Matcher(members, deliveries, landing[WALLETS])
+    payments = matcher.with_owner(stage_payments(deliveries), "risk_then", "risk_now")
     return payments.where("customer_id is not null").groupBy("risk_then", "risk_now", "currency").agg(
         F.count("*").alias("transaction_count"),
         F.count_distinct("customer_id").alias("customer_count"),

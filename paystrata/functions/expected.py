@@ -7,7 +7,10 @@ the tests compare the jobs with it.
 
 def time_sql(value: str) -> str:
     text = f"trim({value}, ' ')"
+    offset = r"'(:\d\d(?:\.\d+)?)(?:\+|(-))(\d\d:\d\d)$'"
     return rf"""CASE
+        WHEN regexp_matches({text}, {offset}) THEN TRY_CAST(regexp_replace({text}, {offset}, '\1') AS TIMESTAMP)
+            - TRY_CAST(regexp_extract({text}, {offset}, 2) || regexp_extract({text}, {offset}, 3) AS INTERVAL)
         WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d') THEN try_strptime({text}, '%m/%d/%Y %H:%M')
         WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d([T ]([01]\d|2[0-3]):.*)?') THEN TRY_CAST({text} AS TIMESTAMP)
     END"""

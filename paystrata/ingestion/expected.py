@@ -40,7 +40,8 @@ RECORD_COLUMNS = ", ".join(
 )
 SERVED_RECORDS = f"""
     SELECT {RECORD_COLUMNS}, 'api' AS source_system, batch_id
-    FROM (SELECT batch_id, unnest(json_extract(doc, '$.data[*]')) AS record FROM ({_WALK}) WHERE outcome = 'complete')"""
+    FROM (SELECT batch_id, unnest(json_extract(doc, '$.data[*]')) AS record
+          FROM ({_WALK}) WHERE outcome = 'complete')"""
 
 RECORDS_AFTER_MARK = f"""
     SELECT * FROM ({SERVED_RECORDS})
@@ -69,7 +70,8 @@ API_RECONCILIATION = f"""
           GROUP BY run_id)"""
 
 MARK_STATES = """
-    WITH RECURSIVE entries AS (SELECT *, row_number() OVER (PARTITION BY mark_key ORDER BY entry_id) AS n FROM mark_log),
+    WITH RECURSIVE entries AS (
+        SELECT *, row_number() OVER (PARTITION BY mark_key ORDER BY entry_id) AS n FROM mark_log),
     state (mark_key, n, committed_value, pending_batch_id, pending_value, ignored_commits) AS (
         SELECT DISTINCT mark_key, 0::BIGINT, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, 0::BIGINT FROM mark_log
         UNION ALL
@@ -107,7 +109,8 @@ RELANDED_ROWS = f"""
     GROUP BY ALL"""
 
 MARK_LATENESS = """
-    WITH loads AS (SELECT source_system, ingested_at, max(transaction_timestamp) AS top FROM raw_transactions GROUP BY ALL),
+    WITH loads AS (
+        SELECT source_system, ingested_at, max(transaction_timestamp) AS top FROM raw_transactions GROUP BY ALL),
     marks AS (
         SELECT *, (SELECT max(top) FROM loads e
                    WHERE e.source_system = l.source_system AND e.ingested_at < l.ingested_at) AS mark_before

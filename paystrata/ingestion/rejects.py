@@ -11,6 +11,7 @@ from paystrata.entities import TRANSACTIONS
 from paystrata.functions.conversions import convert_columns, parse_json_object
 from paystrata.operators.quarantine import split_on_key, to_records
 from paystrata.operators.schema import ddl
+from paystrata.operators.skew import lookup
 from paystrata.plans.staging import stage
 from paystrata.session import side_by_side
 from paystrata.sources.exports import read_export, read_landed
@@ -43,7 +44,7 @@ def quarantine_rejected_rows(
 def quarantined_rows_relanded(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each parked payment, the staged transactions with the same fingerprint; with none, it is still lost.
 
-    Transactions meet only the distinct fingerprints, so one that is common on both sides multiplies nothing.
+    Transactions are counted by fingerprint first, so one that is common on both sides multiplies nothing.
     """
     records = read_export(spark, data_dir, "quarantine_records", QUARANTINE_FIELDS)
     as_text = f"struct<{ddl(dict.fromkeys(FINGERPRINT, 'string'))}>"
@@ -56,10 +57,8 @@ def quarantined_rows_relanded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parked = materialize(convert_columns(convert_columns(parked, TRANSACTIONS.fields), TRANSACTIONS.conversions))
     staged = stage(read_landed(spark, data_dir, TRANSACTIONS), TRANSACTIONS, ["transaction_id", *FINGERPRINT])
-    matches = (
-        staged.join(parked.select(*FINGERPRINT).distinct(), FINGERPRINT, "left_semi")
-        .groupBy(*FINGERPRINT)
-        .agg(F.count("*").alias("match_count"), F.min("transaction_id").alias("matched_id"))
+    matches = staged.dropna().groupBy(*FINGERPRINT).agg(
+        F.count("*").alias("match_count"), F.min("transaction_id").alias("matched_id")
     )
-    found = parked.join(matches, FINGERPRINT, "left").fillna({"match_count": 0})
+    found = lookup(parked, matches, FINGERPRINT, "row_data").fillna({"match_count": 0})
     return found.select(*parked.columns, "match_count", "matched_id")

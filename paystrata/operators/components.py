@@ -1,7 +1,7 @@
 """Connected components, by the alternating large-star and small-star steps of Kiveris et al. (2014).
 
 The number of passes grows with the logarithm of a component's size, not with its diameter. Each step is a
-minimum per node and a many-to-one join, so the links never multiply and no neighbour list is gathered.
+minimum per node and a salted lookup, so the links never multiply and no neighbour list is gathered.
 """
 
 from __future__ import annotations
@@ -9,29 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.operators.skew import Salt, find_salt, lookup
 from paystrata.storage.scratch import Scratch, materialize
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, high, low, low, high) as (node, neighbour)")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, salt: Salt) -> DataFrame:
     """Link every node's larger neighbours to the least node around it."""
     lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    joined = lookup(links, lowest, ["low"], "high", salt=salt)
+    return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, salt: Salt) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    joined = lookup(links, lowest, ["high"], "low", "inner", salt)
+    return joined.selectExpr("if(low = lowest, high, low) as high", "lowest as low").distinct()
 
 
-def _settled(links: DataFrame) -> bool:
+def _settled(neighbours: DataFrame) -> bool:
     """Whether only stars are left: a node that has a smaller neighbour has no other."""
-    around = _both_ways(links).groupBy("node").agg(
+    around = neighbours.groupBy("node").agg(
         F.count("*").alias("neighbours"), F.count_if(F.col("neighbour") < F.col("node")).alias("smaller")
     )
     return around.where("smaller > 0 and neighbours > 1").isEmpty()
@@ -47,6 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high <> low")
     with Scratch(edges.sparkSession) as scratch:
         links = scratch.store(links.distinct())
-        while not _settled(links):
-            links = scratch.store(_small_star(_large_star(links)))
+        while not _settled(neighbours := links.selectExpr("stack(2, high, low, low, high) as (node, neighbour)")):
+            salt = find_salt(neighbours, "node")
+            links = scratch.store(_small_star(_large_star(links, salt), salt))
         return materialize(links.toDF("node", "component"))

@@ -1,13 +1,16 @@
-"""Finding the keys that are too large for one task, and cutting them into slices of time.
+"""Finding the keys that are too large for one task, and spreading them over many.
 
-Salting spreads a key at random, which is useless where order matters. Slices of time spread it just as well
-and keep neighbours together, so windows and point-in-time joins can work slice by slice. Slicing only decides
-where rows are processed; results are the same with any slices or none.
+A plain lookup spreads a busy key by salt. Where order matters, slices of time spread it just as well and keep
+neighbours together. Both only decide where rows are processed: results are the same however a key is spread.
+
+Spark's adaptive skew handling is no substitute. It does not split windows, nor a join whose other side comes
+straight out of an aggregation or window on the same key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +19,11 @@ from pyspark.sql import functions as F
 from paystrata.functions.times import epoch_micros
 from paystrata.operators.schema import quoted
 
-# Session settings, with their defaults, for the number of rows from which a key counts as busy.
-BUSY_EVENTS = ("spark.paystrata.busyKey.events", 50_000)
+# Session settings, with their defaults, for the number of rows or versions from which a key counts as busy.
+BUSY_ROWS = ("spark.paystrata.busyKey.rows", 50_000)
 BUSY_VERSIONS = ("spark.paystrata.busyKey.versions", 2_000)
 
-SLICES_PER_KEY = 2_048
+_LEAST_PARTS, _MOST_PARTS = 64, 8_192
 _REPORTED_KEYS = 256
 _TRACKED_KEYS = 10_000
 
@@ -33,11 +36,81 @@ def frequent_values(column: str) -> Column:
     return F.expr(f"approx_top_k({quoted(column)}, {_REPORTED_KEYS}, {_TRACKED_KEYS})")
 
 
+def _busy_values(rows: DataFrame, key: str, setting: tuple[str, int]) -> dict[str | None, int]:
+    """The busy values of a column as text, null included, each with the number of parts that its size calls for."""
+    name, default = setting
+    threshold = int(rows.sparkSession.conf.get(name, str(default)))
+    (counted,) = rows.select(_text(key)).agg(frequent_values(key)).collect()[0]
+    return {
+        value: min(_LEAST_PARTS * count // threshold, _MOST_PARTS) for value, count in counted if count >= threshold
+    }
+
+
+def _text(key: str) -> Column:
+    return F.col(key).cast("string")
+
+
+def _is_among(key: str, values: Iterable[str | None]) -> Column:
+    return _text(key).isin([value for value in values if value is not None])
+
+
+@dataclass(frozen=True)
+class Salt:
+    """The busy values of a key, each of which is dealt into ``parts``."""
+
+    values: Sequence[str | None] = ()
+    parts: int = 1
+
+    def __bool__(self) -> bool:
+        return bool(self.values)
+
+    def _parts_of(self, key: str) -> Column:
+        return F.when(F.col(key).isNull() | _is_among(key, self.values), self.parts).otherwise(1)
+
+    def of(self, key: str, spread_by: str) -> Column:
+        """The one part that a row of the large side falls in. A retried task computes the same."""
+        return F.pmod(F.hash(spread_by), self._parts_of(key))
+
+    def every(self, key: str) -> Column:
+        """Repeat a row of the other side once for each part of its key."""
+        return F.explode(F.sequence(F.lit(0), self._parts_of(key) - 1))
+
+
+def find_salt(rows: DataFrame, key: str) -> Salt:
+    """Plan the salt from one scan of the key column."""
+    busy = _busy_values(rows, key, BUSY_ROWS)
+    return Salt(list(busy), max(busy.values(), default=1))
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    salt: Salt | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, salting the busy values of the first key.
+
+    ``spread_by`` is a column that varies within a key, and ``where`` a further join condition. The salt is
+    planned from ``rows``; if they are costly to compute, pass one planned from something that resembles them.
+    """
+    salt = find_salt(rows, keys[0]) if salt is None else salt
+    theirs = {key: f"_their_{key}" for key in keys}
+    table = table.withColumnsRenamed(theirs)
+    match = [F.col(key) == F.col(name) for key, name in theirs.items()] + ([] if where is None else [where])
+    if salt:
+        table = table.withColumn("_salt", salt.every(theirs[keys[0]]))
+        match.append(salt.of(keys[0], spread_by) == F.col("_salt"))
+    return rows.join(table, match, how).drop("_salt", *theirs.values())
+
+
 @dataclass(frozen=True)
 class Slices:
-    """For each busy key, the span of time, in epoch microseconds, that is cut into equal slices."""
+    """For each busy key, the bounds of a span of time in epoch microseconds, and its number of equal slices."""
 
-    spans: Mapping[object, Sequence[int]] = field(default_factory=dict)
+    spans: Mapping[str | None, tuple[int, int, int]] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.spans)
@@ -50,42 +123,30 @@ class Slices:
 
         Null keys belong with no other row and are simply scattered.
         """
-        value, micros = F.col(key), epoch_micros(F.col(moment))
-        slice_number = F.when(value.isNull(), micros)
-        spans = {busy: span for busy, span in self.spans.items() if busy is not None}
-        if spans:
-            bounds = [[float(low), float(high) + 1_000] for low, high in spans.values()]
-            span = F.map_from_arrays(F.lit(list(spans)), F.lit(bounds))[value]
-            inside = F.width_bucket(micros, span[0], span[1], F.lit(SLICES_PER_KEY))
-            slice_number = slice_number.when(value.isin(list(spans)), inside)
-        return slice_number.otherwise(0)
+        micros = epoch_micros(F.col(moment))
+        spans = json.dumps({busy: span for busy, span in self.spans.items() if busy is not None})
+        span = F.from_json(F.lit(spans), "map<string, array<double>>")[_text(key)]
+        inside = F.width_bucket(micros, span[0], span[1], span[2].cast("bigint"))
+        return F.when(F.col(key).isNull(), micros).when(_is_among(key, self.spans), inside).otherwise(0)
 
 
 UNSLICED = Slices()
 
 
-def find_slices(
-    rows: DataFrame, keys: Sequence[str], moment: str, setting: tuple[str, int] = BUSY_EVENTS
-) -> dict[str, Slices]:
-    """Plan the slices for each of ``keys`` from one scan of those columns.
+def find_slices(rows: DataFrame, key: str, moment: str, setting: tuple[str, int] = BUSY_ROWS) -> Slices:
+    """Plan the slices from one scan of the key column.
 
-    ``rows`` need only resemble the data that will be sliced, so pass the cheapest such frame. A second scan
-    is made only for a column that has busy keys; it leaves outlying times to the two end slices.
+    ``rows`` need only resemble the data that will be sliced, so pass the cheapest such frame. Only if there are
+    busy keys does a second scan measure their spans, leaving outlying times to the two end slices.
     """
-    name, default = setting
-    least_rows = int(rows.sparkSession.conf.get(name, str(default)))
-    frequent = rows.agg(*map(frequent_values, keys)).collect()[0]
-    planned = {}
-    for key, counted in zip(keys, frequent):
-        spans = {value: (0, 0) for value, count in counted if count >= least_rows}
-        if named := [value for value in spans if value is not None]:
-            span = F.percentile_approx(epoch_micros(F.col(moment)), [0.002, 0.998], 2_000)
-            measured = rows.where(F.col(key).isin(named)).groupBy(key).agg(span).collect()
-            spans |= {value: bounds for value, bounds in measured if bounds}
-        planned[key] = Slices(spans)
-    return planned
+    parts, bounds = _busy_values(rows, key, setting), {}
+    if parts.keys() - {None}:
+        span = F.percentile_approx(epoch_micros(F.col(moment)), [0.002, 0.998], 2_000)
+        bounds = dict(rows.where(_is_among(key, parts)).groupBy(_text(key)).agg(span).collect())
+    spans = {value: bounds.get(value) or (0, 0) for value in parts}
+    return Slices({value: (low, high + 1_000, parts[value]) for value, (low, high) in spans.items()})
 
 
 def version_slices(versions: DataFrame, key: str, moment: str) -> Slices:
     """The slices for keys with a very long history."""
-    return find_slices(versions.where(F.col(key).isNotNull()), [key], moment, BUSY_VERSIONS)[key]
+    return find_slices(versions.where(F.col(key).isNotNull()), key, moment, BUSY_VERSIONS)

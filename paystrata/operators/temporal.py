@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.times import END_OF_TIME, time_literal
 from paystrata.operators.sequences import along_time
-from paystrata.operators.skew import UNSLICED, Slices
+from paystrata.operators.skew import UNSLICED, Salt, Slices, lookup
 
 
 def as_of(history: DataFrame, instant: datetime) -> DataFrame:
@@ -46,7 +46,7 @@ def join_at_time(
     events then spread over many tasks, and each is compared with the few windows of its own slice and not with
     the whole history. Spark broadcasts the windows if it measures them to be small.
     """
-    side, when = windows.withColumnRenamed(key, "_key"), F.col(moment)
+    side, when = windows.withColumnRenamed(key, "_key").where("_key is not null"), F.col(moment)
     match = [F.col(key) == F.col("_key"), when >= F.col("starts"), when < F.col("ends")]
     if slices:
         covered = F.sequence(slices.of("_key", "starts"), slices.of("_key", "ends"))
@@ -55,34 +55,42 @@ def join_at_time(
     return events.join(side, match, how).drop("_key", "_slice", "starts", "ends")
 
 
-def _with_absences(windows: DataFrame, key: str) -> DataFrame:
-    """Cover all time for each key: its windows as ``_parent``, and null between them. Null bounds are open."""
-    carried = [name for name in windows.columns if name not in (key, "starts", "ends")]
-    in_order, starts, ends = Window.partitionBy(key).orderBy("starts"), F.col("starts"), F.col("ends")
-
-    def span(lower: Column, upper: Column, parent: Column) -> Column:
-        return F.struct(lower.alias("_from"), upper.alias("_to"), parent.alias("_parent"))
+def with_absences(windows: DataFrame, key: str, label: str) -> DataFrame:
+    """Fill the time around each key's windows, which must not overlap, with windows that carry only nulls.
 
+    The new column ``label`` is ``too_early`` before a key's first window, ``not_listed`` in later absences and
+    null in the original windows.
+    """
+    carried = F.struct(*(name for name in windows.columns if name not in (key, "starts", "ends")))
+    in_order, starts, ends = Window.partitionBy(key).orderBy("starts"), F.col("starts"), F.greatest("starts", "ends")
     previous_end, nothing = F.lag(ends).over(in_order), F.lit(None)
+    always, forever = (F.lit(f"{sign}200000-01-01").cast("timestamp_ntz") for sign in "-+")
+
+    def span(lower: Column, upper: Column, absence: str | None) -> Column:
+        columns = {"starts": lower, "ends": upper, "_carried": nothing if absence else carried, label: F.lit(absence)}
+        return F.struct(*(value.alias(name) for name, value in columns.items()))
+
     spans = F.array(
-        span(starts, ends, F.struct(*carried)),
-        F.when(~previous_end.eqNullSafe(starts), span(previous_end, starts, nothing)),
-        F.when(F.lead(starts).over(in_order).isNull(), span(ends, nothing, nothing)),
+        F.when(previous_end.isNull(), span(always, starts, "too_early")),
+        F.when(previous_end < starts, span(previous_end, starts, "not_listed")),
+        span(starts, ends, None),
+        F.when(F.lead(starts).over(in_order).isNull(), span(ends, forever, "not_listed")),
     )
-    listed = windows.where(starts < ends).select(F.col(key).alias("_key"), spans.alias("_spans"))
-    return listed.select("_key", F.explode("_spans").alias("_span")).dropna(subset="_span").select("_key", "_span.*")
+    listed = windows.select(key, spans.alias("_spans")).select(key, F.inline("_spans"))
+    return listed.where(starts.isNotNull()).select(key, "starts", "ends", "_carried.*", label)
 
 
-def chain_windows(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def chain_windows(children: DataFrame, parents: DataFrame, key: str, child_key: str, salt: Salt) -> DataFrame:
     """Split each child window wherever the parent that it names in ``key`` changes, and add the parent's columns.
 
     Joining events to the result equals joining them to the children and then to the parents, but the second
     hop is paid once per version and not once per event: the events are shuffled once less, and never by parent.
-    A parent's windows must not overlap.
+    ``salt`` spreads parents with very many children. ``parent_absence`` says why a known parent has no version.
     """
+    covering = with_absences(parents, key, "parent_absence").withColumnsRenamed({"starts": "_from", "ends": "_to"})
     starts, ends = F.greatest("starts", "_from"), F.least("ends", "_to")
-    joined = children.join(_with_absences(parents, key), (F.col(key) == F.col("_key")) & (starts < ends), "left")
-    return joined.withColumns({"starts": starts, "ends": ends}).select(*children.columns, "_parent.*")
+    joined = lookup(children, covering, [key], child_key, salt=salt, where=starts < ends)
+    return joined.withColumns({"starts": starts, "ends": ends}).drop("_from", "_to")
 
 
 def overlap_counts(history: DataFrame, key: str, slices: Slices = UNSLICED) -> DataFrame:

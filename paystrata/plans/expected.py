@@ -245,7 +245,8 @@ UPSERTED_TRANSACTIONS = f"""
 
 def _replayed_run(run: int) -> str:
     sees = f"ingested_at < TIMESTAMP '2024-02-05' + INTERVAL {7 * (run - 1)} DAY" if run < 10 else "true"
-    rows = f"SELECT transaction_id, transaction_timestamp, amount, status, ingested_at FROM ({staged_transactions(sees)})"
+    columns = "transaction_id, transaction_timestamp, amount, status, ingested_at"
+    rows = f"SELECT {columns} FROM ({staged_transactions(sees)})"
     if run == 1:
         return f"after_1 AS (SELECT *, 1 AS first_run, 1 AS last_run FROM ({rows}))"
     stored = f"after_{run - 1}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,11 @@ from paystrata.entities import CUSTOMERS, MERCHANTS, TRANSACTIONS, WALLETS, text
 from paystrata.functions.times import Period
 from paystrata.operators.merge import day_of, folders_of_days, rewrite_matches, upsert
 from paystrata.operators.schema import enforce_schema
-from paystrata.operators.skew import Slices, find_slices
+from paystrata.operators.skew import find_salt, find_slices
 from paystrata.operators.temporal import chain_windows, join_at_time, to_windows
 from paystrata.plans.dimensions import WITHOUT_HISTORY, members_from_landing
-from paystrata.plans.staging import stage, stage_transactions_where, with_day
-from paystrata.sources.exports import Frames, read_landed, read_landing
+from paystrata.plans.staging import stage, stage_payments, stage_payments_where, with_day
+from paystrata.sources.exports import Frames, read_landing
 from paystrata.storage.scratch import materialize
 from paystrata.storage.table import Table
 from paystrata.storage.warehouse import BY_DAY, Warehouse
@@ -48,11 +48,6 @@ def fact_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "fact_transactions", BY_DAY, STORED_FIELDS)
 
 
-def busy_keys(deliveries: DataFrame, *keys: str) -> dict[str, Slices]:
-    """Slices for the wallets and merchants that dominate the payments. Landed rows do as well as staged ones."""
-    return find_slices(deliveries, keys or ("wallet_id", "merchant_id"), "transaction_timestamp")
-
-
 def wallet_windows(wallets: DataFrame) -> DataFrame:
     carried = F.expr("scd_id as wallet_sk"), F.expr("valid_from as wallet_from"), F.expr("customer_id as owner_id")
     return to_windows(wallets, "wallet_id", *carried, born_at="created_at")
@@ -70,43 +65,61 @@ def merchant_windows(merchants: DataFrame, *attributes: str) -> DataFrame:
     return to_windows(merchants, "merchant_id", *carried)
 
 
-def with_owner(transactions: DataFrame, members: Frames, slices: Mapping[str, Slices], *attributes: str) -> DataFrame:
-    """Add the wallet's version and that of the customer who owned it then, with the customer's ``attributes``.
+@dataclass(frozen=True)
+class Matcher:
+    """Matches staged transactions to the ``members`` of the dimensions, which need only include those in use.
 
-    ``owner_id`` is whom the wallet named; ``customer_id`` is filled only if a version of that customer matched.
+    The busy wallets, merchants and owners are found beforehand from single columns of ``payments`` and
+    ``wallets``. These need only resemble the real inputs, so they should be stored tables, landed or staged.
     """
-    customers = customer_windows(members[CUSTOMERS], *attributes)
-    ownership = chain_windows(wallet_windows(members[WALLETS]), customers, "owner_id")
-    return join_at_time(transactions, ownership, "wallet_id", "transaction_timestamp", slices["wallet_id"])
 
+    members: Frames
+    payments: DataFrame
+    wallets: DataFrame | None
 
-def with_merchant(
-    transactions: DataFrame, merchants: DataFrame, slices: Mapping[str, Slices], *attributes: str
-) -> DataFrame:
-    """Add the merchant's version, with its ``attributes``."""
-    windows = merchant_windows(merchants, *attributes)
-    return join_at_time(transactions, windows, "merchant_id", "transaction_timestamp", slices["merchant_id"])
+    @classmethod
+    def from_landing(cls, landing: Frames) -> Matcher:
+        """Match against dimensions that are built on the fly from landing tables."""
+        return cls(members_from_landing(landing), landing[TRANSACTIONS], landing.get(WALLETS))
+
+    @classmethod
+    def from_stored(cls, members: Frames, payments: DataFrame) -> Matcher:
+        return cls(members, payments, members[WALLETS])
 
+    def join(self, transactions: DataFrame, windows: DataFrame, key: str) -> DataFrame:
+        slices = find_slices(self.payments, key, "transaction_timestamp")
+        return join_at_time(transactions, windows, key, "transaction_timestamp", slices)
 
-def resolve_keys(transactions: DataFrame, members: Frames, slices: Mapping[str, Slices]) -> DataFrame:
-    """Add the day and all five dimension keys to staged transactions. Without a match, a key is null."""
-    rows = transactions
-    for dimension in WITHOUT_HISTORY:
-        known = members[dimension.entity].select(F.col(dimension.entity.key).alias(dimension.surrogate))
-        rows = rows.join(known, F.col(dimension.entity.key) == F.col(dimension.surrogate), "left")
-    return with_day(with_merchant(with_owner(rows, members, slices), members[MERCHANTS], slices))
+    def ownership(self, wallets: DataFrame, *attributes: str) -> DataFrame:
+        """Wallet windows, split by the versions of their owners."""
+        customers = customer_windows(self.members[CUSTOMERS], *attributes)
+        return chain_windows(wallets, customers, "owner_id", "wallet_id", find_salt(self.wallets, "customer_id"))
 
+    def with_owner(self, transactions: DataFrame, *attributes: str) -> DataFrame:
+        """Add the wallet's version and that of the customer who owned it then, with the customer's ``attributes``."""
+        windows = self.ownership(wallet_windows(self.members[WALLETS]), *attributes)
+        return self.join(transactions, windows.drop("owner_id", "parent_absence"), "wallet_id")
 
-def fact_rows(transactions: DataFrame, members: Frames, slices: Mapping[str, Slices]) -> DataFrame:
-    """The rows to store. Raises if their names or types differ from the declared ones."""
-    rows = resolve_keys(transactions, members, slices).select(*STORED_FIELDS)
-    return enforce_schema(rows, STORED_FIELDS, "fact_transactions")
+    def with_merchant(self, transactions: DataFrame, *attributes: str) -> DataFrame:
+        """Add the merchant's version, with its ``attributes``."""
+        return self.join(transactions, merchant_windows(self.members[MERCHANTS], *attributes), "merchant_id")
+
+    def with_all_keys(self, transactions: DataFrame) -> DataFrame:
+        """Add the day and the keys of all five dimensions. Without a match a key is null, and the row stays."""
+        for dimension in WITHOUT_HISTORY:
+            key, surrogate = F.col(dimension.entity.key), dimension.surrogate
+            known = self.members[dimension.entity].select(key.alias(surrogate))
+            transactions = transactions.join(known, key == F.col(surrogate), "left")
+        return with_day(self.with_owner(self.with_merchant(transactions)))
+
+    def fact_rows(self, transactions: DataFrame) -> DataFrame:
+        """The rows to store. Raises if their names or types differ from the declared ones."""
+        rows = self.with_all_keys(transactions).select(*STORED_FIELDS)
+        return enforce_schema(rows, STORED_FIELDS, "fact_transactions")
 
 
 def fact_from_landing(landing: Frames) -> DataFrame:
-    deliveries = landing[TRANSACTIONS]
-    staged = stage(deliveries, TRANSACTIONS, list(TRANSACTIONS.fields))
-    return fact_rows(staged, members_from_landing(landing), busy_keys(deliveries))
+    return Matcher.from_landing(landing).fact_rows(stage_payments(landing[TRANSACTIONS]))
 
 
 def lookback_cutoff(newest: datetime | None, lookback: timedelta = LOOKBACK) -> datetime:
@@ -126,12 +139,12 @@ def refresh_fact(warehouse: Warehouse, members: Frames, full: bool = False) -> N
     fact, staging = fact_table(warehouse), warehouse.staging(TRANSACTIONS)
     if full or not fact.exists():
         staged = staging.read()
-        fact.overwrite(fact_rows(staged, members, busy_keys(staged)))
+        fact.overwrite(Matcher.from_stored(members, staged).fact_rows(staged))
         return
     cutoff = stored_cutoff(fact)
     days = staging.folders(lambda folder: day_of(folder) is not None and day_of(folder) >= cutoff.date())
     recent = staging.read(days).where(Period(cutoff).holds(F.col("transaction_timestamp")))
-    upsert(fact, fact_rows(recent, members, busy_keys(recent)), ["transaction_id"])
+    upsert(fact, Matcher.from_stored(members, recent).fact_rows(recent), ["transaction_id"])
 
 
 def merge_lookback(fact: Table, landing: Frames, cutoff: datetime | None = None) -> None:
@@ -141,21 +154,19 @@ def merge_lookback(fact: Table, landing: Frames, cutoff: datetime | None = None)
     """
     deliveries = landing[TRANSACTIONS]
     is_recent = Period(cutoff or stored_cutoff(fact)).holds(F.col("transaction_timestamp"))
-    recent = stage_transactions_where(deliveries, is_recent, list(TRANSACTIONS.fields))
-    slices = busy_keys(deliveries.where(is_recent))
-    upsert(fact, fact_rows(recent, members_from_landing(landing), slices), ["transaction_id"])
+    matcher = Matcher.from_landing(landing | {TRANSACTIONS: deliveries.where(is_recent)})
+    upsert(fact, matcher.fact_rows(stage_payments_where(deliveries, is_recent)), ["transaction_id"])
 
 
-def repair_owners(fact: Table, members: Frames) -> DataFrame:
+def repair_owners(fact: Table, matcher: Matcher) -> DataFrame:
     """Match stored rows again against newer wallet and customer histories, and correct those whose keys change.
 
     Only days with a corrected row are rewritten, and only its keys change. Returns one row per correction, with
     the structs ``old`` and ``new``.
     """
-    stored, keys = fact.read(), F.struct(*OWNER_KEYS)
-    before = stored.select("transaction_id", "wallet_id", "transaction_timestamp", keys.alias("old"))
-    rematched = with_owner(before, members, busy_keys(stored, "wallet_id"))
-    compared = rematched.select("transaction_id", "transaction_timestamp", "old", keys.alias("new"))
+    keys = F.struct(*OWNER_KEYS)
+    stored = fact.read().select("transaction_id", "wallet_id", "transaction_timestamp", keys.alias("old"))
+    compared = matcher.with_owner(stored).select("transaction_id", "transaction_timestamp", "old", keys.alias("new"))
     corrections = materialize(compared.where("not old <=> new"))
 
     def corrected(rows: DataFrame) -> DataFrame:
@@ -185,13 +196,12 @@ def fact_repair_late_dimensions(
     spark: SparkSession, data_dir: str, dimensions_until: datetime = datetime(2024, 3, 25)
 ) -> DataFrame:
     """Store payments as matched while the dimension loads lagged, repair them, and list what was corrected."""
-    deliveries, owners = read_landed(spark, data_dir, TRANSACTIONS), (WALLETS, CUSTOMERS)
-    lagging = members_from_landing(read_landing(spark, data_dir, owners, before=dimensions_until))
-    staged = stage(deliveries, TRANSACTIONS, [name for name in TRANSACTIONS.fields if name in STORED_FIELDS])
-    matched = with_owner(with_day(staged), lagging, busy_keys(deliveries, "wallet_id")).drop("owner_id")
-    fact = fact_table(Warehouse.fresh(spark)).overwrite(matched)
+    landing = read_landing(spark, data_dir, (TRANSACTIONS, WALLETS, CUSTOMERS))
+    lagging = landing | read_landing(spark, data_dir, (WALLETS, CUSTOMERS), before=dimensions_until)
+    staged = stage(landing[TRANSACTIONS], TRANSACTIONS, [name for name in TRANSACTIONS.fields if name in STORED_FIELDS])
+    fact = fact_table(Warehouse.fresh(spark)).overwrite(Matcher.from_landing(lagging).with_owner(with_day(staged)))
 
-    corrections = repair_owners(fact, members_from_landing(read_landing(spark, data_dir, owners)))
+    corrections = repair_owners(fact, Matcher.from_landing(landing))
     shown = ("wallet_from", "customer_id", "customer_from")
     pairs = (f"{side}.{name} as {side}_{name}" for name in shown for side in ("old", "new"))
     return corrections.selectExpr("transaction_id", "transaction_timestamp", *pairs)

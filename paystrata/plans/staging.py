@@ -56,7 +56,12 @@ def with_day(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("transaction_date", transaction_day())
 
 
-def stage_transactions_where(landed: DataFrame, wanted: Column, columns: Sequence[str] | None = None) -> DataFrame:
+def stage_payments(landed: DataFrame) -> DataFrame:
+    """The staged transactions without their load columns, as the fact and the reports use them."""
+    return stage(landed, TRANSACTIONS, list(TRANSACTIONS.fields))
+
+
+def stage_payments_where(landed: DataFrame, wanted: Column) -> DataFrame:
     """The staged transactions that meet a condition on their timestamp, without staging all of history.
 
     The condition cannot simply be applied first, since a later delivery may move a payment out of it. But a
@@ -65,7 +70,7 @@ def stage_transactions_where(landed: DataFrame, wanted: Column, columns: Sequenc
     """
     (first_load,) = typed(landed, TRANSACTIONS).where(wanted).agg(F.min("ingested_at")).collect()[0]
     candidates = loaded_in(landed, since=first_load) if first_load else landed.where(F.lit(False))
-    return stage(candidates, TRANSACTIONS, columns).where(wanted)
+    return stage_payments(candidates).where(wanted)
 
 
 def stage_for_storage(landed: DataFrame, entity: Entity) -> DataFrame:

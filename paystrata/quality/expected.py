@@ -162,7 +162,8 @@ FRESHNESS = _all(
 REPEATED_IDS = _all(
     *(
         f"""SELECT '{entity.landing}' AS table_name, {entity.key} AS natural_id, count(*) AS row_count,
-                   count(DISTINCT batch_id) AS batch_count, count(DISTINCT ({", ".join(entity.fields)})) AS content_count,
+                   count(DISTINCT batch_id) AS batch_count,
+                   count(DISTINCT ({", ".join(entity.fields)})) AS content_count,
                    min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
             FROM {entity.landing} WHERE {entity.key} IS NOT NULL GROUP BY {entity.key} HAVING count(*) > 1"""
         for entity in (TRANSACTIONS, CUSTOMERS, WALLETS)

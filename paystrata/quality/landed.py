@@ -12,7 +12,7 @@ from paystrata.entities import CUSTOMERS, ENTITIES, TRANSACTIONS, WALLETS, Entit
 from paystrata.functions.conversions import convert
 from paystrata.functions.times import HOUR, micros_between, time_literal
 from paystrata.operators.reconcile import union_all
-from paystrata.sources.exports import read_landing
+from paystrata.sources.exports import Frames, read_landing
 
 # The hours since the last load beyond which a table warns, and beyond which it is in error.
 FRESHNESS_LIMITS = {CUSTOMERS: (24, 48), WALLETS: (24, 48), TRANSACTIONS: (6, 24)}
@@ -45,14 +45,19 @@ def freshness(landed: DataFrame, check_times: Sequence[datetime], warn_hours: fl
     )
 
 
-def source_freshness(spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = CHECK_TIMES) -> DataFrame:
-    """Whether each incremental table had been loaded recently enough. A table never loaded is in error."""
+def landing_freshness(landing: Frames, check_times: Sequence[datetime]) -> DataFrame:
+    """The freshness of each incremental table against its own limits. A table never loaded is in error."""
     return union_all(
-        _labelled(entity, freshness(landed, check_times, *FRESHNESS_LIMITS[entity]))
-        for entity, landed in read_landing(spark, data_dir, FRESHNESS_LIMITS).items()
+        _labelled(entity, freshness(landing[entity], check_times, *limits))
+        for entity, limits in FRESHNESS_LIMITS.items()
     )
 
 
+def source_freshness(spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = CHECK_TIMES) -> DataFrame:
+    """Whether an export's incremental tables had been loaded recently enough at each of ``check_times``."""
+    return landing_freshness(read_landing(spark, data_dir, FRESHNESS_LIMITS), check_times)
+
+
 def repeated_ids(landed: DataFrame, entity: Entity) -> DataFrame:
     """The ids with several rows. A ``content_count`` of 1 means that the very same record was sent again.
 

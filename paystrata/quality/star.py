@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.entities import CUSTOMERS, MERCHANTS, TRANSACTIONS, WALLETS
-from paystrata.operators.reconcile import union_all
 from paystrata.operators.skew import find_slices, version_slices
-from paystrata.operators.temporal import join_at_time, overlapping_pairs, to_windows
-from paystrata.plans.dimensions import members_from_landing
-from paystrata.plans.fact import busy_keys, customer_windows, merchant_windows, wallet_windows, with_merchant, with_owner
+from paystrata.operators.temporal import join_at_time, overlapping_pairs, to_windows, with_absences
+from paystrata.plans.fact import Matcher, merchant_windows, wallet_windows
 from paystrata.plans.increments import replay_lookback
 from paystrata.plans.staging import stage
 from paystrata.sources.exports import read_landed, read_landing
@@ -23,13 +21,13 @@ def overlapping_versions(history: DataFrame, key: str, label: str) -> DataFrame:
     return overlapping_pairs(history, key, label, version_slices(history, key, "valid_from"))
 
 
-def multiple_current_versions(dimension: DataFrame, key: str) -> DataFrame:
-    """The ids that are current more than once, and so would be doubled by a join to current rows."""
-    is_current = F.col("is_current")
-    counted = dimension.groupBy(key).agg(
-        F.count_if(is_current).alias("current_version_count"),
-        F.count("*").alias("version_count"),
-        F.max(F.when(is_current, F.col("valid_from"))).alias("valid_from"),
+def multiple_current_versions(versions: DataFrame, key: str) -> DataFrame:
+    """The ids whose latest ``valid_from`` is shared by several versions, which a join to current rows would double."""
+    starts = versions.groupBy(key, "valid_from").count()
+    counted = starts.groupBy(key).agg(
+        F.max_by("count", "valid_from").alias("current_version_count"),
+        F.sum("count").alias("version_count"),
+        F.max("valid_from").alias("valid_from"),
     )
     return counted.where("current_version_count > 1")
 
@@ -37,7 +35,7 @@ def multiple_current_versions(dimension: DataFrame, key: str) -> DataFrame:
 def multiplied_transactions(deliveries: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The staged transactions that match several versions of a history, and so would repeat in the fact."""
     moment = "transaction_timestamp"
-    slices = find_slices(deliveries, [key], moment)[key] | version_slices(history, key, "valid_from")
+    slices = find_slices(deliveries, key, moment) | version_slices(history, key, "valid_from")
     staged = stage(deliveries, TRANSACTIONS, ["transaction_id", key, moment])
     matches = join_at_time(staged, to_windows(history, key, "valid_from"), key, moment, slices, "inner")
     counted = matches.groupBy("transaction_id", key).agg(
@@ -64,47 +62,40 @@ def check_fact_row_parity(spark: SparkSession, data_dir: str, first_run: datetim
     )
 
 
-def _miss(dimension: str, looked_up: str, blocked: Column | None = None) -> Column:
-    """A struct for a transaction without a version in ``dimension``, with the reason if it is already plain."""
-    plain = F.when(F.col("transaction_timestamp").isNull(), "no_timestamp")
-    if blocked is not None:
-        plain = plain.when(blocked, "no_wallet")
-    plain = plain.when(F.col(looked_up).isNull(), "no_id")
-    natural_id = F.when(plain.isNull(), F.col(looked_up))
-    miss = F.struct(F.lit(dimension).alias("dimension"), natural_id.alias("natural_id"), plain.alias("plain"))
+def _miss(dimension: str, looked_up: str, absence: str, blocked: str = "false") -> Column:
+    """A struct with the reason and the id looked up, for a transaction without a version in ``dimension``."""
+    nothing_to_look_up = (
+        F.when(F.col("transaction_timestamp").isNull(), "no_timestamp")
+        .when(F.expr(blocked), "no_wallet")
+        .when(F.col(looked_up).isNull(), "no_id")
+    )
+    miss = F.struct(
+        F.lit(dimension).alias("dimension"),
+        F.coalesce(nothing_to_look_up, absence, F.lit("unknown_id")).alias("reason"),
+        F.when(nothing_to_look_up.isNull(), F.col(looked_up)).alias("natural_id"),
+    )
     return F.when(F.col(f"{dimension}_from").isNull(), miss)
 
 
 def unresolved_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why fact rows lack a wallet, customer or merchant version: from a missing time to a gap in the history."""
+    """Why fact rows lack a wallet, customer or merchant version: from a missing time to a gap in the history.
+
+    The gaps are joined as windows of their own, so the joins that build the fact also explain it.
+    """
     landing = read_landing(spark, data_dir, (TRANSACTIONS, WALLETS, CUSTOMERS, MERCHANTS))
-    members, slices = members_from_landing(landing), busy_keys(landing[TRANSACTIONS])
+    matcher = Matcher.from_landing(landing)
+    wallets = with_absences(wallet_windows(matcher.members[WALLETS]), "wallet_id", "wallet_absence")
+    merchants = with_absences(merchant_windows(matcher.members[MERCHANTS]), "merchant_id", "merchant_absence")
     staged = stage(landing[TRANSACTIONS], TRANSACTIONS, ["wallet_id", "merchant_id", "transaction_timestamp"])
-    matched = with_merchant(with_owner(staged, members, slices), members[MERCHANTS], slices)
-    each = F.array(
-        _miss("wallet", "wallet_id"),
-        _miss("customer", "owner_id", blocked=F.col("wallet_from").isNull()),
-        _miss("merchant", "merchant_id"),
-    )
-    moment = F.when(F.col("plain").isNull(), F.col("transaction_timestamp")).alias("moment")
-    misses = matched.select(F.inline(each), "transaction_timestamp").where("dimension is not null")
-    misses = misses.groupBy("dimension", "natural_id", "plain", moment).count()
-
-    windows = {
-        "wallet": wallet_windows(members[WALLETS]),
-        "customer": customer_windows(members[CUSTOMERS]),
-        "merchant": merchant_windows(members[MERCHANTS]),
-    }
-    first_starts = union_all(
-        rows.groupBy(F.col(f"{dimension}_id").alias("natural_id"))
-        .agg(F.min("starts").alias("first_start"))
-        .withColumn("dimension", F.lit(dimension))
-        for dimension, rows in windows.items()
+    matched = matcher.join(matcher.join(staged, merchants, "merchant_id"), matcher.ownership(wallets), "wallet_id")
+    misses = F.array(
+        _miss("wallet", "wallet_id", "wallet_absence"),
+        _miss("customer", "owner_id", "parent_absence", blocked="wallet_from is null"),
+        _miss("merchant", "merchant_id", "merchant_absence"),
     )
-    first_start = F.col("first_start")
-    looked_up = F.when(first_start.isNull(), "unknown_id").when(F.col("moment") < first_start, "too_early")
     return (
-        misses.join(first_starts, ["dimension", "natural_id"], "left")
-        .groupBy("dimension", F.coalesce("plain", looked_up.otherwise("not_listed")).alias("reason"))
-        .agg(F.sum("count").alias("transaction_count"), F.count_distinct("natural_id").alias("id_count"))
+        matched.select(F.inline(misses))
+        .where("dimension is not null")
+        .groupBy("dimension", "reason")
+        .agg(F.count("*").alias("transaction_count"), F.count_distinct("natural_id").alias("id_count"))
     )

@@ -9,6 +9,7 @@ from paystrata.entities import TRANSACTIONS
 from paystrata.functions.conversions import convert_columns, parse_json_object
 from paystrata.operators.latest import latest_per_key
 from paystrata.operators.schema import ddl
+from paystrata.operators.skew import lookup
 from paystrata.sources.exports import read_export
 
 PAGE_FIELDS = {
@@ -68,7 +69,7 @@ def walk_requests(summaries: DataFrame) -> DataFrame:
 
     Nothing is walked step by step. A walk stops at its first page that is absent, broken or final, and that is
     a minimum per request, so a request of any length is spread over the cluster. The page ``summaries`` are
-    read twice and should be stored.
+    read several times and should be stored.
     """
     page, needed = F.col("page"), F.col("stop_page")
     verdict = F.coalesce("fault", F.when(F.col("has_next"), "more").otherwise("complete"))
@@ -79,7 +80,7 @@ def walk_requests(summaries: DataFrame) -> DataFrame:
     stops = candidates.where("outcome <> 'more'").groupBy("request_id").agg(first).select("request_id", "stop.*")
     walked = F.when(page.between(1, needed), F.col("record_count"))
     return (
-        summaries.join(stops, "request_id")
+        lookup(summaries, stops, ["request_id"], "page", "inner")
         .groupBy("request_id", "outcome", "stop_page")
         .agg(F.coalesce(F.sum(walked), F.lit(0)).alias("record_count"))
     )
@@ -88,7 +89,7 @@ def walk_requests(summaries: DataFrame) -> DataFrame:
 def walked_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """The pages that lie on the walk of a complete request."""
     complete = requests.where("outcome = 'complete'").select("request_id", "stop_page")
-    return pages.join(complete, "request_id").where("page between 1 and stop_page").select(*pages.columns)
+    return lookup(pages, complete, ["request_id"], "page", "left_semi", where=F.expr("page between 1 and stop_page"))
 
 
 def unpack_records(pages: DataFrame, *carried: str) -> DataFrame:
@@ -104,6 +105,6 @@ def unpack_records(pages: DataFrame, *carried: str) -> DataFrame:
 
 def delivered_fields(pages: DataFrame) -> DataFrame:
     """The ``field`` names in each request's records, once per page; null for a page with only empty records."""
-    records = F.array_compact(_data(parse_json_object(F.col("body")), "map<string, boolean>"))
+    records = F.array_compact(_data(parse_json_object(F.col("body")), "map<string, variant>"))
     shapes = pages.select("request_id", F.explode(F.array_distinct(F.transform(records, F.map_keys))).alias("names"))
     return shapes.select("request_id", F.explode_outer("names").alias("field"))

@@ -137,3 +137,5 @@ def _pass_on(warehouse: Warehouse, batch: DataFrame, tag: str) -> None:
 FIRST_DELIVERIES = StreamJob(
     "first_deliveries", TRANSACTIONS.landed_fields, _pass_on, lambda warehouse: _first_deliveries(warehouse).read()
 )
+
+JOBS = (LAND_TRANSACTIONS, UNPACK_PAGES, FIRST_DELIVERIES)
