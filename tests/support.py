@@ -6,11 +6,13 @@ import os
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +70,16 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def broken(owner: object, name: str):
+    """A context in which one function or method raises, as if storage had gone away."""
+    return patch.object(owner, name, side_effect=OSError("made to fail"))
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The same frame, except that any task that computes ``column`` fails."""
+    return rows.withColumn(column, F.raise_error("made to fail").cast(dict(rows.dtypes)[column]))
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
@@ -102,7 +114,7 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert actual == expected
     columns = ", ".join(f"printf('%.12g', \"{name}\")" if kind == "DOUBLE" else f'"{name}"' for name, kind in actual)
     surplus, missing = (
-        connection.execute(f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right} ORDER BY ALL").fetchall()
+        connection.execute(f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right}").fetchall()
         for left, right in (("actual", "expected"), ("expected", "actual"))
     )
     assert not surplus and not missing, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
