@@ -20,41 +20,45 @@ from paystrata.storage.scratch import Scratch
 from paystrata.storage.warehouse import Warehouse
 
 _CATEGORIES = ("device_id", "payment_method_id", "transaction_type", "currency")
+_DERIVED = {
+    "size": "double(coalesce(floor(2 * log1p(abs(amount))), 0))",
+    "size_unknown": "amount is null",
+    "time_of_day": "string(hour(transaction_timestamp) div 2)",
+}
+_TRAITS = [*_CATEGORIES, *_DERIVED]
 _HASHED_FEATURES = 1 << 12
 _REGULARISATION = 0.002
 
 QUALITY_FIELDS = {"flagged_rows": "bigint", "fraud_rate": "double", "mean_score": "double", "area_under_roc": "double"}
 
 
-def with_features(payments: DataFrame) -> DataFrame:
-    """Add ``features``, from each payment's own columns other than its flag.
+def _with_traits(payments: DataFrame) -> DataFrame:
+    return payments.withColumns({name: F.expr(sql) for name, sql in _DERIVED.items()})
 
-    Categories are hashed, so null and unseen values need no special care and no vocabulary is collected.
-    """
-    derived = {
-        "size": F.coalesce(F.log1p(F.abs("amount").cast("double")), F.lit(0.0)),
-        "size_unknown": F.col("amount").isNull(),
-        "time_of_day": F.expr("cast(hour(transaction_timestamp) div 2 as string)"),
-    }
-    hasher = FeatureHasher(inputCols=[*derived, *_CATEGORIES], outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(payments.withColumns(derived))
+
+def _with_features(traits: DataFrame) -> DataFrame:
+    """Categories are hashed, so null and unseen values need no special care and no vocabulary is collected."""
+    return FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES).transform(traits)
 
 
 def train(payments: DataFrame, model_path: str) -> None:
     """Fit the model on the payments that have a flag, and save it.
 
+    Payments with equal traits become one weighted example, so the solver's passes do not grow with the data.
     One blank example of each class acts as a prior, which keeps the fit defined when a class is absent.
     """
-    blanks = [{"fraud_flag": True}, {"fraud_flag": False}]
-    prior = literal_frame(payments.sparkSession, blanks, {"fraud_flag": "boolean"})
-    flagged = payments.where("fraud_flag is not null").unionByName(prior, allowMissingColumns=True)
-    examples = with_features(flagged).select("features", F.col("fraud_flag").cast("double").alias("label"))
-    LogisticRegression(regParam=_REGULARISATION, maxIter=50, tol=1e-5).fit(examples).save(model_path)
+    spark = payments.sparkSession
+    prior = literal_frame(spark, [{"fraud_flag": True}, {"fraud_flag": False}], {"fraud_flag": "boolean"})
+    flagged = _with_traits(payments.where("fraud_flag is not null").unionByName(prior, allowMissingColumns=True))
+    counted = flagged.groupBy(*_TRAITS, F.col("fraud_flag").cast("double").alias("label")).count()
+    regression = LogisticRegression(weightCol="count", regParam=_REGULARISATION, maxIter=50, tol=1e-5)
+    with Scratch(spark) as scratch:
+        regression.fit(_with_features(scratch.store(counted))).save(model_path)
 
 
 def score(payments: DataFrame, model_path: str) -> DataFrame:
     """Each payment's flag and its probability of fraud under a saved model."""
-    scored = LogisticRegressionModel.load(model_path).transform(with_features(payments))
+    scored = LogisticRegressionModel.load(model_path).transform(_with_features(_with_traits(payments)))
     return scored.select("transaction_id", "fraud_flag", vector_to_array("probability")[1].alias("fraud_score"))
 
 

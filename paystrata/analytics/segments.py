@@ -15,8 +15,8 @@ from paystrata.storage.scratch import materialize
 from paystrata.storage.warehouse import Warehouse
 
 TRAITS = ("log_count", "log_spend", "success_share")
-# K-means can settle in a poor optimum, so several starts are tried and the tightest result is kept.
-_SEEDS = (1, 2, 3, 4)
+# K-means can settle in a poor optimum, so it is started twice and the tighter result is kept.
+_SEEDS = (1, 2)
 
 
 def customer_traits(summary: DataFrame) -> DataFrame:

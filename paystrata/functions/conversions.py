@@ -20,6 +20,12 @@ _ISO_DAY = rf"^{_YEAR}-\d\d-\d\d"
 _ISO_CLOCK = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
 _ISO_WITH_OFFSET = rf"({_ISO_DAY}{_ISO_CLOCK})([+-])([01]\d|2[0-3])(?::?([0-5]\d))?\z"
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "objection",
+}
+
 
 def _year_first(text: Column) -> Column:
     return F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
@@ -86,11 +92,23 @@ def convert_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def parse_json_object(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON object, else null.
+def parse_json_object(text: Column, fields: str) -> Column:
+    """A struct of the ``fields``, given as DDL, of a text that is exactly one JSON object; otherwise null.
 
-    Spark's parser stops after the first value and ignores what follows. Nesting the text in a wrapper makes
-    anything after the object a syntax error.
+    A value that does not fit its type becomes null by itself. Spark's parsers ignore whatever follows the first
+    value, so the text is nested in a wrapper that must be read to its end. The typed parser is three times
+    faster but vague about what went wrong, so any text that it objects to is judged as a variant.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"whole":'), text, F.lit("}]")))
-    return F.when(text.rlike(r"^\s*\{"), F.try_variant_get(wrapped, "$[0].whole", "variant"))
+    wrapped = F.concat(F.lit('{"whole":['), text, F.lit('],"ended":true}'))
+    shape = f"whole array<struct<{fields}>>, ended boolean"
+
+    def unwrap(parsed: Column) -> Column:
+        return F.when(parsed["ended"] & (F.array_size(parsed["whole"]) == 1), parsed["whole"][0])
+
+    def settle(parsed: Column) -> Column:
+        careful = F.try_variant_get(F.try_parse_json(wrapped), "$", f"struct<{shape}>")
+        return F.when(parsed["objection"].isNull(), parsed.dropFields("objection")).otherwise(careful)
+
+    # Going through one-element arrays makes sure that each parser runs at most once per row.
+    quick = F.array(F.from_json(wrapped, f"{shape}, objection string", _STRICT_JSON))
+    return F.transform(F.transform(quick, settle), unwrap)[0]

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.entities import TRANSACTIONS
+from paystrata.entities import TRANSACTIONS, text_fields
 from paystrata.functions.conversions import convert_columns, parse_json_object
 from paystrata.operators.quarantine import split_on_key, to_records
-from paystrata.operators.schema import ddl
+from paystrata.operators.schema import ddl, require_columns
 from paystrata.operators.skew import lookup
 from paystrata.plans.staging import stage
 from paystrata.session import side_by_side
@@ -32,6 +32,7 @@ def quarantine_rejected_rows(
 
     The clean rows are published only once the rejected ones are safe.
     """
+    require_columns(TRANSACTIONS.fields, keys, TRANSACTIONS.name)
     warehouse = warehouse or Warehouse.fresh(spark)
     clean, rejected = split_on_key(read_landed(spark, data_dir, TRANSACTIONS), keys)
     records = to_records(rejected, keys, TRANSACTIONS.name, shown=[*keys, "transaction_timestamp"])
@@ -47,12 +48,12 @@ def quarantined_rows_relanded(spark: SparkSession, data_dir: str) -> DataFrame:
     Transactions are counted by fingerprint first, so one that is common on both sides multiplies nothing.
     """
     records = read_export(spark, data_dir, "quarantine_records", QUARANTINE_FIELDS)
-    as_text = f"struct<{ddl(dict.fromkeys(FINGERPRINT, 'string'))}>"
+    as_text = ddl(text_fields(*FINGERPRINT))
     parked = (
         records.where(F.col("table_name") == TRANSACTIONS.name)
         .groupBy("run_id", "row_data")
         .agg(F.count("*").alias("times_parked"))
-        .withColumn("content", F.try_variant_get(parse_json_object(F.col("row_data")), "$", as_text))
+        .withColumn("content", parse_json_object(F.col("row_data"), as_text))
         .select("run_id", "row_data", "times_parked", "content.*")
     )
     parked = materialize(convert_columns(convert_columns(parked, TRANSACTIONS.fields), TRANSACTIONS.conversions))

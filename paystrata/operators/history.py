@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.times import epoch_micros
 from paystrata.operators.latest import latest_per_key
 from paystrata.operators.sequences import along_time
-from paystrata.operators.skew import UNSLICED, Slices
+from paystrata.operators.skew import UNSLICED, Slices, partition_unless_busy
 
 
 def version_id(key: Column, valid_from: Column) -> Column:
@@ -28,10 +28,11 @@ def versions_by_load(feed: DataFrame, key: str, changed_at: str, loaded_at: str)
     In each load only a key's newest row counts, and only if it is newer than all rows of earlier loads. Rows
     are first reduced to one per key and load, so no key brings more rows to a window than there were loads.
     """
-    per_load = latest_per_key(feed.dropna(subset=[key, changed_at]), [key, loaded_at], [changed_at])
+    keyed = partition_unless_busy(feed.where(F.col(key).isNotNull()), key)
+    per_load = latest_per_key(keyed, [key, loaded_at], [changed_at])
     in_order = Window.partitionBy(key).orderBy(loaded_at)
     newest_before = F.max(changed_at).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    advances = F.coalesce(F.col(changed_at) > newest_before, F.lit(True))
+    advances = F.coalesce(F.col(changed_at) > newest_before, F.col(changed_at).isNotNull())
     versions = per_load.withColumn("_advances", advances).where("_advances").drop("_advances")
     return versions.withColumns({"valid_from": F.col(changed_at), "valid_to": F.lead(changed_at).over(in_order)})
 
@@ -45,7 +46,7 @@ def versions_by_comparison(loads: DataFrame, key: str, tracked: Sequence[str], l
     listed = loads.where(F.col(key).isNotNull())
     calendar = listed.select(loaded_at).distinct()
     calendar = calendar.withColumn("_next_load", F.lead(loaded_at).over(Window.orderBy(loaded_at)))
-    per_load = latest_per_key(listed, [key, loaded_at], []).join(calendar, loaded_at)
+    per_load = latest_per_key(partition_unless_busy(listed, key), [key, loaded_at], []).join(calendar, loaded_at)
 
     in_order, state = Window.partitionBy(key).orderBy(loaded_at), F.struct(*tracked)
     load, next_load = F.col(loaded_at), F.col("_next_load")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.entities import LOAD_FIELDS
-from paystrata.operators.schema import Fields, ddl, quoted, require_columns
+from paystrata.operators.schema import Fields, ddl, quoted
 from paystrata.storage.log import MICROSECOND_FORMAT
 
 # Followed by the names of the null key columns.
@@ -29,9 +29,12 @@ def lacks_key(keys: Sequence[str]) -> Column:
 
 
 def split_on_key(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The clean rows and the rejected ones; together they are exactly ``rows``."""
-    require_columns(rows.columns, keys, "the input of the key check")
-    return rows.where(~lacks_key(keys)), rows.where(lacks_key(keys))
+    """The clean rows and the rejected ones; together they are exactly ``rows``.
+
+    A key column that is absent altogether is a fault of the schema and not of any row, so it rejects nothing.
+    """
+    rejects = lacks_key(keys) if set(keys) <= set(rows.columns) else F.lit(False)
+    return rows.where(~rejects), rows.where(rejects)
 
 
 def to_records(rejected: DataFrame, keys: Sequence[str], table_name: str, shown: Sequence[str] = ()) -> DataFrame:

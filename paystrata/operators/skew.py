@@ -82,6 +82,14 @@ def find_salt(rows: DataFrame, key: str) -> Salt:
     return Salt(list(busy), max(busy.values(), default=1))
 
 
+def partition_unless_busy(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by a key that has no busy value, so that all later steps on it share one shuffle.
+
+    With a busy value the rows are left alone, and each step shuffles on its own, finer columns.
+    """
+    return rows if find_salt(rows, key) else rows.repartition(key)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -31,7 +31,7 @@ def to_windows(history: DataFrame, key: str, *carried: Column | str, born_at: st
     """
     starts = F.col("valid_from")
     if born_at:
-        is_first = F.lag("valid_from").over(Window.partitionBy(key).orderBy("valid_from")).isNull()
+        is_first = starts == F.min(starts).over(Window.partitionBy(key))
         starts = F.when(is_first, F.least(born_at, "valid_from")).otherwise(starts)
     ends = F.coalesce("valid_to", time_literal(END_OF_TIME))
     return history.select(key, starts.alias("starts"), ends.alias("ends"), *carried)
@@ -63,7 +63,8 @@ def with_absences(windows: DataFrame, key: str, label: str) -> DataFrame:
     """
     carried = F.struct(*(name for name in windows.columns if name not in (key, "starts", "ends")))
     in_order, starts, ends = Window.partitionBy(key).orderBy("starts"), F.col("starts"), F.greatest("starts", "ends")
-    previous_end, nothing = F.lag(ends).over(in_order), F.lit(None)
+    neighbours = {"_previous_end": F.lag(ends).over(in_order), "_is_last": F.lead(starts).over(in_order).isNull()}
+    previous_end, nothing = F.col("_previous_end"), F.lit(None)
     always, forever = (F.lit(f"{sign}200000-01-01").cast("timestamp_ntz") for sign in "-+")
 
     def span(lower: Column, upper: Column, absence: str | None) -> Column:
@@ -74,9 +75,9 @@ def with_absences(windows: DataFrame, key: str, label: str) -> DataFrame:
         F.when(previous_end.isNull(), span(always, starts, "too_early")),
         F.when(previous_end < starts, span(previous_end, starts, "not_listed")),
         span(starts, ends, None),
-        F.when(F.lead(starts).over(in_order).isNull(), span(ends, forever, "not_listed")),
+        F.when(F.col("_is_last"), span(ends, forever, "not_listed")),
     )
-    listed = windows.select(key, spans.alias("_spans")).select(key, F.inline("_spans"))
+    listed = windows.withColumns(neighbours).select(key, F.inline(spans))
     return listed.where(starts.isNotNull()).select(key, "starts", "ends", "_carried.*", label)
 
 

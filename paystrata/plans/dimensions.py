@@ -21,6 +21,7 @@ from paystrata.operators.history import versions_by_comparison, versions_by_load
 from paystrata.operators.schema import enforce_schema
 from paystrata.operators.snapshot import SnapshotRule, as_history
 from paystrata.plans.staging import publish_view, stage, typed
+from paystrata.session import side_by_side
 from paystrata.sources.exports import Frames, read_landed
 from paystrata.storage.table import Table
 from paystrata.storage.warehouse import Warehouse
@@ -95,7 +96,9 @@ DIMENSIONS = (*WITH_HISTORY, *WITHOUT_HISTORY)
 
 def members_from_landing(landing: Frames) -> Frames:
     """The members of each dimension whose landing table is given, as lazy frames."""
-    return {dim.entity: dim.members(landing[dim.entity]) for dim in DIMENSIONS if dim.entity in landing}
+    given = [dim for dim in DIMENSIONS if dim.entity in landing]
+    spark = next(iter(landing.values())).sparkSession
+    return dict(side_by_side(spark, lambda dim: (dim.entity, dim.members(landing[dim.entity])), given))
 
 
 def stored_members(warehouse: Warehouse) -> Frames:

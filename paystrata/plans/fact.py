@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from paystrata.operators.skew import find_salt, find_slices
 from paystrata.operators.temporal import chain_windows, join_at_time, to_windows
 from paystrata.plans.dimensions import WITHOUT_HISTORY, members_from_landing
 from paystrata.plans.staging import stage, stage_payments, stage_payments_where, with_day
+from paystrata.session import side_by_side
 from paystrata.sources.exports import Frames, read_landing
 from paystrata.storage.scratch import materialize
 from paystrata.storage.table import Table
@@ -65,35 +66,36 @@ def merchant_windows(merchants: DataFrame, *attributes: str) -> DataFrame:
     return to_windows(merchants, "merchant_id", *carried)
 
 
-@dataclass(frozen=True)
 class Matcher:
     """Matches staged transactions to the ``members`` of the dimensions, which need only include those in use.
 
-    The busy wallets, merchants and owners are found beforehand from single columns of ``payments`` and
-    ``wallets``. These need only resemble the real inputs, so they should be stored tables, landed or staged.
+    The busy wallets, merchants and owners are found at once, from single columns of ``payments`` and of
+    ``wallets``, by default the wallet members. These need only resemble the real inputs, and should be stored.
     """
 
-    members: Frames
-    payments: DataFrame
-    wallets: DataFrame | None
+    def __init__(self, members: Frames, payments: DataFrame, wallets: DataFrame | None = None):
+        self.members = members
+        searches = {
+            entity.key: partial(find_slices, payments, entity.key, "transaction_timestamp")
+            for entity in (WALLETS, MERCHANTS)
+            if entity in members
+        }
+        if WALLETS in members:
+            searches["owner_id"] = partial(find_salt, members[WALLETS] if wallets is None else wallets, "customer_id")
+        self._spread = dict(side_by_side(payments.sparkSession, lambda key: (key, searches[key]()), searches))
 
     @classmethod
     def from_landing(cls, landing: Frames) -> Matcher:
         """Match against dimensions that are built on the fly from landing tables."""
         return cls(members_from_landing(landing), landing[TRANSACTIONS], landing.get(WALLETS))
 
-    @classmethod
-    def from_stored(cls, members: Frames, payments: DataFrame) -> Matcher:
-        return cls(members, payments, members[WALLETS])
-
     def join(self, transactions: DataFrame, windows: DataFrame, key: str) -> DataFrame:
-        slices = find_slices(self.payments, key, "transaction_timestamp")
-        return join_at_time(transactions, windows, key, "transaction_timestamp", slices)
+        return join_at_time(transactions, windows, key, "transaction_timestamp", self._spread[key])
 
     def ownership(self, wallets: DataFrame, *attributes: str) -> DataFrame:
         """Wallet windows, split by the versions of their owners."""
         customers = customer_windows(self.members[CUSTOMERS], *attributes)
-        return chain_windows(wallets, customers, "owner_id", "wallet_id", find_salt(self.wallets, "customer_id"))
+        return chain_windows(wallets, customers, "owner_id", "wallet_id", self._spread["owner_id"])
 
     def with_owner(self, transactions: DataFrame, *attributes: str) -> DataFrame:
         """Add the wallet's version and that of the customer who owned it then, with the customer's ``attributes``."""
@@ -139,12 +141,12 @@ def refresh_fact(warehouse: Warehouse, members: Frames, full: bool = False) -> N
     fact, staging = fact_table(warehouse), warehouse.staging(TRANSACTIONS)
     if full or not fact.exists():
         staged = staging.read()
-        fact.overwrite(Matcher.from_stored(members, staged).fact_rows(staged))
+        fact.overwrite(Matcher(members, staged).fact_rows(staged))
         return
     cutoff = stored_cutoff(fact)
     days = staging.folders(lambda folder: day_of(folder) is not None and day_of(folder) >= cutoff.date())
     recent = staging.read(days).where(Period(cutoff).holds(F.col("transaction_timestamp")))
-    upsert(fact, Matcher.from_stored(members, recent).fact_rows(recent), ["transaction_id"])
+    upsert(fact, Matcher(members, recent).fact_rows(recent), ["transaction_id"])
 
 
 def merge_lookback(fact: Table, landing: Frames, cutoff: datetime | None = None) -> None:

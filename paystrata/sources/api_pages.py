@@ -22,14 +22,15 @@ PAGE_FIELDS = {
 }
 RESPONSE_KEY = ["request_id", "page", "fetched_at"]
 RECORD_FIELDS = TRANSACTIONS.fields | {"transaction_timestamp": "string"}
+_ENVELOPE = "data array<struct<>>, links struct<next variant>, pagination struct<page double, total_pages double>"
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, data_dir, "api_pages", PAGE_FIELDS)
 
 
-def _data(envelope: Column, element_type: str) -> Column:
-    return F.try_variant_get(envelope, "$.data", f"array<{element_type}>")
+def _data(element_type: str) -> Column:
+    return parse_json_object(F.col("body"), f"data array<{element_type}>")["data"]
 
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
@@ -38,9 +39,8 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
     A next link decides first, then the page total, and without either a full page implies another.
     """
     envelope, count = F.col("_envelope"), F.col("record_count")
-    link = F.try_variant_get(envelope, "$.links.next", "variant")
-    total = F.try_variant_get(envelope, "$.pagination.total_pages", "double")
-    number = F.coalesce(F.try_variant_get(envelope, "$.pagination.page", "double"), "page")
+    link, total = F.col("_envelope.links.next"), F.col("_envelope.pagination.total_pages")
+    number = F.coalesce("_envelope.pagination.page", "page")
     has_next = (
         F.when((F.schema_of_variant(link) == "STRING") & (link.try_cast("string") != ""), True)
         .when(total.isNotNull(), number < total)
@@ -48,8 +48,8 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
     )
     fault = F.when(envelope.isNull(), "bad_json").when(count.isNull(), "no_data")
     return (
-        pages.withColumn("_envelope", parse_json_object(F.col("body")))
-        .withColumn("record_count", F.array_size(_data(envelope, "boolean")))
+        pages.withColumn("_envelope", parse_json_object(F.col("body"), _ENVELOPE))
+        .withColumn("record_count", F.array_size(envelope["data"]))
         .withColumns({"fault": fault, "has_next": has_next})
         .drop("_envelope")
     )
@@ -97,14 +97,14 @@ def unpack_records(pages: DataFrame, *carried: str) -> DataFrame:
 
     Absent fields are null and unknown ones are ignored. A broken page gives no rows.
     """
-    records = _data(parse_json_object(F.col("body")), f"struct<{ddl(RECORD_FIELDS)}>")
+    records = _data(f"struct<{ddl(RECORD_FIELDS)}>")
     exploded = pages.select(*carried, F.posexplode(records).alias("_place", "_record"))
     flat = exploded.selectExpr(*carried, "_place + 1 as record_number", "_record.*")
     return convert_columns(flat, TRANSACTIONS.fields)
 
 
 def delivered_fields(pages: DataFrame) -> DataFrame:
-    """The ``field`` names in each request's records, once per page; null for a page with only empty records."""
-    records = F.array_compact(_data(parse_json_object(F.col("body")), "map<string, variant>"))
+    """The ``field`` names in each request's records, with few repeats; null for an empty record."""
+    records = F.array_compact(_data("map<string, string>"))
     shapes = pages.select("request_id", F.explode(F.array_distinct(F.transform(records, F.map_keys))).alias("names"))
     return shapes.select("request_id", F.explode_outer("names").alias("field"))

@@ -58,8 +58,9 @@ def test_values_convert_or_become_null(spark, settings, types, ansi):
 def test_only_one_whole_object_counts_as_json(spark):
     valid = ["{}", ' \n{"a": [1, {"b": null}]} ']
     invalid = [None, "", "[]", "1", '{"a": 1', '{"a": 1} x', '{"a": 1}}', "{}{}", "{}]", "{'a': 1}", '{"a": NaN}']
+    invalid += ["null", '""', "[{}]", "{},{}", '{},"b":1', '{"a": 1,}', '{"b": [1 2]}', '{"b": "\n"}']
     rows = frame(spark, [(text,) for text in valid + invalid], {"text": "string"})
-    assert values(rows.where(parse_json_object(F.col("text")).isNotNull()), "text") == sorted(valid)
+    assert values(rows.where(parse_json_object(F.col("text"), "a double").isNotNull()), "text") == sorted(valid)
 
 
 def test_durations_ignore_the_session_zone(spark):

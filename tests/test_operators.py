@@ -11,12 +11,13 @@ from paystrata.errors import SchemaError
 from paystrata.functions.times import END_OF_TIME
 from paystrata.operators.components import connected_components
 from paystrata.operators.latest import latest_per_key
+from paystrata.operators.quarantine import split_on_key
 from paystrata.operators.reconcile import reconcile
 from paystrata.operators.schema import enforce_schema, require_columns, widen
 from paystrata.operators.sequences import along_time
 from paystrata.operators.skew import UNSLICED, Salt, find_salt, find_slices, lookup
 from paystrata.operators.temporal import chain_windows, join_at_time, overlap_counts, overlapping_pairs, to_windows
-from tests.support import bag, frame, march, plan_of
+from tests.support import bag, frame, march, plan_of, values
 
 HISTORY = {"key": "string", "valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "version": "int"}
 EVENTS = {"event": "int", "key": "string", "at": "timestamp_ntz"}
@@ -165,6 +166,13 @@ def test_components_of_long_chains_and_wide_stars(spark):
     assert bag(connected_components(frame(spark, edges, {"a": "int", "b": "int"}))) == Counter(expected.items())
 
 
+@pytest.mark.parametrize(("keys", "rejected"), [(["a"], [2]), (["a", "b"], [2, 3]), (["a", "absent"], [])])
+def test_a_row_is_rejected_when_any_key_is_null(spark, keys, rejected):
+    rows = frame(spark, [(1, "", " "), (2, None, "x"), (3, "x", None)], {"row": "int", "a": "string", "b": "string"})
+    clean, parked = (values(side, "row") for side in split_on_key(rows, keys))
+    assert (parked, sorted(clean + parked)) == (rejected, [1, 2, 3])
+
+
 def test_the_gap_shows_lost_and_doubled_rows(spark):
     def side(name, **counts):
         return frame(spark, list(counts.items()), {"run": "string", name: "bigint"})

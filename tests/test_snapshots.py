@@ -1,9 +1,12 @@
 import pytest
 
+from paystrata.entities import MERCHANTS
 from paystrata.errors import QualityError
 from paystrata.operators.snapshot import SnapshotRule, take_snapshot
+from paystrata.plans.dimensions import DIM_MERCHANT
+from paystrata.plans.snapshots import current_state
 from paystrata.storage.table import Table
-from tests.support import bag, broken, frame, march
+from tests.support import bag, broken, delivery, frame, landed, march, values
 
 FIELDS = {"id": "string", "colour": "string", "changed": "timestamp_ntz"}
 BY_TIME = SnapshotRule("id", changed_at="changed")
@@ -70,6 +73,11 @@ def test_a_faulty_or_interrupted_run_leaves_the_history_alone(run, history):
     assert history.read().count() == 1
 
 
+def test_a_load_of_only_keyless_rows_is_not_a_directory(spark):
+    loads = [delivery(MERCHANTS, "left", 1), delivery(MERCHANTS, "listed", 2), delivery(MERCHANTS, None, 3)]
+    assert values(current_state(landed(spark, MERCHANTS, loads), DIM_MERCHANT), "merchant_id") == ["listed"]
+
+
 def test_a_rule_needs_exactly_one_way_to_see_changes():
     for ways in ({}, {"changed_at": "changed", "tracked": ("colour",)}):
         with pytest.raises(ValueError):
