@@ -57,9 +57,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallets and merchants with about 1% of the landed rows or more, from one scan that shuffles no key."""
     columns = ["wallet_id", "merchant_id"]
-    sketched = read_landed(spark, data_dir, TRANSACTIONS).agg(
-        F.count("*").alias("total_rows"), *(frequent_values(column).alias(column) for column in columns)
-    )
+    sketched = frequent_values(read_landed(spark, data_dir, TRANSACTIONS).select(*columns))
     listed = sketched.unpivot("total_rows", columns, "column_name", "frequent").select("*", F.inline("frequent"))
     hot = listed.where(F.col("item").isNotNull() & (F.col("count") >= HOT_SHARE * F.col("total_rows")))
     return hot.selectExpr("column_name", "item as hot_key", "count as estimated_rows", "total_rows")

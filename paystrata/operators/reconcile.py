@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name and null where a frame lacks one."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+from paystrata.operators.schema import union_all
 
 
 def count_sides(sides: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:

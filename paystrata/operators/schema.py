@@ -1,9 +1,10 @@
-"""Column lists and the checks on them. A column list maps names to type names; no check here runs a job."""
+"""Checking, uniting and filling column lists, which map names to type names. Nothing here runs a job."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,11 @@ def widen(stored: Fields, offered: Fields) -> dict[str, str]:
     return {**stored, **offered}
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, with columns matched by name and null where a frame lacks one."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def project(rows: DataFrame, fields: Fields) -> DataFrame:
     """Select exactly ``fields``, with typed nulls for those that ``rows`` lacks."""
     present = set(rows.columns)

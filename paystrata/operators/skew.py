@@ -25,22 +25,28 @@ BUSY_VERSIONS = ("spark.paystrata.busyKey.versions", 2_000)
 
 _LEAST_PARTS, _MOST_PARTS = 64, 8_192
 _REPORTED_KEYS = 256
-_TRACKED_KEYS = 10_000
+_TRACKED_KEYS = 3_000
+# One task merges the sketches of all others, so their number must not grow with the input.
+_SKETCHING_TASKS = 4_096
 
 
-def frequent_values(column: str) -> Column:
-    """Aggregate to a list of (``item``, ``count``), most frequent first, using a sketch of fixed size.
+def frequent_values(rows: DataFrame) -> DataFrame:
+    """One row with ``total_rows`` and, for each column, a list of its most frequent ``item`` values with ``count``.
 
-    Every value in 0.5% of the rows or more is listed, and no count is off by more than 0.03% of the rows.
+    It comes from sketches of a fixed size. Every value in 0.5% of the rows or more is listed, and no count is off
+    by more than 0.1% of the rows.
     """
-    return F.expr(f"approx_top_k({quoted(column)}, {_REPORTED_KEYS}, {_TRACKED_KEYS})")
+    sketches = (
+        F.expr(f"approx_top_k({quoted(name)}, {_REPORTED_KEYS}, {_TRACKED_KEYS})").alias(name) for name in rows.columns
+    )
+    return rows.coalesce(_SKETCHING_TASKS).agg(F.count("*").alias("total_rows"), *sketches)
 
 
 def _busy_values(rows: DataFrame, key: str, setting: tuple[str, int]) -> dict[str | None, int]:
     """The busy values of a column as text, null included, each with the number of parts that its size calls for."""
     name, default = setting
     threshold = int(rows.sparkSession.conf.get(name, str(default)))
-    (counted,) = rows.select(_text(key)).agg(frequent_values(key)).collect()[0]
+    _, counted = frequent_values(rows.select(_text(key))).collect()[0]
     return {
         value: min(_LEAST_PARTS * count // threshold, _MOST_PARTS) for value, count in counted if count >= threshold
     }
@@ -150,7 +156,8 @@ def find_slices(rows: DataFrame, key: str, moment: str, setting: tuple[str, int]
     parts, bounds = _busy_values(rows, key, setting), {}
     if parts.keys() - {None}:
         span = F.percentile_approx(epoch_micros(F.col(moment)), [0.002, 0.998], 2_000)
-        bounds = dict(rows.where(_is_among(key, parts)).groupBy(_text(key)).agg(span).collect())
+        busy = rows.where(_is_among(key, parts)).coalesce(_SKETCHING_TASKS)
+        bounds = dict(busy.groupBy(_text(key)).agg(span).collect())
     spans = {value: bounds.get(value) or (0, 0) for value in parts}
     return Slices({value: (low, high + 1_000, parts[value]) for value, (low, high) in spans.items()})
 

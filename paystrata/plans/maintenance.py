@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.conversions import convert
 from paystrata.functions.times import time_literal
-from paystrata.operators.reconcile import union_all
-from paystrata.operators.schema import literal_frame
+from paystrata.operators.schema import literal_frame, union_all
 from paystrata.plans.dimensions import WITH_HISTORY
 from paystrata.plans.fact import fact_table
 from paystrata.session import side_by_side

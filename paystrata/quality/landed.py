@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paystrata.entities import CUSTOMERS, ENTITIES, TRANSACTIONS, WALLETS, Entity
 from paystrata.functions.conversions import convert
 from paystrata.functions.times import HOUR, micros_between, time_literal
-from paystrata.operators.reconcile import union_all
+from paystrata.operators.schema import union_all
 from paystrata.sources.exports import Frames, read_landing
 
 # The hours since the last load beyond which a table warns, and beyond which it is in error.

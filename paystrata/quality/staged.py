@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.operators.reconcile import union_all
+from paystrata.operators.schema import union_all
 from paystrata.plans.staging import stage
 from paystrata.quality.suites import CATEGORIES, PARENTS
 from paystrata.sources.exports import read_landing

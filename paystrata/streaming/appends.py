@@ -11,7 +11,7 @@ from paystrata.entities import TRANSACTIONS
 from paystrata.functions.times import Period, time_literal, utc_now
 from paystrata.ingestion.landing import land
 from paystrata.operators.quarantine import from_records
-from paystrata.operators.reconcile import union_all
+from paystrata.operators.schema import union_all
 from paystrata.session import side_by_side
 from paystrata.sources.api_pages import PAGE_FIELDS, RESPONSE_KEY, inspect_pages, unpack_records
 from paystrata.storage.scratch import Scratch

@@ -37,16 +37,16 @@ def test_every_kind_of_check_counts_and_retrieves_its_offenders(warehouse, model
         checks.row_parity("things", "id", "known"): (6, []),
     }
     report = checks.run_suite(warehouse, "all", list(expected), models, "run")
-    for result, (check, (failures, rows)) in zip(report.results, expected.items(), strict=True):
-        assert (result["failures"], values(report.offending_rows(check), "row")) == (failures, rows)
+    found = {check: (count, values(report.offending_rows(check), "row")) for check, count in report.failures.items()}
+    assert found == expected
     with pytest.raises(QualityError, match="things id not_null"):
-        report.gate()
+        checks.gate(report)
     assert set(bag(warehouse.run_log.read(), "status", "tests_passed", "tests_failed")) == {("failed", 1, 7)}
 
 
 def test_warnings_do_not_fail_a_suite_and_a_rerun_replaces_its_results(warehouse, models):
     for _ in range(2):
-        checks.run_suite(warehouse, "mild", [checks.not_null("things", "id", checks.WARN)], models, "run").gate()
+        checks.gate(checks.run_suite(warehouse, "mild", [checks.not_null("things", "id", checks.WARN)], models, "run"))
     assert values(warehouse.table("quality", "check_results").read(), "status") == ["warn"]
     assert set(bag(warehouse.run_log.read(), "status", "tests_warned")) == {("success", 1)}
 
