@@ -9,15 +9,13 @@ from paystrata.entities import CUSTOMERS, DEVICES, MERCHANTS, PAYMENT_METHODS, T
 from paystrata.plans.dimensions import members_from_landing
 from paystrata.plans.fact import Matcher
 from paystrata.plans.staging import stage, stage_payments, transaction_day
-from paystrata.sources.exports import read_landed, read_landing
+from paystrata.sources.exports import read_landing
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly payments, fees and failures by device type and payment method, under today's names for both."""
-    payments = stage_payments(read_landed(spark, data_dir, TRANSACTIONS))
-    for entity, label in ((DEVICES, "device_type"), (PAYMENT_METHODS, "payment_method")):
-        labels = stage(read_landed(spark, data_dir, entity), entity, [entity.key, label])
-        payments = payments.join(labels, entity.key, "left")
+    landing = read_landing(spark, data_dir, (TRANSACTIONS, DEVICES, PAYMENT_METHODS))
+    payments = Matcher.from_landing(landing).with_channel(stage_payments(landing[TRANSACTIONS]))
     month = F.trunc(transaction_day(), "month").alias("month_start")
     return payments.groupBy(month, "device_type", "payment_method", "currency").agg(
         F.count("*").alias("transaction_count"),

@@ -23,9 +23,9 @@ from paystrata.operators.schema import quoted
 BUSY_ROWS = ("spark.paystrata.busyKey.rows", 50_000)
 BUSY_VERSIONS = ("spark.paystrata.busyKey.versions", 2_000)
 
-_LEAST_PARTS, _MOST_PARTS = 64, 8_192
-_REPORTED_KEYS = 256
-_TRACKED_KEYS = 3_000
+# A busy key gets at least the first number of parts, and at most its share of the second.
+_LEAST_PARTS, _ALL_PARTS = 64, 32_768
+_REPORTED_KEYS, _TRACKED_KEYS = 256, 3_000
 # One task merges the sketches of all others, so their number must not grow with the input.
 _SKETCHING_TASKS = 4_096
 
@@ -42,16 +42,6 @@ def frequent_values(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_SKETCHING_TASKS).agg(F.count("*").alias("total_rows"), *sketches)
 
 
-def _busy_values(rows: DataFrame, key: str, setting: tuple[str, int]) -> dict[str | None, int]:
-    """The busy values of a column as text, null included, each with the number of parts that its size calls for."""
-    name, default = setting
-    threshold = int(rows.sparkSession.conf.get(name, str(default)))
-    _, counted = frequent_values(rows.select(_text(key))).collect()[0]
-    return {
-        value: min(_LEAST_PARTS * count // threshold, _MOST_PARTS) for value, count in counted if count >= threshold
-    }
-
-
 def _text(key: str) -> Column:
     return F.col(key).cast("string")
 
@@ -60,18 +50,24 @@ def _is_among(key: str, values: Iterable[str | None]) -> Column:
     return _text(key).isin([value for value in values if value is not None])
 
 
+def _entry(key: str, table: Mapping[str | None, object], data_type: str) -> Column:
+    """The row's entry in a small literal table. Finding it is slow, so guard it with ``_is_among``."""
+    literal = json.dumps({value: entry for value, entry in table.items() if value is not None})
+    return F.from_json(F.lit(literal), f"map<string, {data_type}>")[_text(key)]
+
+
 @dataclass(frozen=True)
 class Salt:
-    """The busy values of a key, each of which is dealt into ``parts``."""
+    """For each busy value of a key, the number of parts that it is dealt into."""
 
-    values: Sequence[str | None] = ()
-    parts: int = 1
+    parts: Mapping[str | None, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.parts)
 
     def _parts_of(self, key: str) -> Column:
-        return F.when(F.col(key).isNull() | _is_among(key, self.values), self.parts).otherwise(1)
+        named = F.when(_is_among(key, self.parts), _entry(key, self.parts, "int"))
+        return named.when(F.col(key).isNull(), self.parts.get(None, 1)).otherwise(1)
 
     def of(self, key: str, spread_by: str) -> Column:
         """The one part that a row of the large side falls in. A retried task computes the same."""
@@ -82,10 +78,76 @@ class Salt:
         return F.explode(F.sequence(F.lit(0), self._parts_of(key) - 1))
 
 
+@dataclass(frozen=True)
+class Slices:
+    """For each busy key, the bounds of a span of time in epoch microseconds, and its number of equal slices."""
+
+    spans: Mapping[str | None, tuple[int, int, int]] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return bool(self.spans)
+
+    def __or__(self, other: Slices) -> Slices:
+        return Slices({**self.spans, **other.spans})
+
+    def of(self, key: str, moment: str) -> Column:
+        """The slice of a row. It never falls as time rises, and is 0 for keys that are not busy.
+
+        Null keys belong with no other row and are simply scattered.
+        """
+        micros, span = epoch_micros(F.col(moment)), _entry(key, self.spans, "array<double>")
+        inside = F.width_bucket(micros, span[0], span[1], span[2].cast("bigint"))
+        return F.when(F.col(key).isNull(), micros).when(_is_among(key, self.spans), inside).otherwise(0)
+
+
+UNSLICED = Slices()
+
+
+class BusyKeys:
+    """The busy values of some columns, null included, found in one scan of those columns.
+
+    ``rows`` need only resemble the data that will be spread, so pass the cheapest such frame.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str, setting: tuple[str, int] = BUSY_ROWS):
+        name, default = setting
+        threshold = int(rows.sparkSession.conf.get(name, str(default)))
+        total, *columns = frequent_values(rows.select(*map(_text, keys))).collect()[0]
+
+        def parts(count: int) -> int:
+            return max(_LEAST_PARTS, min(_LEAST_PARTS * count // threshold, _ALL_PARTS * count // total))
+
+        self._rows = rows
+        self._parts = {
+            key: {value: parts(count) for value, count in counted if count >= threshold}
+            for key, counted in zip(keys, columns)
+        }
+
+    def salt(self, key: str) -> Salt:
+        return Salt(self._parts[key])
+
+    def slices(self, key: str, moment: str) -> Slices:
+        """If there are busy keys, a second scan measures their spans. Outlying times go to the two end slices."""
+        parts, bounds = self._parts[key], {}
+        if parts.keys() - {None}:
+            span = F.percentile_approx(epoch_micros(F.col(moment)), [0.002, 0.998], 2_000)
+            busy = self._rows.where(_is_among(key, parts)).coalesce(_SKETCHING_TASKS)
+            bounds = dict(busy.groupBy(_text(key)).agg(span).collect())
+        spans = {value: bounds.get(value) or (0, 0) for value in parts}
+        return Slices({value: (low, high + 1_000, parts[value]) for value, (low, high) in spans.items()})
+
+
 def find_salt(rows: DataFrame, key: str) -> Salt:
-    """Plan the salt from one scan of the key column."""
-    busy = _busy_values(rows, key, BUSY_ROWS)
-    return Salt(list(busy), max(busy.values(), default=1))
+    return BusyKeys(rows, key).salt(key)
+
+
+def find_slices(rows: DataFrame, key: str, moment: str) -> Slices:
+    return BusyKeys(rows, key).slices(key, moment)
+
+
+def version_slices(versions: DataFrame, key: str, moment: str) -> Slices:
+    """The slices for keys with a very long history."""
+    return BusyKeys(versions.where(F.col(key).isNotNull()), key, setting=BUSY_VERSIONS).slices(key, moment)
 
 
 def partition_unless_busy(rows: DataFrame, key: str) -> DataFrame:
@@ -107,6 +169,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, salting the busy values of the first key.
 
+    Spark broadcasts the table if it measures it to be small; beyond that size the salt evens out the shuffle.
     ``spread_by`` is a column that varies within a key, and ``where`` a further join condition. The salt is
     planned from ``rows``; if they are costly to compute, pass one planned from something that resembles them.
     """
@@ -118,50 +181,3 @@ def lookup(
         table = table.withColumn("_salt", salt.every(theirs[keys[0]]))
         match.append(salt.of(keys[0], spread_by) == F.col("_salt"))
     return rows.join(table, match, how).drop("_salt", *theirs.values())
-
-
-@dataclass(frozen=True)
-class Slices:
-    """For each busy key, the bounds of a span of time in epoch microseconds, and its number of equal slices."""
-
-    spans: Mapping[str | None, tuple[int, int, int]] = field(default_factory=dict)
-
-    def __bool__(self) -> bool:
-        return bool(self.spans)
-
-    def __or__(self, other: Slices) -> Slices:
-        return Slices({**self.spans, **other.spans})
-
-    def of(self, key: str, moment: str) -> Column:
-        """The slice of a row. It never falls as time rises, and is 0 for keys that are not busy.
-
-        Null keys belong with no other row and are simply scattered.
-        """
-        micros = epoch_micros(F.col(moment))
-        spans = json.dumps({busy: span for busy, span in self.spans.items() if busy is not None})
-        span = F.from_json(F.lit(spans), "map<string, array<double>>")[_text(key)]
-        inside = F.width_bucket(micros, span[0], span[1], span[2].cast("bigint"))
-        return F.when(F.col(key).isNull(), micros).when(_is_among(key, self.spans), inside).otherwise(0)
-
-
-UNSLICED = Slices()
-
-
-def find_slices(rows: DataFrame, key: str, moment: str, setting: tuple[str, int] = BUSY_ROWS) -> Slices:
-    """Plan the slices from one scan of the key column.
-
-    ``rows`` need only resemble the data that will be sliced, so pass the cheapest such frame. Only if there are
-    busy keys does a second scan measure their spans, leaving outlying times to the two end slices.
-    """
-    parts, bounds = _busy_values(rows, key, setting), {}
-    if parts.keys() - {None}:
-        span = F.percentile_approx(epoch_micros(F.col(moment)), [0.002, 0.998], 2_000)
-        busy = rows.where(_is_among(key, parts)).coalesce(_SKETCHING_TASKS)
-        bounds = dict(busy.groupBy(_text(key)).agg(span).collect())
-    spans = {value: bounds.get(value) or (0, 0) for value in parts}
-    return Slices({value: (low, high + 1_000, parts[value]) for value, (low, high) in spans.items()})
-
-
-def version_slices(versions: DataFrame, key: str, moment: str) -> Slices:
-    """The slices for keys with a very long history."""
-    return find_slices(versions.where(F.col(key).isNotNull()), key, moment, BUSY_VERSIONS)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,10 @@ from paystrata.entities import CUSTOMERS, MERCHANTS, TRANSACTIONS, WALLETS, text
 from paystrata.functions.times import Period
 from paystrata.operators.merge import day_of, folders_of_days, rewrite_matches, upsert
 from paystrata.operators.schema import enforce_schema
-from paystrata.operators.skew import find_salt, find_slices
+from paystrata.operators.skew import BusyKeys, find_salt, lookup
 from paystrata.operators.temporal import chain_windows, join_at_time, to_windows
 from paystrata.plans.dimensions import WITHOUT_HISTORY, members_from_landing
 from paystrata.plans.staging import stage, stage_payments, stage_payments_where, with_day
-from paystrata.session import side_by_side
 from paystrata.sources.exports import Frames, read_landing
 from paystrata.storage.scratch import materialize
 from paystrata.storage.table import Table
@@ -50,11 +48,13 @@ def fact_table(warehouse: Warehouse) -> Table:
 
 
 def wallet_windows(wallets: DataFrame) -> DataFrame:
+    """A wallet's versions reach back to its creation, and each names the owner of its time as ``owner_id``."""
     carried = F.expr("scd_id as wallet_sk"), F.expr("valid_from as wallet_from"), F.expr("customer_id as owner_id")
     return to_windows(wallets, "wallet_id", *carried, born_at="created_at")
 
 
 def customer_windows(customers: DataFrame, *attributes: str) -> DataFrame:
+    """Found by ``owner_id``, so that ``customer_id`` is filled only where a version really matches."""
     carried = F.expr("scd_id as customer_sk"), F.expr("valid_from as customer_from"), *attributes
     windows = to_windows(customers, "customer_id", *carried, born_at="created_at")
     return windows.withColumn("owner_id", F.col("customer_id"))
@@ -69,20 +69,14 @@ def merchant_windows(merchants: DataFrame, *attributes: str) -> DataFrame:
 class Matcher:
     """Matches staged transactions to the ``members`` of the dimensions, which need only include those in use.
 
-    The busy wallets, merchants and owners are found at once, from single columns of ``payments`` and of
-    ``wallets``, by default the wallet members. These need only resemble the real inputs, and should be stored.
+    Busy ids are found beforehand from the id columns of ``payments``, and busy owners from ``wallets``, by default
+    the wallet members. Both need only resemble the real inputs, and should be stored tables.
     """
 
     def __init__(self, members: Frames, payments: DataFrame, wallets: DataFrame | None = None):
         self.members = members
-        searches = {
-            entity.key: partial(find_slices, payments, entity.key, "transaction_timestamp")
-            for entity in (WALLETS, MERCHANTS)
-            if entity in members
-        }
-        if WALLETS in members:
-            searches["owner_id"] = partial(find_salt, members[WALLETS] if wallets is None else wallets, "customer_id")
-        self._spread = dict(side_by_side(payments.sparkSession, lambda key: (key, searches[key]()), searches))
+        self._busy = BusyKeys(payments, *(entity.key for entity in members if entity.key in TRANSACTIONS.fields))
+        self._wallets = members.get(WALLETS) if wallets is None else wallets
 
     @classmethod
     def from_landing(cls, landing: Frames) -> Matcher:
@@ -90,12 +84,14 @@ class Matcher:
         return cls(members_from_landing(landing), landing[TRANSACTIONS], landing.get(WALLETS))
 
     def join(self, transactions: DataFrame, windows: DataFrame, key: str) -> DataFrame:
-        return join_at_time(transactions, windows, key, "transaction_timestamp", self._spread[key])
+        """Add the columns of the window of ``key`` that holds each transaction's time."""
+        moment = "transaction_timestamp"
+        return join_at_time(transactions, windows, key, moment, self._busy.slices(key, moment))
 
     def ownership(self, wallets: DataFrame, *attributes: str) -> DataFrame:
         """Wallet windows, split by the versions of their owners."""
         customers = customer_windows(self.members[CUSTOMERS], *attributes)
-        return chain_windows(wallets, customers, "owner_id", "wallet_id", self._spread["owner_id"])
+        return chain_windows(wallets, customers, "owner_id", "wallet_id", find_salt(self._wallets, "customer_id"))
 
     def with_owner(self, transactions: DataFrame, *attributes: str) -> DataFrame:
         """Add the wallet's version and that of the customer who owned it then, with the customer's ``attributes``."""
@@ -106,13 +102,17 @@ class Matcher:
         """Add the merchant's version, with its ``attributes``."""
         return self.join(transactions, merchant_windows(self.members[MERCHANTS], *attributes), "merchant_id")
 
+    def with_channel(self, transactions: DataFrame) -> DataFrame:
+        """Add the keys and today's attributes of the device and the payment method."""
+        for dimension in WITHOUT_HISTORY:
+            key = dimension.entity.key
+            known = dimension.rows(self.members[dimension.entity])
+            transactions = lookup(transactions, known, [key], "transaction_id", salt=self._busy.salt(key))
+        return transactions
+
     def with_all_keys(self, transactions: DataFrame) -> DataFrame:
         """Add the day and the keys of all five dimensions. Without a match a key is null, and the row stays."""
-        for dimension in WITHOUT_HISTORY:
-            key, surrogate = F.col(dimension.entity.key), dimension.surrogate
-            known = self.members[dimension.entity].select(key.alias(surrogate))
-            transactions = transactions.join(known, key == F.col(surrogate), "left")
-        return with_day(self.with_owner(self.with_merchant(transactions)))
+        return with_day(self.with_owner(self.with_merchant(self.with_channel(transactions))))
 
     def fact_rows(self, transactions: DataFrame) -> DataFrame:
         """The rows to store. Raises if their names or types differ from the declared ones."""

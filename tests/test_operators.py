@@ -109,7 +109,7 @@ def test_only_a_first_version_is_backdated_and_never_forwards(spark):
     assert dict(windows.select("version", "starts").collect()) == {1: march(2), 2: march(7), 3: march(5), 4: march(5)}
 
 
-@pytest.mark.parametrize("salt", [Salt(), Salt(["p", None], 7)], ids=["plain", "salted"])
+@pytest.mark.parametrize("salt", [Salt(), Salt({"p": 7, None: 3})], ids=["plain", "salted"])
 def test_chained_windows_equal_two_joins(spark, salt):
     spans = [("busy", 1, 9, "p"), ("busy", 9, 14, None), ("busy", 16, 20, "gone"), ("busy", 20, None, "p")]
     spans += [("a", 2, 33, "q")]
