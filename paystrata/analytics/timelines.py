@@ -7,19 +7,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystrata.entities import WALLET_ATTRIBUTES
+from paystrata.entities import WALLET_ATTRIBUTES, WALLETS
 from paystrata.functions.times import DAY, micros_between
+from paystrata.operators.skew import find_salt, lookup
 from paystrata.operators.temporal import as_of
 from paystrata.plans.dimensions import DIM_CUSTOMERS, DIM_WALLET, read_members
+from paystrata.sources.exports import read_landed
 
 
 def wallets_as_of(spark: SparkSession, data_dir: str, instant: datetime = datetime(2024, 3, 1)) -> DataFrame:
     """Every wallet and its owner as they stood at one instant, and whether the wallet has changed since."""
     shown = ("risk_level", "kyc_status", "country")
-    wallets = as_of(read_members(spark, data_dir, DIM_WALLET), instant)
+    landed = read_landed(spark, data_dir, WALLETS)
+    wallets = as_of(DIM_WALLET.members(landed), instant)
     owners = as_of(read_members(spark, data_dir, DIM_CUSTOMERS), instant)
     owners = owners.selectExpr("customer_id", *shown, "valid_from as customer_from")
-    return wallets.join(owners, "customer_id", "left").selectExpr(
+    return lookup(wallets, owners, ["customer_id"], "wallet_id", salt=find_salt(landed, "customer_id")).selectExpr(
         "wallet_id", *WALLET_ATTRIBUTES, "valid_from as wallet_from", *shown, "customer_from",
         "not is_current as changed_since",
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+# The names of the sources, as they appear in `source_system` and in mark keys.
 POSTGRES, API, CSV = "postgres", "api", "csv"
 
 # Stamped on every landed row: when it was loaded, from where, and by which run.

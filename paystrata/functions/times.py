@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
+# Where the window of an open version ends.
 END_OF_TIME = datetime(9999, 12, 31)
 
 SECOND = 1_000_000

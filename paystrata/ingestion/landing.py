@@ -11,6 +11,7 @@ from paystrata.entities import Entity
 from paystrata.functions.times import time_literal
 from paystrata.operators.quarantine import split_on_key, to_records
 from paystrata.session import side_by_side
+from paystrata.storage.table import Folder
 from paystrata.storage.warehouse import Warehouse
 
 
@@ -43,7 +44,14 @@ def roll_back(warehouse: Warehouse, entity: Entity, source_system: str, batch_id
     """Remove one source's batch from landing and quarantine.
 
     A fallback shares its batch id with the primary that it stood in for, so the source is part of the match.
+    Rows that were restored from an export are found by their partition, but never those of another load.
     """
-    tag, partition = load_tag(entity, source_system, batch_id), (source_system, batch_id)
-    warehouse.landing(entity).remove(lambda folder: folder.tag == tag or folder.partition == partition)
-    warehouse.quarantine.remove(lambda folder: folder.tag == tag)
+    tag, any_load = load_tag(entity, source_system, batch_id), load_tag(entity, source_system, "")
+
+    def belongs(folder: Folder) -> bool:
+        if (folder.tag or "").startswith(any_load):
+            return folder.tag == tag
+        return folder.partition == (source_system, batch_id)
+
+    warehouse.landing(entity).remove(belongs)
+    warehouse.quarantine.remove(belongs)

@@ -20,6 +20,7 @@ from paystrata.storage.scratch import materialize
 from paystrata.storage.table import Table
 from paystrata.storage.warehouse import BY_DAY, Warehouse
 
+# How far before its newest payment the fact is rebuilt, and what counts as the newest in an empty fact.
 LOOKBACK = timedelta(days=3)
 BEFORE_ALL_PAYMENTS = datetime(1900, 1, 1)
 
@@ -88,15 +89,14 @@ class Matcher:
         moment = "transaction_timestamp"
         return join_at_time(transactions, windows, key, moment, self._busy.slices(key, moment))
 
-    def ownership(self, wallets: DataFrame, *attributes: str) -> DataFrame:
-        """Wallet windows, split by the versions of their owners."""
-        customers = customer_windows(self.members[CUSTOMERS], *attributes)
-        return chain_windows(wallets, customers, "owner_id", "wallet_id", find_salt(self._wallets, "customer_id"))
+    def ownership(self, *attributes: str) -> DataFrame:
+        """The wallets' windows, split by the versions of their owners."""
+        wallets, owners = wallet_windows(self.members[WALLETS]), customer_windows(self.members[CUSTOMERS], *attributes)
+        return chain_windows(wallets, owners, "owner_id", "wallet_id", find_salt(self._wallets, "customer_id"))
 
     def with_owner(self, transactions: DataFrame, *attributes: str) -> DataFrame:
         """Add the wallet's version and that of the customer who owned it then, with the customer's ``attributes``."""
-        windows = self.ownership(wallet_windows(self.members[WALLETS]), *attributes)
-        return self.join(transactions, windows.drop("owner_id", "parent_absence"), "wallet_id")
+        return self.join(transactions, self.ownership(*attributes).drop("owner_id", "parent_absence"), "wallet_id")
 
     def with_merchant(self, transactions: DataFrame, *attributes: str) -> DataFrame:
         """Add the merchant's version, with its ``attributes``."""

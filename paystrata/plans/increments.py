@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.entities import TRANSACTIONS
 from paystrata.functions.times import time_literal
-from paystrata.operators.latest import latest_per_key
 from paystrata.operators.merge import upsert
 from paystrata.plans.fact import LOOKBACK, lookback_cutoff
-from paystrata.plans.staging import stage, typed, with_day
+from paystrata.plans.staging import latest_delivery, stage, typed, with_day
 from paystrata.sources.exports import loaded_in, read_landed
 from paystrata.storage.scratch import materialize
 from paystrata.storage.warehouse import Warehouse
@@ -37,18 +36,22 @@ def upsert_moving_partitions(spark: SparkSession, data_dir: str, split: datetime
     return rows.select(*TRANSACTIONS.fields, "transaction_date", effect.otherwise("inserted").alias("effect"))
 
 
-def _staged_per_run(landed: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
-    """One row per payment, with a struct column ``run_<n>`` for the best delivery that run n is first to see."""
+def _staged_per_run(landed: DataFrame, run_times: Sequence[datetime], runs: range) -> DataFrame:
+    """One row per payment, with two columns for each run n.
+
+    ``new_<n>`` is the best delivery that this run is the first to see, and ``time_<n>`` the timestamp it stages.
+    """
     first_seen = sum(((F.col("ingested_at") >= time_literal(moment)).cast("int") for moment in run_times), F.lit(1))
-    deliveries = typed(landed, TRANSACTIONS).withColumn("run", first_seen)
-    keys = ["transaction_id", "run"]
-    best = latest_per_key(deliveries, keys, TRANSACTIONS.recency, [*keys, *_REPLAYED])
-    return best.groupBy("transaction_id").agg(
-        *(
-            F.first(F.when(F.col("run") == run, F.struct(*_REPLAYED)), ignorenulls=True).alias(f"run_{run}")
-            for run in range(1, len(run_times) + 2)
-        )
+    best = typed(landed, TRANSACTIONS).withColumn("run", first_seen).groupBy("transaction_id").agg(
+        *(latest_delivery(TRANSACTIONS, "status", among=F.col("run") == run).alias(f"new_{run}") for run in runs)
     )
+    columns = ["transaction_id"]
+    for run in runs:
+        kept = ", ".join(f"new_{run}.{name}" for name in _REPLAYED)
+        so_far = ", ".join(f"new_{earlier}" for earlier in range(run, 0, -1))
+        columns.append(f"if(new_{run} is null, null, struct({kept})) as new_{run}")
+        columns.append(f"coalesce({so_far}).transaction_timestamp as time_{run}")
+    return best.selectExpr(*columns)
 
 
 def replay_lookback(landed: DataFrame, run_times: Sequence[datetime], lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -58,25 +61,21 @@ def replay_lookback(landed: DataFrame, run_times: Sequence[datetime], lookback:
     that first and last wrote it. Each cutoff depends on what earlier runs stored, but on nothing else. So the
     deliveries are shuffled into one row per payment once, and every run is then a scan for a single maximum.
     """
-    payments = materialize(_staged_per_run(landed, sorted(run_times)))
-    staged = F.col("run_1")
-    written: list[Column] = [staged]
-    for run in range(2, len(run_times) + 2):
-        (newest,) = payments.agg(F.max(F.coalesce(*reversed(written))["transaction_timestamp"])).collect()[0]
-        staged = F.coalesce(*(f"run_{earlier}" for earlier in range(run, 0, -1)))
-        cutoff = time_literal(lookback_cutoff(newest, lookback))
-        written.append(F.when(staged["transaction_timestamp"] >= cutoff, staged))
-    runs = [F.when(row.isNotNull(), number) for number, row in enumerate(written, start=1)]
-    return payments.select(
-        "transaction_id",
-        staged.alias("staged"),
-        F.coalesce(*reversed(written)).alias("stored"),
-        F.coalesce(*runs).alias("first_run"),
-        F.coalesce(*reversed(runs)).alias("last_run"),
-    )
+    runs = range(1, len(run_times) + 2)
+    payments = materialize(_staged_per_run(landed, run_times, runs))
+    writes, stored_time = {1: F.col("new_1").isNotNull()}, F.col("time_1")
+    for run in runs[1:]:
+        (newest,) = payments.agg(F.max(stored_time)).collect()[0]
+        writes[run] = F.col(f"time_{run}") >= time_literal(lookback_cutoff(newest, lookback))
+        stored_time = F.when(writes[run], F.col(f"time_{run}")).otherwise(stored_time)
+    writers = [F.when(wrote, run) for run, wrote in writes.items()]
+    numbered = payments.withColumns({"first_run": F.coalesce(*writers), "last_run": F.coalesce(*reversed(writers))})
+    staged = F.coalesce(*(f"new_{run}" for run in reversed(runs)))
+    stored = F.coalesce(*(F.when(F.col("last_run") >= run, F.col(f"new_{run}")) for run in reversed(runs)))
+    return numbered.select("transaction_id", staged.alias("staged"), stored.alias("stored"), "first_run", "last_run")
 
 
 def fact_replay_runs(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = WEEKLY_RUNS) -> DataFrame:
     """The fact as a series of incremental runs leaves it, stale rows included and missed ones absent."""
     replayed = replay_lookback(read_landed(spark, data_dir, TRANSACTIONS), run_times)
-    return replayed.where("stored is not null").select("transaction_id", "stored.*", "first_run", "last_run")
+    return replayed.where("last_run is not null").select("transaction_id", "stored.*", "first_run", "last_run")

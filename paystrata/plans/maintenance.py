@@ -21,6 +21,7 @@ from paystrata.storage.table import Folder, Table
 from paystrata.storage.warehouse import Warehouse
 
 FILE_BYTES = 256 << 20
+# How long a superseded file is kept for readers that may still be using it.
 RETENTION = timedelta(hours=168)
 
 # The merge key first, then the keys that the marts join on.

@@ -59,22 +59,16 @@ def source_freshness(spark: SparkSession, data_dir: str, check_times: Sequence[d
 
 
 def repeated_ids(landed: DataFrame, entity: Entity) -> DataFrame:
-    """The ids with several rows. A ``content_count`` of 1 means that the very same record was sent again.
-
-    Batches and contents are counted apart, which keeps the wide rows from being shuffled twice.
-    """
-    keyed = landed.withColumnRenamed(entity.key, "natural_id").where("natural_id is not null")
-    deliveries = keyed.groupBy("natural_id").agg(
+    """The ids with several rows. A ``content_count`` of 1 means that the very same record was sent again."""
+    content = F.struct(*(name for name in entity.fields if name != entity.key))
+    counted = landed.groupBy(F.col(entity.key).alias("natural_id")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("batch_id").alias("batch_count"),
+        F.count_distinct(content).alias("content_count"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    distinct = keyed.select("natural_id", *list(entity.fields)[1:]).distinct()
-    contents = distinct.groupBy("natural_id").agg(F.count("*").alias("content_count"))
-    return deliveries.where("row_count > 1").join(contents, "natural_id").select(
-        "natural_id", "row_count", "batch_count", "content_count", "first_ingested_at", "last_ingested_at"
-    )
+    return counted.where("natural_id is not null and row_count > 1")
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

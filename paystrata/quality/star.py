@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paystrata.entities import CUSTOMERS, MERCHANTS, TRANSACTIONS, WALLETS
 from paystrata.operators.skew import find_slices, version_slices
 from paystrata.operators.temporal import join_at_time, overlapping_pairs, to_windows, with_absences
-from paystrata.plans.fact import Matcher, merchant_windows, wallet_windows
+from paystrata.plans.fact import Matcher, merchant_windows
 from paystrata.plans.increments import replay_lookback
 from paystrata.plans.staging import stage
 from paystrata.sources.exports import read_landed, read_landing
@@ -84,10 +84,10 @@ def unresolved_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing = read_landing(spark, data_dir, (TRANSACTIONS, WALLETS, CUSTOMERS, MERCHANTS))
     matcher = Matcher.from_landing(landing)
-    wallets = with_absences(wallet_windows(matcher.members[WALLETS]), "wallet_id", "wallet_absence")
+    wallets = with_absences(matcher.ownership(), "wallet_id", "wallet_absence")
     merchants = with_absences(merchant_windows(matcher.members[MERCHANTS]), "merchant_id", "merchant_absence")
     staged = stage(landing[TRANSACTIONS], TRANSACTIONS, ["wallet_id", "merchant_id", "transaction_timestamp"])
-    matched = matcher.join(matcher.join(staged, merchants, "merchant_id"), matcher.ownership(wallets), "wallet_id")
+    matched = matcher.join(matcher.join(staged, merchants, "merchant_id"), wallets, "wallet_id")
     misses = F.array(
         _miss("wallet", "wallet_id", "wallet_absence"),
         _miss("customer", "owner_id", "parent_absence", blocked="wallet_from is null"),

@@ -115,7 +115,10 @@ class Table:
         return reader.parquet(*((self.data / folder.path).path for folder in folders))
 
     def folders_holding(self, pick: Callable[[DataFrame], DataFrame]) -> list[Folder]:
-        """The folders with a row that ``pick`` keeps. Only the columns that it looks at are read."""
+        """The folders with a row that ``pick`` keeps.
+
+        Only the columns that it looks at are read, and at most one row per folder is collected.
+        """
         version = self.version()
         if not version.folders:
             return []
