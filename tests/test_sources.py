@@ -149,7 +149,7 @@ def test_pieces_cover_the_period_and_follow_the_rows():
 
 def test_a_database_is_read_in_pieces_and_filters_by_the_mark_itself(spark, warehouse):
     """Spark's bundled Derby runs inside the test's own process and opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     database = Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true", piece_rows=10)
 
     def insert(rows):
