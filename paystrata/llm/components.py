@@ -39,7 +39,7 @@ def components(links: DataFrame, scratch: Scratch, links_per_task: int = 1_000_0
     leaves the distributed passes only the components that span several tasks.
     """
     ends = links.columns
-    links = scratch.store(links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).where("low < high"))
+    links = scratch.store(links.select(F.least(*ends), F.greatest(*ends)).toDF("low", "high").where("low < high"))
     tasks = ceil(links.count() / links_per_task)
     shares = links.repartitionByRange(tasks, "low", "high") if tasks > 1 else links.coalesce(1)
     stars = map_tasks(shares, _contract, "node long, component long")

@@ -58,13 +58,14 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> Data
         hits = suspects.join(ngrams, "ngram", "left_semi").selectExpr("row", "ngram", "explode(starts) as start")
         covered = F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.size("ngram") - 1)))
         positions = hits.groupBy("row").agg(F.sort_array(F.array_distinct(covered)).alias("positions"))
-        sources = suspects.join(ngrams, "ngram").groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        item_ids = F.sort_array(F.collect_set("item_id"))
+        sources = suspects.join(ngrams, "ngram").groupBy("row").agg(item_ids.alias("items"))
         return materialize(positions.join(sources, "row").select("row", F.struct("positions", "items").alias("found")))
 
 
 def _with_hits(docs: DataFrame, key: Column, hits: DataFrame, name: str) -> DataFrame:
-    size = 16 + 4 * F.size("found.positions") + 8 * F.size("found.items") + F.octet_length(F.concat_ws("", "found.items"))
-    return look_up(docs, key, broadcast_if_small(hits, size), name)
+    item_bytes = 8 * F.size("found.items") + F.octet_length(F.concat_ws("", "found.items"))
+    return look_up(docs, key, broadcast_if_small(hits, 16 + 4 * F.size("found.positions") + item_bytes), name)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:

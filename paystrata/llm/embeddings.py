@@ -27,6 +27,8 @@ from paystrata.llm.frames import broadcast_if_small, look_up, read_table
 from paystrata.llm.workers import Batches, map_tasks
 from paystrata.storage.scratch import Scratch, materialize
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 _PROBES_AT_ONCE = 64
 _VALUES_AT_ONCE = 1 << 17
 _PRECISION = 2.0**25
@@ -42,7 +44,7 @@ def _rotation(dims: int) -> np.ndarray:
 
 
 class _Vectors:
-    """Vectors of one length: their ``values`` in double precision, their ``norms``, and their ``rotated`` directions."""
+    """Vectors of one length: their ``values`` in double precision, ``norms`` and ``rotated`` directions."""
 
     def __init__(self, column: pa.Array):
         values = column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
@@ -77,7 +79,7 @@ class _Subspaces:
                     cells[:, number, : leading.shape[1]] = np.floor(leading / sqrt(budget))
                 yield *rows.columns, cells.tolist()
 
-    def links(self, left: _Vectors, right: _Vectors, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def links(self, left: _Vectors, right: _Vectors, block: int) -> Iterator[Pairs]:
         """The linked pairs for which this is the first block within its budget, so that each is found once."""
         blocks = self.blocks(left.values.shape[1])
         axes, budget = blocks[block]
@@ -112,7 +114,7 @@ class _Subspaces:
                 yield node[linked], n_links[linked], vec_id[linked], vec_id[roots[linked]]
 
 
-def _range_join(left: np.ndarray, right: np.ndarray, budget: float, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _range_join(left: np.ndarray, right: np.ndarray, budget: float, same: bool) -> Iterator[Pairs]:
     """Pairs of points that include all within a squared distance of ``budget``, by a sweep along the last axis."""
     left_order, right_order = (np.argsort(points[:, -1], kind="stable") for points in (left, right))
     left, right, radius = left[left_order], right[right_order], sqrt(budget) + 1e-9
@@ -163,7 +165,7 @@ def _piece_pairs(placed: DataFrame, grid_axes: int, piece_values: int, scratch:
 def cosine_groups(
     rows: DataFrame, threshold: float = 0.9, block_dims: int = 8, piece_values: int = 1 << 19
 ) -> DataFrame:
-    """For each row: ``vec_id``, ``n_links``, ``component_id`` (the least id that it reaches) and whether it is ``kept``.
+    """For each row: ``vec_id``, ``n_links``, ``component_id`` (the least id that it reaches) and ``kept``.
 
     Rows link if the cosine of their ``embedding`` is at least ``threshold``. A row links with nothing if its id is null
     or its vector is null, empty, zero or holds a null or non-finite value. Vectors of different lengths never link.
@@ -192,7 +194,10 @@ def cosine_groups(
         counted = scratch.store(rows.join(totals, "vector", "left").drop("vector"))
         groups = components(found.select("vec_id", "root").union(counted.select("vec_id", "first_id")), scratch)
         result = look_up(counted, F.col("vec_id"), broadcast_if_small(groups, 16), "least").selectExpr(
-            "vec_id", "coalesce(n_links, 0) as n_links", "coalesce(least, vec_id) as component_id", "least is null as kept"
+            "vec_id",
+            "coalesce(n_links, 0) as n_links",
+            "coalesce(least, vec_id) as component_id",
+            "least is null as kept",
         )
         return materialize(result)
 

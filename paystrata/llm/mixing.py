@@ -91,15 +91,16 @@ def plan_mix(
     if that ends nearer to the target, so a source misses its target by at most half a document.
     """
     with Scratch(docs.sparkSession) as scratch:
-        keyed = docs.select("source", _sampling_key(quality, seed).alias("key"), F.coalesce(size, F.lit(0)).alias("size"))
+        keyed = docs.select("source", _sampling_key(quality, seed), F.zeroifnull(size)).toDF("source", "key", "size")
         keys = scratch.store(keyed.groupBy("source", "key").agg(F.sum("size").alias("size")))
         sources = keys.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = _with_targets(scratch.store(weighting(sources, scratch)), share, max_epochs)
         sources = sources.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
 
         rests = sources.select("source", F.col("target") - F.col("epochs") * F.col("source_size"))
-        summed = look_up(with_sum_before(keys, F.col("size"), ["key"], scratch, ["source"]), F.col("source"), rests, "rest")
-        last_keys = summed.where("sum_before + size / 2 < rest").groupBy("source").agg(F.max("key"))
+        summed = with_sum_before(keys, F.col("size"), ["key"], scratch, ["source"])
+        taken = look_up(summed, F.col("source"), rests, "rest").where("sum_before + size / 2 < rest")
+        last_keys = taken.groupBy("source").agg(F.max("key"))
         return materialize(look_up(sources, F.col("source"), last_keys, "last_key"))
 
 
@@ -111,7 +112,9 @@ def _with_outcome(docs: DataFrame, plan: DataFrame, quality: Column, seed: int,
     return look_up(docs, F.col("source"), entries, name).withColumn(name, entry.withField("copies", copies))
 
 
-def count_copies(docs: DataFrame, weighting: Weighting, size: Column, quality: Column, seed: int = 0, **limits) -> DataFrame:
+def count_copies(
+    docs: DataFrame, weighting: Weighting, size: Column, quality: Column, seed: int = 0, **limits
+) -> DataFrame:
     """Add how many ``copies`` of each row the mix takes, with its source's ``source_size`` and ``target``.
 
     These replace any columns of the same names. ``limits`` are those of ``plan_mix``. A null source is a source of its
@@ -127,12 +130,13 @@ def mix(docs: DataFrame, weighting: Weighting, size: Column, quality: Column, se
     """The mixed corpus: every row unchanged, as many times as ``count_copies`` says. No rows give no rows."""
     outcome = unused_name(docs, "outcome")
     rows = _with_outcome(docs, plan_mix(docs, weighting, size, quality, seed=seed, **limits), quality, seed, outcome)
-    return rows.withColumn(outcome, F.explode(F.array_repeat(F.lit(0), F.col(outcome)["copies"].cast("int")))).drop(outcome)
+    repeats = F.array_repeat(F.lit(0), F.col(outcome)["copies"].cast("int"))
+    return rows.withColumn(outcome, F.explode(repeats)).drop(outcome)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, with weights 1, 2, 3 and three epochs at most."""
+    """The words that a corpus-sized mix takes of each document, with weights 1, 2, 3 and at most three epochs."""
     docs = read_table(spark, data_dir, "documents")
-    measured = materialize(docs.select("doc_id", "source", word_count().alias("size"), prose_quality().alias("quality")))
-    mixed = count_copies(measured, repeating_weights(), F.col("size"), F.col("quality"))
+    measured = docs.select("doc_id", "source", word_count().alias("size"), prose_quality().alias("quality"))
+    mixed = count_copies(materialize(measured), repeating_weights(), F.col("size"), F.col("quality"))
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken", "source", "copies")

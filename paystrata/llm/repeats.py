@@ -1,7 +1,7 @@
 """Removing every later copy of a passage from a corpus, by longest-previous-factor arrays.
 
 A suffix array of the whole corpus is not needed, only that suffixes which begin alike are sorted together. A window
-of ``min_bytes`` is therefore sent to the bucket of its *minimizer*, the least hash of a short string in it. Neighbouring
+of ``min_bytes`` is therefore sent to the bucket of its *minimizer*, the least hash of a short string in it. Adjacent
 windows mostly share theirs and travel as one segment of text. Each bucket sorts its suffixes, finds the longest
 previous factor of each, and reports those that fill a window. Hashes only choose buckets; matches compare bytes.
 """
@@ -77,7 +77,7 @@ def _distinct(origins: np.ndarray, segments: pa.Array) -> tuple[pa.Array, np.nda
     return encoded.dictionary, earliest, codes
 
 
-def _merged_spans(doc_id: np.ndarray, variant: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+def _merged_spans(doc_id: np.ndarray, variant: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple:
     """The same four columns in order, with the spans of a text that overlap or touch made one."""
     order = np.lexsort((start, variant, doc_id))
     doc_id, variant, start, end = doc_id[order], variant[order], start[order], end[order]
@@ -87,7 +87,7 @@ def _merged_spans(doc_id: np.ndarray, variant: np.ndarray, start: np.ndarray, en
     return doc_id[first], variant[first], start[first], (reach - text)[first + count - 1].astype(np.int32)
 
 
-def _spans_of(origins: np.ndarray) -> tuple[np.ndarray, ...]:
+def _spans_of(origins: np.ndarray) -> tuple:
     return _merged_spans(origins["doc_id"], origins["variant"], origins["start"], origins["start"] + origins["length"])
 
 
@@ -229,11 +229,13 @@ def _find_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     totals = counts.groupBy("route").agg(F.sum("segments").alias("segments"))
     crowded = totals.where(F.col("segments") * window > bucket_bytes // 4)
     routes = crowded.orderBy(F.desc("segments"), "route").limit(_CROWDED_MINIMIZERS).toArrow()["route"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(arrays.HashTable.of(routes.view(np.uint64), np.zeros_like(routes)))
+    table = arrays.HashTable.of(routes.view(np.uint64), np.zeros_like(routes))
+    shared = texts.sparkSession.sparkContext.broadcast(table)
 
     n_buckets = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bucket_bytes)
     parcels = map_tasks(texts, partial(_deal, window, n_buckets, shared), "bucket long, origins binary, content binary")
-    spans = map_tasks(parcels.repartition("bucket").sortWithinPartitions("bucket"), partial(_search, window), _SPAN_FIELDS)
+    buckets = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    spans = map_tasks(buckets, partial(_search, window), _SPAN_FIELDS)
     fields = "doc_id long, variant long, spans array<struct<start int, end int>>"
     return materialize(map_tasks(spans.repartition("doc_id").sortWithinPartitions("doc_id"), _gather, fields))
 

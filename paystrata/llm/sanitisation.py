@@ -9,7 +9,7 @@ prefix that is common enough to be harmless, or by nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -105,8 +105,9 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         risky = risky.agg(F.max("disclosure").alias("disclosure"), F.min("content").alias("content"))
 
         prefixes = F.expr(f"explode(transform(sequence(1, {_LONGEST_PREFIX}), n -> left(term, n)))")
-        stems = vocabulary.groupBy(F.substring("term", 1, _LONGEST_PREFIX).alias("term")).agg(F.max("term_docs").alias("docs"))
-        at_least = stems.select(prefixes.alias("prefix"), "docs").groupBy("prefix").agg(F.max("docs").alias("prefix_docs"))
+        stem = F.substring("term", 1, _LONGEST_PREFIX).alias("term")
+        stems = vocabulary.groupBy(stem).agg(F.max("term_docs").alias("docs"))
+        at_least = stems.withColumn("prefix", prefixes).groupBy("prefix").agg(F.max("docs").alias("prefix_docs"))
         harmless = F.log(total / F.col("prefix_docs")) < F.col("content") * policy.generalise_from
         usable = harmless & (F.col("prefix") != F.col("term")) & (F.col("disclosure") < policy.remove_from)
         options = risky.withColumn("prefix", prefixes).join(at_least, "prefix").groupBy("term", "disclosure")
@@ -128,7 +129,7 @@ def _rewrite(text: bytes, edits: list[tuple[str, int, int, str]]) -> dict:
 
 def _sanitise(shared: Broadcast, column: pa.Array, joined: pa.Array) -> list[dict]:
     """The spans of each text, and its new form if it has any. Replacements are broadcast or ``joined`` to the rows."""
-    replacements: Mapping[str, str] = shared.value or dict(zip(*(part.to_pylist() for part in joined.flatten().flatten())))
+    replacements = shared.value or dict(zip(*(part.to_pylist() for part in joined.flatten().flatten())))
     texts = Texts.of(column)
     terms = texts.terms()
     vocabulary = terms.vocabulary.to_numpy(zero_copy_only=False)

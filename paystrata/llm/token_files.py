@@ -138,7 +138,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     with Scratch(spark) as scratch:
         files = scratch.store(map_tasks(rows.select("doc_id", readable_text()), write, fields))
         files = with_sum_before(files, F.col("n_tokens"), ["task", "number"], scratch)
-        files.selectExpr("file", "sum_before as start", "n_documents", "n_tokens").write.parquet((folder / "manifest").path)
+        manifest = files.selectExpr("file", "sum_before as start", "n_documents", "n_tokens")
+        manifest.write.parquet((folder / "manifest").path)
 
 
 def _scan(folder: str, manifest: Batches) -> Iterator[tuple]:
@@ -175,8 +176,10 @@ def checksum_token_files(spark: SparkSession, path: str) -> DataFrame:
     return _over_files(spark, path, _checksums, "ids_crc32 long")
 
 
-def packed_token_ids(spark: SparkSession, data_dir: str, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_token_ids(
+    spark: SparkSession, data_dir: str, path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum as read back from them."""
-    path = path or new_shared_path(spark)
-    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
+    docs, path = read_table(spark, data_dir, "documents"), path or new_shared_path(spark)
+    write_token_files(docs, path, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
     return checksum_token_files(spark, path)

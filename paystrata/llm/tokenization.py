@@ -62,7 +62,7 @@ def _splits_after_words(spec: dict) -> bool:
     by_words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     return (
         all(step in _LOCAL_NORMALISERS for step in steps("normalizer", "normalizers"))
-        and all(step == by_words or (step["type"] == "ByteLevel" and not step["add_prefix_space"]) for step in splitters)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters if step != by_words)
         and any(step == by_words or step.get("use_regex", True) for step in splitters[:1])
         and not spec["model"].get("dropout")
         and not any(
@@ -104,7 +104,8 @@ class Encoder:
         if self._cuts_words:
             in_word, visible = texts.alphanumerics(), texts.between("!", "~")
             punctuation = np.logical_or.reduce([texts.data == mark for mark in _PUNCTUATION])
-            begins[1:-1] = (texts.spaces()[1:] & (in_word | visible)[:-1]) | (punctuation[1:] & (in_word & visible)[:-1])
+            begins[1:-1] = texts.spaces()[1:] & (in_word | visible)[:-1]
+            begins[1:-1] |= punctuation[1:] & (in_word & visible)[:-1]
         begins[texts.offsets] = True
         edges = np.flatnonzero(begins)
         return texts.pieces(edges[:-1], edges[1:])
@@ -123,7 +124,7 @@ class Encoder:
         return lists.values.to_numpy(), np.diff(lists.offsets.to_numpy())
 
     def _cached(self, pieces: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of each of some distinct pieces start in the cache, and their number. A full cache starts anew."""
+        """Where each distinct piece's ids start in the cache, and their number. A full cache starts anew."""
         if self._entries is None or self._entries.room < len(pieces) or self._ends[self._count] > _CACHED_TOKENS:
             capacity = max(_CACHED_PIECES, len(pieces))
             self._entries, self._count = HashTable(capacity), 0
@@ -154,7 +155,8 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
         pieces = self.split(column)
-        starts, lengths = (values[pieces.codes] for values in self._cached(pieces.vocabulary, hashes_of(pieces.vocabulary)))
+        entries = self._cached(pieces.vocabulary, hashes_of(pieces.vocabulary))
+        starts, lengths = (values[pieces.codes] for values in entries)
         return self._ids[ranges(starts, lengths)], np.diff(bounds_of(lengths)[pieces.bounds])
 
 
@@ -206,7 +208,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str, frequent: HashTable | Non
     corpus, made with the same tokenizer, to read this one just once.
     """
     context = docs.sparkSession.sparkContext
-    table, encoder = context.broadcast(frequent or frequent_lengths(docs, tokenizer)), context.broadcast(Encoder(tokenizer))
+    table, encoder = map(context.broadcast, (frequent or frequent_lengths(docs, tokenizer), Encoder(tokenizer)))
     count = text_function(docs.sparkSession, lambda texts: encoder.value.count(texts, table.value), "long")
     return docs.withColumn("n_tokens", count(readable_text()))
 

@@ -85,7 +85,8 @@ def _count_forms(batches: Batches) -> Iterator[tuple]:
 def _list_cues(cues: Broadcast, batches: Batches) -> Iterator[tuple]:
     for batch in small_batches(batches):
         rows, numbers = _occurrences(batch["text"], cues.value)
-        yield (pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=batch.num_rows)), numbers.astype(np.int32)),)
+        bounds = bounds_of(np.bincount(rows, minlength=batch.num_rows))
+        yield (pa.ListArray.from_arrays(bounds, numbers.astype(np.int32)),)
 
 
 def _fit_noisy_or(toxic_texts: pa.ListArray, texts_with_cue: np.ndarray, n_texts: int) -> tuple[np.ndarray, float]:
@@ -101,7 +102,9 @@ def _fit_noisy_or(toxic_texts: pa.ListArray, texts_with_cue: np.ndarray, n_texts
     return chances, float(background)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 5_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 5_000
+) -> ToxicityModel:
     """Count the character model on all ``docs``, and fit the classifier on at most ``max_examples`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``; examples are chosen by a hash of the id. Labels other than 0 and 1 and null
@@ -114,8 +117,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000,
     restore = text_function(spark, lambda texts: shared.value.restore(texts), "string")
     toxic = F.col("toxic").cast("int")
     with Scratch(spark) as scratch:
-        known = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1)).groupBy("doc_id")
-        chosen = scratch.store(known.agg(F.max(toxic == 1).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples))
+        known = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1))
+        known = known.groupBy("doc_id").agg(F.max(toxic == 1).alias("toxic"))
+        chosen = scratch.store(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
         examples = docs.select("doc_id", readable_text()).join(broadcast_if_small(chosen), "doc_id")
         examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
         examples = scratch.store(examples.withColumn("text", restore("text")))

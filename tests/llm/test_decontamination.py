@@ -34,7 +34,8 @@ def expected_report(rows: list[tuple], items: list[tuple]) -> Counter:
 
 def test_hits_equal_a_search_for_every_window(spark, rng, large):
     long, other = prose(rng, 25), prose(rng, 14)
-    items = [(2, long), (10, f"{other} {long}"), (3, "Same ROW"), (4, None), (5, "?!"), (None, "negative id"), (2, long)]
+    items = [(2, long), (2, long), (10, f"{other} {long}"), (3, "Same ROW")]
+    items += [(4, None), (5, "?!"), (None, "negative id")]
     rows = ODD_ROWS + [
         (1, f"{prose(rng, 50_000)} {long.title().replace(' ', ', ')} {prose(rng, 9)} {other}"),
         (2, " ".join(long.split()[:9])),

@@ -31,8 +31,9 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, large, dims, threshold
 
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
-    rows = [*enumerate(unusable), (None, [1.0, 1.0]), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
-    rows += [(30, [1.0, 1.0, 0.0]), (40, [1.0, 0.0, 0.0, 0.0]), (41, [9.0, 3.0, 3.0, 1.0]), (42, [9.0, -3.0, -3.0, -1.001])]
+    rows = [*enumerate(unusable), (None, [1.0, 1.0]), (30, [1.0, 1.0, 0.0])]
+    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
+    rows += [(40, [1.0, 0.0, 0.0, 0.0]), (41, [9.0, 3.0, 3.0, 1.0]), (42, [9.0, -3.0, -3.0, -1.001])]
     alone = [(n, 0, n, True) for n in (*range(12), None, 30, 42)]
     linked = [(20, 2, 20, True), (21, 2, 20, False), (21, 2, 20, False), (40, 1, 40, True), (41, 1, 40, False)]
     assert bag(cosine_groups(vectors(spark, rows))) == Counter(alone + linked)

@@ -17,7 +17,7 @@ def shingles(text: str | None, width: int) -> frozenset:
 
 def all_links(rows: list[tuple], width: int, percent: int) -> list[tuple]:
     sets = [(doc_id, own) for doc_id, text in rows if doc_id is not None and (own := shingles(text, width))]
-    return [(a, b) for (a, x), (b, y) in combinations(sets, 2) if 100 * (n := len(x & y)) >= percent * (len(x) + len(y) - n)]
+    return [(a, b) for (a, x), (b, y) in combinations(sets, 2) if 100 * len(x & y) >= percent * len(x | y)]
 
 
 def expected_groups(rows: list[tuple], width: int, percent: int) -> Counter:

@@ -12,7 +12,8 @@ FIELDS = {"doc_id": "bigint", "source": "string", "size": "bigint", "quality": "
 
 
 def copies_of(spark, rows, weighting, **limits):
-    return mixing.count_copies(frame(spark, rows, FIELDS), weighting, F.col("size"), F.col("quality"), **limits).collect()
+    docs = frame(spark, rows, FIELDS)
+    return mixing.count_copies(docs, weighting, F.col("size"), F.col("quality"), **limits).collect()
 
 
 def test_the_excess_of_full_sources_is_shared_again_until_none_is_over(spark, large):

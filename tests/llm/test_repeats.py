@@ -41,7 +41,8 @@ def test_previous_factors_equal_the_best_match_with_any_smaller_position(rng, de
     order, shared = sort_suffixes(np.frombuffer(data, np.uint8), starts, depth)
     suffixes = [data[start : start + depth] for start in starts]
     assert [suffixes[start] for start in order] == sorted(suffixes)
-    best = [max((len(commonprefix([suffixes[at], other])) for other in suffixes[: at // 7 * 7]), default=0) for at in order]
+    matches = ([len(commonprefix([suffixes[at], other])) for other in suffixes[: at // 7 * 7]] for at in order)
+    best = [max(lengths, default=0) for lengths in matches]
     assert longest_previous_factors(order // 7, shared).tolist() == best
 
 

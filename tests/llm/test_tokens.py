@@ -47,7 +47,8 @@ def test_texts_encode_in_pieces_as_they_do_whole(name, texts):
 def test_a_full_cache_starts_anew(rng, monkeypatch):
     monkeypatch.setattr(tokenization, "_CACHED_PIECES", 60)
     small = Encoder(tokenizer_path(BYTES))
-    assert small.split(pa.array(["Hello, big  world."])).vocabulary.to_pylist() == ["Hello", ",", " big", "  world", "."]
+    pieces = small.split(pa.array(["Hello, big  world."]))
+    assert pieces.vocabulary.to_pylist() == ["Hello", ",", " big", "  world", "."]
     for text in (prose(rng, size) for size in (20, 20, 20, 20, 200, 5)):
         assert small.encode(pa.array([text]))[0].tolist() == library(BYTES)(text)
 
@@ -56,7 +57,8 @@ def test_a_full_cache_starts_anew(rng, monkeypatch):
 def test_counts_equal_those_of_the_library(spark, rng, name):
     rows = [*ODD_ROWS, (1, prose(rng, 30_000)), (2, "a <|endoftext|> b <s>"), (3, "x" * 20_000)]
     counted = tokenization.with_token_counts(documents(spark, rows), tokenizer_path(name))
-    assert bag(counted, "doc_id", "n_tokens") == Counter((doc_id, len(library(name)(text or ""))) for doc_id, text in rows)
+    expected = Counter((doc_id, len(library(name)(text or ""))) for doc_id, text in rows)
+    assert bag(counted, "doc_id", "n_tokens") == expected
     assert keeps_extra_columns(counted)
 
 
@@ -85,8 +87,8 @@ def test_an_outlier_does_not_widen_its_block():
 
 def test_files_hold_every_row_in_id_order_and_can_be_sought(spark, rng, tmp_path, nothing_is_small):
     rows = numbered(rng, [prose(rng, rng.randint(0, 200)) for _ in range(150)] + [prose(rng, 250_000)]) + ODD_ROWS
-    path = tmp_path / "token files"
-    token_files.write_token_files(documents(spark, rows), str(path), tokenizer_path(BYTES), end_id=50256, file_tokens=3000)
+    docs, path = documents(spark, rows), tmp_path / "token files"
+    token_files.write_token_files(docs, str(path), tokenizer_path(BYTES), end_id=50256, file_tokens=3000)
     # Made up for the test: what a lost attempt of a task might leave behind.
     (path / "tokens-000000-0000-lost.pfor").write_bytes(b"cut off")
 

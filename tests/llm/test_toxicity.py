@@ -80,5 +80,6 @@ def test_held_out_documents_are_classified_well_even_if_their_labels_are_wrong(s
     flipped = F.when(toxicity.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
-    outcomes = bag(toxicity.toxicity_scores(spark, str(tmp_path)).where("held_out").join(labels, "doc_id"), "toxic", "predicted")
+    scores = toxicity.toxicity_scores(spark, str(tmp_path))
+    outcomes = bag(scores.where("held_out").join(labels, "doc_id"), "toxic", "predicted")
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) > 0.9
