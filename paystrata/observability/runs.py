@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.functions.times import SECOND
 from paystrata.observability.health import duration_seconds
 from paystrata.sources.exports import read_export
 from paystrata.storage.warehouse import RUN_LOG_FIELDS, Warehouse
@@ -37,7 +38,8 @@ def roll_up_results(invocations: DataFrame) -> DataFrame:
 
     is_summary, result = F.col("result_number") == 0, F.col("result")
     overall = F.when(F.col("tests_failed") > 0, "failed").otherwise("success")
-    took = F.make_dt_interval(secs=result["execution_time"].try_cast("decimal(17,6)"))
+    micros = (result["execution_time"].try_cast("decimal(20,6)") * SECOND).try_cast("bigint")
+    took = F.expr("interval '0.000001' second") * micros
     return rows.where(result["status"].isNull() | ~result["status"].isin(*PASSED)).select(
         "invocation_id",
         "result_number",
@@ -46,7 +48,7 @@ def roll_up_results(invocations: DataFrame) -> DataFrame:
         result["unique_id"].alias("table_name"),
         F.when(is_summary, overall).otherwise(result["status"]).alias("status"),
         "started_at",
-        (F.col("started_at") + took).alias("ended_at"),
+        F.try_add("started_at", took).alias("ended_at"),
         result["failures"].alias("rows_processed"),
         *(F.when(is_summary, F.col(name)).alias(name) for name in tallies),
         result["message"].alias("error_message"),

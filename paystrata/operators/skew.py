@@ -4,7 +4,8 @@ A plain lookup spreads a busy key by salt. Where order matters, slices of time s
 neighbours together. Both only decide where rows are processed: results are the same however a key is spread.
 
 Spark's adaptive skew handling is no substitute. It does not split windows, nor a join whose other side comes
-straight out of an aggregation or window on the same key.
+straight out of an aggregation or window on the same key. But the salt or slice is always part of a join's key here, so
+both sides are shuffled afresh and Spark can still split whatever was not foreseen.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ BUSY_VERSIONS = ("spark.paystrata.busyKey.versions", 2_000)
 
 # A busy key gets at least the first number of parts, and at most its share of the second.
 _LEAST_PARTS, _ALL_PARTS = 64, 32_768
-_REPORTED_KEYS, _TRACKED_KEYS = 256, 3_000
+_REPORTED_KEYS, _TRACKED_KEYS, _SKETCH_ERROR = 256, 3_000, 0.001
 # One task merges the sketches of all others, so their number must not grow with the input.
 _SKETCHING_TASKS = 4_096
 
@@ -51,9 +53,12 @@ def _is_among(key: str, values: Iterable[str | None]) -> Column:
 
 
 def _entry(key: str, table: Mapping[str | None, object], data_type: str) -> Column:
-    """The row's entry in a small literal table. Finding it is slow, so guard it with ``_is_among``."""
-    literal = json.dumps({value: entry for value, entry in table.items() if value is not None})
-    return F.from_json(F.lit(literal), f"map<string, {data_type}>")[_text(key)]
+    """The row's entry in a literal table, or null. Spark searches a map linearly, so it is dealt into small ones."""
+    maps = [{} for _ in range(len(table) // 4 + 1)]
+    for value in table.keys() - {None}:
+        maps[crc32(value.encode()) % len(maps)][value] = table[value]
+    literal = F.from_json(F.lit(json.dumps(maps, sort_keys=True)), f"array<map<string, {data_type}>>")
+    return literal[F.crc32(_text(key)) % len(maps)][_text(key)]
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,8 @@ class Salt:
         return bool(self.parts)
 
     def _parts_of(self, key: str) -> Column:
-        named = F.when(_is_among(key, self.parts), _entry(key, self.parts, "int"))
-        return named.when(F.col(key).isNull(), self.parts.get(None, 1)).otherwise(1)
+        unnamed = F.when(F.col(key).isNull(), self.parts.get(None, 1))
+        return F.coalesce(_entry(key, self.parts, "int"), unnamed, F.lit(1))
 
     def of(self, key: str, spread_by: str) -> Column:
         """The one part that a row of the large side falls in. A retried task computes the same."""
@@ -104,23 +109,33 @@ UNSLICED = Slices()
 
 
 class BusyKeys:
-    """The busy values of some columns, null included, found in one scan of those columns.
+    """The busy values of some columns, null included.
+
+    A value is busy from the number of rows that ``setting`` names, unless that is less than one part in
+    ``_ALL_PARTS`` of all rows, which bounds how many there can be. A sketch finds them in one scan. Where it is too
+    coarse or too short to be sure of them all, the column is counted exactly.
 
     ``rows`` need only resemble the data that will be spread, so pass the cheapest such frame.
     """
 
     def __init__(self, rows: DataFrame, *keys: str, setting: tuple[str, int] = BUSY_ROWS):
         name, default = setting
-        threshold = int(rows.sparkSession.conf.get(name, str(default)))
-        total, *columns = frequent_values(rows.select(*map(_text, keys))).collect()[0]
+        total, *sketches = frequent_values(rows.select(*map(_text, keys))).collect()[0]
+        threshold = max(int(rows.sparkSession.conf.get(name, str(default))), total // _ALL_PARTS)
+
+        def counts(key: str, sketch: list) -> list:
+            is_cut_short = len(sketch) == _REPORTED_KEYS and sketch[-1]["count"] >= threshold
+            if is_cut_short or total * _SKETCH_ERROR > threshold / 2:
+                return rows.groupBy(_text(key).alias("item")).count().where(F.col("count") >= threshold).collect()
+            return sketch
 
         def parts(count: int) -> int:
             return max(_LEAST_PARTS, min(_LEAST_PARTS * count // threshold, _ALL_PARTS * count // total))
 
         self._rows = rows
         self._parts = {
-            key: {value: parts(count) for value, count in counted if count >= threshold}
-            for key, counted in zip(keys, columns)
+            key: {value: parts(count) for value, count in counts(key, sketch) if count >= threshold}
+            for key, sketch in zip(keys, sketches)
         }
 
     def salt(self, key: str) -> Salt:
@@ -177,7 +192,6 @@ def lookup(
     theirs = {key: f"_their_{key}" for key in keys}
     table = table.withColumnsRenamed(theirs)
     match = [F.col(key) == F.col(name) for key, name in theirs.items()] + ([] if where is None else [where])
-    if salt:
-        table = table.withColumn("_salt", salt.every(theirs[keys[0]]))
-        match.append(salt.of(keys[0], spread_by) == F.col("_salt"))
+    table = table.withColumn("_salt", salt.every(theirs[keys[0]]))
+    match.append(salt.of(keys[0], spread_by) == F.col("_salt"))
     return rows.join(table, match, how).drop("_salt", *theirs.values())

@@ -44,14 +44,13 @@ def join_at_time(
 
     For a busy key, each window is repeated into the slices it covers and the slice joins the key. The key's
     events then spread over many tasks, and each is compared with the few windows of its own slice and not with
-    the whole history. Spark broadcasts the windows if it measures them to be small.
+    the whole history. Events without a time match nothing and are scattered by their first column. Spark
+    broadcasts the windows if it measures them to be small.
     """
     side, when = windows.withColumnRenamed(key, "_key").where("_key is not null"), F.col(moment)
     match = [F.col(key) == F.col("_key"), when >= F.col("starts"), when < F.col("ends")]
-    if slices:
-        covered = F.sequence(slices.of("_key", "starts"), slices.of("_key", "ends"))
-        side = side.withColumn("_slice", F.explode(covered))
-        match.append(slices.of(key, moment) == F.col("_slice"))
+    side = side.withColumn("_slice", F.explode(F.sequence(slices.of("_key", "starts"), slices.of("_key", "ends"))))
+    match.append(F.when(when.isNull(), F.hash(events.columns[0])).otherwise(slices.of(key, moment)) == F.col("_slice"))
     return events.join(side, match, how).drop("_key", "_slice", "starts", "ends")
 
 

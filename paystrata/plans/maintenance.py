@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from math import ceil
 
@@ -49,18 +49,16 @@ def _measure(table: Table, folders: Sequence[Folder]) -> dict[tuple, _Partition]
     return partitions
 
 
-def _rewrite(table: Table, old: dict[tuple, _Partition], cluster_by: Sequence[str], file_bytes: int) -> None:
-    rows = table.read([folder for partition in old.values() for folder in partition.folders])
-    order = [*table.partition_by, *cluster_by]
-    if table.partition_by and all(partition.size <= file_bytes for partition in old.values()):
+def _rewrite(table: Table, old: Sequence[_Partition], cluster_by: Sequence[str], files: int) -> None:
+    """Rewrite one partition into ``files`` key ranges, or several into one file each."""
+    folders = [folder for partition in old for folder in partition.folders]
+    rows = table.read(folders)
+    if len(old) > 1:
         rows = rows.repartition(len(old), *table.partition_by)
     else:
-        rows = rows.repartitionByRange(ceil(sum(partition.size for partition in old.values()) / file_bytes), *order)
-    draft = table.draft(rows.sortWithinPartitions(*order), _COMPACTED, arranged=True)
-    no_worse = {key: new for key, new in _measure(table, draft.folders).items() if new.files <= old[key].files}
-    accepted = [folder for new in no_worse.values() for folder in new.folders]
-    retired = [folder for key in no_worse for folder in old[key].folders]
-    table.publish(replace(draft, folders=accepted), retired, **table.version().notes)
+        rows = rows.repartitionByRange(files, *cluster_by)
+    draft = table.draft(rows.sortWithinPartitions(*table.partition_by, *cluster_by), _COMPACTED, arranged=True)
+    table.publish(draft, folders, **table.version().notes)
 
 
 def compact(table: Table, cluster_by: Sequence[str], file_bytes: int = FILE_BYTES) -> None:
@@ -72,9 +70,11 @@ def compact(table: Table, cluster_by: Sequence[str], file_bytes: int = FILE_BYTE
     """
     unsorted = {folder.partition for folder in table.folders() if folder.tag != _COMPACTED}
     pending = _measure(table, table.folders(lambda folder: folder.partition in unsorted))
-    for is_large in (False, True):
-        if group := {key: old for key, old in pending.items() if (old.size > file_bytes) == is_large}:
-            _rewrite(table, group, cluster_by, file_bytes)
+    planned = [(old, min(old.files, ceil(old.size / file_bytes))) for old in pending.values()]
+    rewrites = [([old], files) for old, files in planned if files > 1]
+    if single := [old for old, files in planned if files <= 1]:
+        rewrites.append((single, 1))
+    side_by_side(table.spark, lambda rewrite: _rewrite(table, rewrite[0], cluster_by, rewrite[1]), rewrites)
 
 
 def _files_per_day(fact: DataFrame, name: str) -> DataFrame:

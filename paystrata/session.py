@@ -30,12 +30,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``work`` on each item in its own thread, so that small jobs fill the cores a large one leaves idle.
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 32
+) -> list[Result]:
+    """Call ``work`` on the items in several threads, so that small jobs fill the cores a large one leaves idle.
 
     Results keep the order of the items. Every call runs to its end before the first failure is raised.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

@@ -1,7 +1,10 @@
+from datetime import timedelta
+
 import pytest
 
 from paystrata.entities import TRANSACTIONS
 from paystrata.errors import QualityError
+from paystrata.observability.runs import INVOCATION_FIELDS, roll_up_results
 from paystrata.quality import checks
 from paystrata.quality.landed import freshness
 from paystrata.quality.star import multiple_current_versions, multiplied_transactions
@@ -69,3 +72,10 @@ def test_reports_name_what_a_faulty_history_would_multiply(spark, models):
     assert set(bag(multiplied)) == {("a2", "a", 2, march(1), march(2)), ("a3", "a", 3, march(1), march(3))}
     doubled = history.union(history.where("row in (1, 5)")).dropna(subset="wallet_id")
     assert set(bag(multiple_current_versions(doubled, "wallet_id"))) == {("b", 2, 3, march(2))}
+
+
+def test_a_very_long_result_ends_where_a_timestamp_can_hold_it(spark):
+    times = [1.5, 2e11, 9.223e12, 1e300, float("nan")]
+    invocation = {"started_at": march(1), "results": [{"status": "fail", "execution_time": time} for time in times]}
+    details = roll_up_results(frame(spark, [invocation], INVOCATION_FIELDS)).where("result_number > 0")
+    assert values(details, "ended_at") == [None] * 3 + [march(1) + timedelta(seconds=time) for time in times[:2]]

@@ -43,6 +43,15 @@ def test_compaction_keeps_the_rows_in_fewer_files_with_disjoint_keys(table):
     assert table.version() == compacted
 
 
+def test_files_above_the_target_size_are_sorted_too_and_no_write_is_abandoned(table):
+    rows, superseded = bag(table.read()), files_of(table)
+    compact(table, ["id"], file_bytes=500)
+    assert bag(table.read()) == rows and len(files_of(table)) <= len(superseded)
+    large_day = sorted(pq.read_table(path)["id"].to_pylist() for path in files_of(table) if "2024" in path.parent.name)
+    assert sum(large_day, []) == sorted(key for key, day in rows if day)
+    assert set(Path(table.data.path).rglob("*.parquet")) == superseded | files_of(table)
+
+
 def test_a_file_is_stale_only_once_it_has_been_out_of_use_for_the_retention(warehouse, table):
     superseded = files_of(table)
     compact(table, ["id"])
