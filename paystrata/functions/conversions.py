@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from paystrata.functions.times import EPOCH, time_literal
+from paystrata.operators.schema import ddl
 
 # The accepted spellings of a flag, compared without case or surrounding spaces.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
@@ -20,6 +23,7 @@ _ISO_DAY = rf"^{_YEAR}-\d\d-\d\d"
 _ISO_CLOCK = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
 _ISO_WITH_OFFSET = rf"({_ISO_DAY}{_ISO_CLOCK})([+-])([01]\d|2[0-3])(?::?([0-5]\d))?\z"
 
+_MARKER = f"marker_{token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -92,23 +96,52 @@ def convert_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _read_loosely(text: Column, kind: DataType) -> Column:
+    """A value from its JSON text, taking arrays apart first so that one odd element does not spoil the rest."""
+    if isinstance(kind, ArrayType):
+        return F.transform(F.from_json(text, "array<string>"), lambda element: _read_loosely(element, kind.elementType))
+    if isinstance(kind, StructType | MapType):
+        return F.when(text.startswith("{"), F.from_json(text, kind))
+    return text.try_cast(kind)
+
+
 def parse_json_object(text: Column, fields: str) -> Column:
     """A struct of the ``fields``, given as DDL, of a text that is exactly one JSON object; otherwise null.
 
     A value that does not fit its type becomes null by itself. Spark's parsers ignore whatever follows the first
-    value, so the text is nested in a wrapper that must be read to its end. The typed parser is three times
-    faster but vague about what went wrong, so any text that it objects to is judged as a variant.
+    value, so the text is nested in an array, before a marker that it cannot know and that must come second. The typed
+    parser is three times faster but vague about what went wrong, so any text that it objects to is judged as a
+    variant. Variants refuse repeated keys, which JSON allows; such a text is read field by field.
     """
-    wrapped = F.concat(F.lit('{"whole":['), text, F.lit('],"ended":true}'))
-    shape = f"whole array<struct<{fields}>>, ended boolean"
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    wanted = StructType.fromDDL(fields)
+
+    def shape(fields: str) -> str:
+        return f"{_MARKER} array<struct<{fields}, {_MARKER} boolean>>"
+
+    def parse(fields: str) -> Column:
+        return F.from_json(wrapped, f"{shape(fields)}, objection string", _STRICT_JSON)
+
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        """Going through a one-element array makes sure that a parser runs at most once per row."""
+        return F.transform(F.array(value), use)[0]
 
     def unwrap(parsed: Column) -> Column:
-        return F.when(parsed["ended"] & (F.array_size(parsed["whole"]) == 1), parsed["whole"][0])
+        whole = parsed[_MARKER]
+        return F.when((F.array_size(whole) == 2) & F.get(whole, 1)[_MARKER], F.get(whole, 0).dropFields(_MARKER))
+
+    def loosely(parsed: Column) -> Column:
+        texts = unwrap(parsed)
+        values = (_read_loosely(texts[field.name], field.dataType).alias(field.name) for field in wanted)
+        return F.when(parsed["objection"].isNull() & texts.isNotNull(), F.struct(*values))
+
+    def carefully(variant: Column) -> Column:
+        as_texts = parse(ddl(dict.fromkeys(wanted.names, "string")))
+        typed = F.try_variant_get(variant, "$", f"struct<{shape(fields)}>")
+        return F.when(variant.isNull(), once(as_texts, loosely)).otherwise(once(typed, unwrap))
 
     def settle(parsed: Column) -> Column:
-        careful = F.try_variant_get(F.try_parse_json(wrapped), "$", f"struct<{shape}>")
-        return F.when(parsed["objection"].isNull(), parsed.dropFields("objection")).otherwise(careful)
+        judged = once(F.try_parse_json(wrapped), carefully)
+        return F.when(parsed["objection"].isNull(), unwrap(parsed)).otherwise(judged)
 
-    # Going through one-element arrays makes sure that each parser runs at most once per row.
-    quick = F.array(F.from_json(wrapped, f"{shape}, objection string", _STRICT_JSON))
-    return F.transform(F.transform(quick, settle), unwrap)[0]
+    return once(parse(fields), settle)

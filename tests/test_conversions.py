@@ -59,6 +59,8 @@ def test_only_one_whole_object_counts_as_json(spark):
     valid = ["{}", ' \n{"a": [1, {"b": null}]} ']
     invalid = [None, "", "[]", "1", '{"a": 1', '{"a": 1} x', '{"a": 1}}', "{}{}", "{}]", "{'a': 1}", '{"a": NaN}']
     invalid += ["null", '""', "[{}]", "{},{}", '{},"b":1', '{"a": 1,}', '{"b": [1 2]}', '{"b": "\n"}']
+    valid += ['{"a": 1, "a": 2}', '{"b": {"c": 1, "c": 2}, "a": "word"}']
+    invalid += ['{"a": 1}],"x":[1', '{"a": 1}]}', '{"b": 1, "b": 2, "a": "word",}', '{"b": 1, "b": 2, "a": []} x']
     rows = frame(spark, [(text,) for text in valid + invalid], {"text": "string"})
     assert values(rows.where(parse_json_object(F.col("text"), "a double").isNotNull()), "text") == sorted(valid)
 
