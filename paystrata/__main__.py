@@ -18,6 +18,7 @@ from paystrata.ingestion.recovery import recover_all
 from paystrata.operators.schema import ddl
 from paystrata.plans.daily_run import from_deliveries, from_feeds, run_daily
 from paystrata.plans.maintenance import RETENTION, run_weekly
+from paystrata.plans.named import publish_warehouse
 from paystrata.quality.landed import FRESHNESS_LIMITS, landing_freshness
 from paystrata.session import build_session
 from paystrata.sources.api_pages import PAGE_FIELDS
@@ -65,7 +66,7 @@ def backfill(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 
 def recover(warehouse: Warehouse, _: argparse.Namespace) -> bool:
-    """Roll back every batch whose mark was never committed."""
+    """Roll back every batch whose mark was never committed. The next daily run takes it out of the models."""
     print(json.dumps(recover_all(Loader(warehouse))))
     return True
 
@@ -103,9 +104,18 @@ def stream(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     return True
 
 
+def publish(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Publish the tables by schema and name in the session's catalog. The names then follow every write."""
+    publish_warehouse(warehouse, dict(args.schema))
+    return True
+
+
 def sql(warehouse: Warehouse, args: argparse.Namespace) -> bool:
-    """Show the result of a query on the warehouse's tables and logs."""
+    """Show the result of a query on the warehouse's tables, logs and streams."""
     warehouse.register_views()
+    warehouse.publish_names(warehouse.schemas)
+    for name in (warehouse.root / "state" / "streams").find("*"):
+        STREAMS[name].result(warehouse).createOrReplaceTempView(name)
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
     return True
 
@@ -119,14 +129,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the root folder, on storage that all executors reach")
     parser.add_argument("--run-id", default=f"run_{utc_now():%Y%m%dT%H%M%S}", help="also the id of the batch")
     commands, options = parser.add_subparsers(required=True, metavar="command"), {}
-    for command in (ingest, backfill, recover, daily, maintain, freshness, stream, sql):
+    for command in (ingest, backfill, recover, daily, maintain, freshness, stream, publish, sql):
         options[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options[command].set_defaults(command=command)
 
     for command in (ingest, backfill, daily):
         add = options[command].add_argument
         add("--csv", help="a folder with merchants.csv, devices.csv and payment_methods.csv")
-        add("--database", type=Path, help='a local JSON file: {"url": "jdbc:...", "properties": {...}}')
+        add("--database", type=Path, help="a local JSON file with the JDBC url, its properties and a schema")
         add("--pages", help="the API's stored responses, as Parquet")
         add("--allowance", type=_hours, default=timedelta(0), metavar="HOURS", help="re-read this far behind the mark")
     options[backfill].add_argument("first_day", type=date.fromisoformat)
@@ -138,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     options[stream].add_argument("inbox")
     options[stream].add_argument("--files-per-batch", type=int)
     options[stream].add_argument("--drain", action="store_true", help="stop once the files now present are done")
+    options[publish].add_argument("--schema", nargs=2, action="append", default=[], metavar=("AREA", "NAME"))
     options[sql].add_argument("query")
     options[sql].add_argument("--rows", type=int, default=50, help="how many rows to print")
     return parser

@@ -9,6 +9,10 @@ class MissingFileError(PipelineError):
     """An expected source file is not there."""
 
 
+class SourceUnavailableError(PipelineError):
+    """A source cannot be reached, or does not have the table that should be read."""
+
+
 class EmptySourceError(PipelineError):
     """A source that is loaded in full holds no rows."""
 

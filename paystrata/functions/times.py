@@ -65,6 +65,13 @@ class Period:
         """Whole calendar days, both included; only ``first`` if there is no ``last``."""
         return cls(datetime.combine(first, time()), datetime.combine(last or first, time()) + timedelta(days=1))
 
+    def from_midnight(self) -> Period:
+        """What to ask a source that only knows days. For the times ``after`` a mark, that is from the mark's day."""
+        if self.start is None:
+            return self
+        first = self.start if self.end else self.start - timedelta(microseconds=1)
+        return Period(datetime.combine(first.date(), time()), self.end)
+
     def holds(self, moment: Column) -> Column:
         """A filter that scans can push down. Null times pass only if the period has no bound at all."""
         inside = F.lit(True)

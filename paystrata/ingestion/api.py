@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.entities import API, TRANSACTIONS
+from paystrata.entities import API, TRANSACTIONS, text_fields
 from paystrata.functions.times import Period, time_literal, utc_now
 from paystrata.ingestion.feeds import api_feed
 from paystrata.ingestion.loader import Loader
@@ -15,9 +17,12 @@ from paystrata.ingestion.marks import mark_key
 from paystrata.operators.reconcile import reconcile
 from paystrata.sources.api_pages import delivered_fields, read_pages, summarise_pages, walk_requests, walked_pages
 from paystrata.sources.exports import read_export, read_landed
-from paystrata.storage.scratch import materialize
+from paystrata.storage.scratch import Scratch, materialize
 from paystrata.storage.warehouse import QUARANTINE_FIELDS, Warehouse
 
+# Each run's batch id, with the time before which the pages that it sees were fetched.
+FETCH_RUNS = {"b1": datetime(2024, 3, 1), "b2": datetime(2024, 3, 11), "b3": None}
+
 
 def _landed(warehouse: Warehouse) -> DataFrame:
     return warehouse.landing(TRANSACTIONS).read().select(*TRANSACTIONS.fields, "source_system", "batch_id")
@@ -51,6 +56,32 @@ def ingest_api_backfill(
     return _landed(loader.warehouse)
 
 
+def ingest_api_new_fields(
+    spark: SparkSession, data_dir: str, runs: Mapping[str, datetime | None] = FETCH_RUNS
+) -> DataFrame:
+    """Load the pages run after run, and show what landed with the late field ``channel`` and each run's request size.
+
+    Every run asks from its mark's day, which ``requested_count`` measures, and lands what is later than the mark.
+    """
+    warehouse, requested = Warehouse.fresh(spark), {}
+
+    def load(batch_id: str, until: datetime | None) -> None:
+        feed = api_feed(warehouse, read_pages(spark, data_dir).where(Period(end=until).holds(F.col("fetched_at"))))
+
+        def counted(period: Period, scratch: Scratch) -> DataFrame:
+            records = feed.extract(period, scratch)
+            requested[batch_id] = records.count()
+            return records
+
+        Loader(warehouse).load(replace(feed, extract=counted), batch_id)
+
+    for run in runs.items():
+        load(*run)
+    counts = F.map_from_arrays(F.lit(list(requested)), F.lit(list(requested.values())).cast("array<bigint>"))
+    shown = TRANSACTIONS.fields | text_fields("channel", "source_system", "batch_id")
+    return warehouse.landing(TRANSACTIONS).read(fields=shown).withColumn("requested_count", counts[F.col("batch_id")])
+
+
 def api_request_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each paged request arrived whole, and otherwise at which page and why it broke off."""
     return walk_requests(materialize(summarise_pages(read_pages(spark, data_dir))))

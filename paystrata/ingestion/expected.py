@@ -1,8 +1,8 @@
 """What the ingestion jobs must return, in plain DuckDB SQL over the exported tables. Only tests run it."""
 
-from paystrata.entities import TRANSACTIONS
+from paystrata.entities import CUSTOMERS, TRANSACTIONS, WALLETS, Entity
 from paystrata.functions.expected import decimal_sql, time_sql
-from paystrata.plans.expected import STAGED_TRANSACTIONS
+from paystrata.plans.expected import STAGED_TRANSACTIONS, warehouse_totals
 
 PARSED_PAGES = """
     SELECT *, CASE WHEN json_type(doc, '$.data') = 'ARRAY' THEN json_array_length(doc, '$.data')::BIGINT END AS records
@@ -50,6 +50,25 @@ BACKFILLED_RECORDS = f"""
     SELECT * REPLACE ('fill' AS batch_id) FROM ({SERVED_RECORDS})
     WHERE transaction_id IS NOT NULL AND transaction_timestamp::DATE BETWEEN '2024-03-09' AND '2024-03-10'"""
 
+
+def _requested(batch_id: str, fetched_before: str, earlier_runs: str) -> str:
+    """The records that a run asks for, each with whether it ``is_new`` and the mark that the run found."""
+    return f"""{batch_id} AS (
+        WITH api_pages AS (FROM main.api_pages WHERE fetched_at < '{fetched_before}'),
+             found AS (SELECT max(transaction_timestamp) AS mark FROM ({earlier_runs}))
+        SELECT *, count(*) OVER () AS requested_count, mark IS NULL OR transaction_timestamp > mark AS is_new
+        FROM (SELECT {RECORD_COLUMNS}, record ->> 'channel' AS channel, 'api' AS source_system, '{batch_id}' AS batch_id
+              FROM (SELECT unnest(json_extract(doc, '$.data[*]')) AS record FROM ({_WALK}) WHERE outcome = 'complete')),
+             found
+        WHERE mark IS NULL OR transaction_timestamp >= mark::DATE)"""
+
+
+RECORDS_OF_THREE_RUNS = f"""
+    WITH {_requested("b1", "2024-03-01", "SELECT NULL::TIMESTAMP AS transaction_timestamp")},
+         {_requested("b2", "2024-03-11", "FROM b1")}, {_requested("b3", "infinity", "FROM b1 UNION ALL FROM b2")}
+    SELECT * EXCLUDE (mark, is_new) FROM (FROM b1 UNION ALL FROM b2 UNION ALL FROM b3)
+    WHERE is_new AND transaction_id IS NOT NULL"""
+
 FIELD_DRIFT = f"""
     SELECT request_id, array_to_string(missing, ', ') AS missing_columns,
            array_to_string(list_sort([f FOR f IN present IF f NOT IN {TRANSACTIONS.required}]), ', ') AS extra_columns,
@@ -97,6 +116,21 @@ RECOVERED_BATCHES = f"""
         AND mark_key IN ('postgres.customers', 'postgres.wallet_accounts', 'postgres.transactions', 'api.transactions')
     GROUP BY ALL"""
 
+
+def _finished_rows(entity: Entity, *sources: str) -> str:
+    return f"""{entity.landing} AS (
+        FROM main.{entity.landing} ANTI JOIN marks
+        ON mark_key = source_system || '.{entity.name}' AND pending_batch_id = batch_id
+            AND source_system IN {list(sources)})"""
+
+
+TOTALS_AROUND_ROLLBACK = f"""
+    SELECT 'before' AS phase, * FROM ({warehouse_totals()})
+    UNION ALL (
+        WITH marks AS ({MARK_STATES}), {_finished_rows(TRANSACTIONS, "postgres", "api")},
+             {_finished_rows(WALLETS, "postgres")}, {_finished_rows(CUSTOMERS, "postgres")}
+        SELECT 'after', * FROM ({warehouse_totals()}))"""
+
 RELANDED_ROWS = f"""
     WITH parked AS (
         SELECT run_id, row_data, times_parked, doc ->> 'wallet_id' AS wallet_id, doc ->> 'merchant_id' AS merchant_id,

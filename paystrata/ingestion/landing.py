@@ -44,14 +44,19 @@ def roll_back(warehouse: Warehouse, entity: Entity, source_system: str, batch_id
     """Remove one source's batch from landing and quarantine.
 
     A fallback shares its batch id with the primary that it stood in for, so the source is part of the match.
-    Rows that were restored from an export are found by their partition, but never those of another load.
+    Rows that were restored from an export are found by their load columns, but never those of another load.
     """
     tag, any_load = load_tag(entity, source_system, batch_id), load_tag(entity, source_system, "")
+    quarantine = warehouse.quarantine
+
+    def is_restored(folder: Folder) -> bool:
+        return not (folder.tag or "").startswith(any_load)
 
     def belongs(folder: Folder) -> bool:
-        if (folder.tag or "").startswith(any_load):
-            return folder.tag == tag
-        return folder.partition == (source_system, batch_id)
+        return folder.partition == (source_system, batch_id) if is_restored(folder) else folder.tag == tag
 
     warehouse.landing(entity).remove(belongs)
-    warehouse.quarantine.remove(belongs)
+    quarantine.remove(belongs)
+    parked = F.array("table_name", "source_system", "run_id") == F.lit([entity.name, source_system, batch_id])
+    for folder in quarantine.folders_holding(lambda records: records.where(parked), is_restored):
+        quarantine.publish(quarantine.draft(quarantine.read([folder]).where(~parked), folder.tag), [folder])

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystrata.entities import TRANSACTIONS
-from paystrata.functions.times import DAY, micros_between
-from paystrata.plans.staging import latest_delivery, typed
+from paystrata.functions.times import DAY, micros_between, time_literal
+from paystrata.plans.staging import latest_delivery, stage, typed
 from paystrata.sources.exports import read_landed
 from paystrata.storage.scratch import materialize
 
@@ -52,3 +52,14 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     dated, counted = Window.partitionBy(is_dated), F.sum("transaction_count")
     share = counted.over(dated.orderBy("days_late")) / counted.over(dated)
     return profile.withColumn("cumulative_share", F.when(is_dated, share))
+
+
+def stage_with_rereads(landed: DataFrame, batch_id: str, mark: datetime | None) -> DataFrame:
+    """The staged transactions, with what an allowance added to landing.
+
+    ``landed_count`` is the number of an id's rows, and ``allowance_count`` that of those which the batch read from
+    at or behind the ``mark`` that it found.
+    """
+    is_reread = (F.col("batch_id") == batch_id) & (F.col("transaction_timestamp") <= time_literal(mark))
+    counts = F.count("*").alias("landed_count"), F.count_if(is_reread).alias("allowance_count")
+    return stage(landed, TRANSACTIONS).join(landed.groupBy("transaction_id").agg(*counts), "transaction_id")

@@ -1,43 +1,29 @@
 """Changing part of a stored table: upserts by key, and replacing whole days.
 
 Each function makes one atomic change, so it can be rerun after an interruption, and leaves alone every folder
-that holds no affected row.
+that holds no changed row. Of the other folders only the key columns are read, and nothing of them is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.errors import AmbiguousKeyError
-from paystrata.operators.latest import latest_per_key
+from paystrata.operators.latest import latest_per_key, ranking
 from paystrata.operators.quarantine import lacks_key
-from paystrata.operators.schema import widen
+from paystrata.operators.schema import project, quoted, widen
+from paystrata.operators.sieve import among, possibly_among, sift, without
 from paystrata.storage.scratch import Scratch
-from paystrata.storage.table import Folder, Table
+from paystrata.storage.table import FOLDER, Folder, Table, Version
 
-
-def rewrite_matches(
-    table: Table,
-    probe: DataFrame,
-    on: list[str] | Column,
-    replacement: Callable[[DataFrame], DataFrame],
-    **notes,
-) -> None:
-    """Swap the stored rows that join with ``probe`` for ``replacement(those rows)``.
-
-    A first pass over the join columns alone finds the folders to rewrite. ``probe`` is read several times, so
-    it should be stored.
-    """
-    touched = table.folders_holding(lambda stored: stored.join(probe, on, "left_semi"))
-    stored = table.read(touched)
-    rows = replacement(stored.join(probe, on, "left_semi") if touched else stored)
-    if touched:
-        rows = stored.join(probe, on, "left_anti").unionByName(rows, allowMissingColumns=True)
-    table.publish(table.draft(rows), touched, **notes)
+# A session setting, with its default: how many deferred upserts are gathered before they are merged in.
+DEFERRED_BATCHES = ("spark.paystrata.deferredBatches", 64)
 
 
 def _require_unique(source: DataFrame, keys: Sequence[str]) -> None:
@@ -46,20 +32,55 @@ def _require_unique(source: DataFrame, keys: Sequence[str]) -> None:
         raise AmbiguousKeyError(f"the source has a null or repeated key, such as {faulty[0].asDict()}")
 
 
-def upsert(table: Table, source: DataFrame, keys: Sequence[str], **notes) -> None:
+def _merge(
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    replaces: Callable[[Column, Column], Column],
+    deleted: DataFrame | None,
+    notes: dict,
+) -> None:
+    """Apply the rows of a stored ``source`` that are new or for which ``replaces(new row, stored row)`` holds."""
+    fields = widen(table.version().fields, dict(source.dtypes))
+    row = F.struct(*map(quoted, fields))
+    offered = project(source, fields).select(*keys, row.alias("_new"))
+    if deleted is not None:
+        offered = offered.unionByName(deleted, allowMissingColumns=True)
+    holding = table.folders_holding(lambda stored: among(stored, offered, keys))
+    if not holding:
+        table.publish(table.draft(source), **notes)
+        return
+    rivals = possibly_among(table.located(holding, fields), offered, keys).select(*keys, row.alias("_old"), FOLDER)
+    old, new = F.col("_old"), F.col("_new")
+    with Scratch(table.spark) as scratch:
+        compared = offered.join(rivals, list(keys), "left")
+        changes = scratch.store(compared.where(old.isNull() | replaces(new, old)).drop(old))
+        touched = table.folders_of(changes)
+        kept = without(table.read(touched, fields), changes, keys)
+        table.publish(table.draft(kept.unionByName(changes.where(new.isNotNull()).select("_new.*"))), touched, **notes)
+
+
+def upsert(table: Table, source: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None, **notes) -> None:
     """Replace stored rows whole by the source rows of the same key, wherever they lie, and insert the others.
 
+    A source row that equals the stored one changes nothing. ``deleted`` lists other keys to remove in the same step.
     New columns widen the table and read as null in older rows. A source that changes a column's type, or has a
     null or repeated key, is refused.
     """
-    widen(table.version().fields, dict(source.dtypes))
     with Scratch(table.spark) as scratch:
         source = scratch.store(source)
         _require_unique(source, keys)
-        if table.exists():
-            rewrite_matches(table, source.select(*keys), list(keys), lambda _: source, **notes)
-        else:
-            table.publish(table.draft(source), **notes)
+        deleted = None if deleted is None else scratch.store(deleted)
+        _merge(table, source, keys, lambda new, old: ~new.eqNullSafe(old), deleted, notes)
+
+
+def outranks(columns: Sequence[str], keys: Sequence[str], recency: Sequence[str]) -> Callable[[Column, Column], Column]:
+    """Whether one row, as a struct, wins against another of its key in ``latest_per_key``."""
+
+    def rank(row: Column) -> Column:
+        return F.struct(*(row[name].alias(name) for name in ranking(columns, keys, recency)))
+
+    return lambda new, old: rank(new) > rank(old)
 
 
 def upsert_latest(table: Table, source: DataFrame, keys: Sequence[str], recency: Sequence[str], **notes) -> None:
@@ -71,14 +92,69 @@ def upsert_latest(table: Table, source: DataFrame, keys: Sequence[str], recency:
     if not table.exists():
         table.publish(table.draft(source), **notes)
         return
-    widen(table.version().fields, dict(source.dtypes))
     with Scratch(table.spark) as scratch:
-        source = scratch.store(source)
+        _merge(table, scratch.store(source), keys, outranks(source.columns, keys, recency), None, notes)
 
-        def winners(rivals: DataFrame) -> DataFrame:
-            return latest_per_key(source.unionByName(rivals, allowMissingColumns=True), keys, recency)
 
-        rewrite_matches(table, source.select(*keys), list(keys), winners, **notes)
+@dataclass(frozen=True)
+class DeferredUpserts:
+    """``upsert_latest`` for many small batches: each is only appended, and readers rank the rows of its keys.
+
+    Once enough batches are ``pending`` they are merged into the ``settled`` table together.
+    """
+
+    settled: Table
+    pending: Table
+    keys: Sequence[str]
+    recency: Sequence[str]
+
+    def add(self, rows: DataFrame, tag: str) -> None:
+        """Upsert rows at the cost of writing them. Repeating a call changes nothing."""
+        self.pending.append(rows, tag)
+        name, default = DEFERRED_BATCHES
+        if len(self.pending.folders()) >= int(self.pending.spark.conf.get(name, str(default))):
+            winners = latest_per_key(self.pending.read(), self.keys, self.recency)
+            upsert_latest(self.settled, winners, self.keys, self.recency)
+            self.pending.remove(lambda _: True)
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The winning row of every key, or of at least the ``wanted`` keys."""
+        # Pending rows are read first, so a merge in between can repeat them but not hide them.
+        pending = self.pending.read()
+        settled = self.settled.read(fields=dict(pending.dtypes))
+        if wanted is not None:
+            return latest_per_key(possibly_among(pending.union(settled), wanted, self.keys), self.keys, self.recency)
+        contested, undisputed = sift(settled, pending, self.keys)
+        return undisputed.union(latest_per_key(pending.union(contested), self.keys, self.recency))
+
+
+class Changes(NamedTuple):
+    """What has become of a table since the version that a table built from it has ``seen``."""
+
+    seen: Version
+    latest: Version
+
+    @classmethod
+    def of(cls, source: Table, follower: Table, note: str = "source_version") -> Changes:
+        """The follower notes which version it reflects, so nothing is missed even if a process dies in between."""
+        return cls(source.version(follower.version().notes.get(note, 0)), source.version())
+
+    @property
+    def added(self) -> set[Folder]:
+        return set(self.latest.folders) - set(self.seen.folders)
+
+    @property
+    def dropped(self) -> set[Folder]:
+        return set(self.seen.folders) - set(self.latest.folders)
+
+    def values_touched(self, source: Table, column: str) -> DataFrame:
+        """The values of a column in the rows that came or went. Rows that only moved to a new folder cancel out."""
+        came, went = (
+            source.read(folders).selectExpr(column, "xxhash64(to_json(struct(*))) as _row", f"{sign} as _sign")
+            for folders, sign in ((self.added, 1), (self.dropped, -1))
+        )
+        balances = came.union(went).groupBy(column, "_row").agg(F.sum("_sign").alias("_balance"))
+        return balances.where("_balance <> 0").select(column)
 
 
 def day_of(folder: Folder) -> date | None:
@@ -98,16 +174,12 @@ def replace_days(table: Table, days: Iterable[date | None], rows: DataFrame, **n
 
 
 def follow_days(summary: Table, source: Table, summarise: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute the days of ``summary`` on which ``source`` has changed since the last call.
-
-    The summary notes which version of the source it reflects, so the changed days follow from two folder
-    lists. No day is missed, even if a process died between changing the source and calling this.
-    """
-    seen, latest = source.version(summary.version().notes.get("source_version", 0)), source.version()
-    if seen.number == latest.number and summary.exists():
+    """Recompute the days of ``summary`` on which ``source`` has changed since the last call."""
+    changes = Changes.of(source, summary)
+    if changes.seen.number == changes.latest.number and summary.exists():
         return
-    days = {day_of(folder) for folder in set(seen.folders) ^ set(latest.folders)}
-    if not seen.number:
+    days = {day_of(folder) for folder in changes.added | changes.dropped}
+    if not changes.seen.number:
         days |= {day_of(folder) for folder in summary.folders()}
-    changed = source.read([folder for folder in latest.folders if day_of(folder) in days])
-    replace_days(summary, days, summarise(changed), source_version=latest.number)
+    changed = source.read([folder for folder in changes.latest.folders if day_of(folder) in days])
+    replace_days(summary, days, summarise(changed), source_version=changes.latest.number)

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from paystrata.errors import QualityError
 from paystrata.functions.times import time_literal
-from paystrata.operators.history import version_id
-from paystrata.operators.schema import widen
+from paystrata.operators.history import version_id, versions_by_comparison, versions_by_load
+from paystrata.operators.schema import union_all, widen
+from paystrata.operators.sieve import among, possibly_among, without
+from paystrata.operators.skew import UNSLICED, Slices, version_slices
 from paystrata.operators.temporal import overlap_counts
-from paystrata.storage.table import Table
+from paystrata.session import side_by_side
+from paystrata.storage.scratch import Scratch
+from paystrata.storage.table import Draft, Folder, Table
 
 # What a stored history holds besides the source's columns. `opened_by` and `closed_by` are times of runs.
 BOOKKEEPING = {
@@ -61,15 +65,32 @@ def as_history(versions: DataFrame, key: str) -> DataFrame:
     return versions.withColumns(_bookkeeping(key, F.col("valid_from"), F.col("valid_to"), None))
 
 
+def versions_of_loads(loads: DataFrame, rule: SnapshotRule, loaded_at: str) -> DataFrame:
+    """The versions that a snapshot after every load would have made."""
+    if rule.changed_at:
+        return versions_by_load(loads, rule.key, rule.changed_at, loaded_at).drop(loaded_at)
+    return versions_by_comparison(loads, rule.key, rule.tracked, loaded_at).drop(loaded_at)
+
+
+def _at_stake(history: DataFrame, offered: DataFrame, rule: SnapshotRule) -> DataFrame:
+    """The open versions that may change: all of them if absence counts, else those of the offered keys."""
+    opened = history.where("is_current")
+    return opened if rule.closes_missing else possibly_among(opened, offered, [rule.key])
+
+
+def holds_open_versions(folder: Folder) -> bool:
+    return folder.partition == ("true",)
+
+
 def advance(history: DataFrame, current: DataFrame, rule: SnapshotRule, run_time: datetime) -> DataFrame:
-    """What becomes of the open versions: each one kept or closed, plus the versions that this run opens.
+    """The versions that this run closes and those that it opens.
 
     ``current`` has one row per key. A key that returns after a deletion opens no earlier than it was closed.
     """
     key, now = rule.key, time_literal(run_time)
     columns = [*current.columns, *BOOKKEEPING]
     old, new = F.col("_old"), F.col("_new")
-    opened = history.where("is_current").select(key, F.struct(*columns).alias("_old"))
+    opened = _at_stake(history, current, rule).select(key, F.struct(*columns).alias("_old"))
     offered = current.select(key, F.struct(*current.columns).alias("_new"))
 
     starts = new[rule.changed_at] if rule.changed_at else now
@@ -92,31 +113,69 @@ def advance(history: DataFrame, current: DataFrame, rule: SnapshotRule, run_time
     )
     fresh = {name: new[name] for name in current.columns} | _bookkeeping(key, starts, time_literal(None), run_time)
     outcome = F.array(
-        F.when(opens | deleted, closed).otherwise(old),
+        F.when(opens | deleted, closed),
         F.when(opens, F.struct(*(fresh[name].alias(name) for name in columns))),
     )
     versions = opened.join(offered, key, "full").select(F.explode(outcome).alias("_version"))
     return versions.dropna(subset="_version").select("_version.*")
 
 
-def verify_history(history: DataFrame, key: str) -> None:
+def verify_history(history: DataFrame, key: str, slices: Slices = UNSLICED) -> None:
     """Raise if a version lacks its key or two versions of a key overlap: either would corrupt joins."""
     keyless = history.where(F.col(key).isNull()).select(F.lit("version(s) without a key").alias("fault"))
-    overlapping = overlap_counts(history, key).select(F.lit("key(s) with overlapping versions").alias("fault"))
+    overlapping = overlap_counts(history, key, slices).select(F.lit("key(s) with overlapping versions").alias("fault"))
     faults = keyless.union(overlapping).groupBy("fault").count().collect()
     if faults:
         raise QualityError("the history has " + " and ".join(f"{count} {fault}" for fault, count in faults))
 
 
+def _store_changes(table: Table, changes: DataFrame, key: str, scratch: Scratch, **notes) -> None:
+    """Put the closed and opened versions of some keys in place of their open ones, if those keys then verify."""
+    if not table.exists():
+        draft = table.draft(changes, arranged=True)
+        verify_history(table.read(draft.folders, draft.fields), key)
+        table.publish(draft, **notes)
+        return
+    changes = scratch.store(changes)
+    if changes.isEmpty():
+        table.publish(Draft(fields=dict(changes.dtypes)), **notes)
+        return
+    opened = table.folders(holds_open_versions)
+
+    def write() -> Draft:
+        return table.draft(union_all([without(table.read(opened), changes, [key]), changes]), arranged=True)
+
+    def verify() -> None:
+        versions = union_all([among(table.read().where("not is_current"), changes, [key]), changes])
+        versions = scratch.store(versions.select(key, "valid_from", "valid_to"))
+        verify_history(versions, key, version_slices(versions, key, "valid_from"))
+
+    draft, _ = side_by_side(table.spark, lambda step: step(), (write, verify))
+    table.publish(draft, opened, **notes)
+
+
 def take_snapshot(table: Table, current: DataFrame, rule: SnapshotRule, run_time: datetime) -> None:
     """Apply one run to a history table that is partitioned by ``is_current``.
 
-    Only the open versions are rewritten. The result is verified before it is published, so a run that fails or
-    is interrupted leaves the previous history in place. Repeating a run changes nothing.
+    Unless absence counts, ``current`` need only hold the keys that may have changed, and no others are shuffled.
+    Closed versions are never rewritten. The changed keys are verified before anything is published, so a run that
+    fails or is interrupted leaves the previous history in place. Repeating a run rewrites nothing.
+    """
+    history = table.read(fields=widen(table.version().fields, dict(current.dtypes) | BOOKKEEPING))
+    with Scratch(table.spark) as scratch:
+        current = current if rule.closes_missing else scratch.store(current)
+        _store_changes(table, advance(history, current, rule, run_time), rule.key, scratch)
+
+
+def apply_loads(table: Table, loads: DataFrame, rule: SnapshotRule, loaded_at: str, **notes) -> None:
+    """Continue a stored history with any number of ``loads``, all later than those that it has seen.
+
+    The open versions stand in for everything earlier, as one first load. So the result is that of
+    ``versions_of_loads`` over all loads, however they were grouped into calls.
     """
-    fields = widen(table.version().fields, dict(current.dtypes) | BOOKKEEPING)
-    opened = table.folders(lambda folder: folder.partition == ("true",))
-    closed = table.folders(lambda folder: folder.partition != ("true",))
-    draft = table.draft(advance(table.read(fields=fields), current, rule, run_time), arranged=True)
-    verify_history(table.read([*closed, *draft.folders], fields), rule.key)
-    table.publish(draft, retire=opened)
+    earlier = _at_stake(table.read(), loads, rule).withColumn(loaded_at, time_literal(datetime.min))
+    feed = union_all([loads, earlier.select(*loads.columns, F.col("valid_from").alias("_open_since"))])
+    versions = versions_of_loads(feed, rule, loaded_at).where("_open_since is null or valid_to is not null")
+    versions = versions.withColumn("valid_from", F.coalesce("_open_since", "valid_from")).drop("_open_since")
+    with Scratch(table.spark) as scratch:
+        _store_changes(table, as_history(versions, rule.key), rule.key, scratch, **notes)

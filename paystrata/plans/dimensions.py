@@ -17,9 +17,9 @@ from paystrata.entities import (
     WALLETS,
     Entity,
 )
-from paystrata.operators.history import versions_by_comparison, versions_by_load
+from paystrata.operators.merge import Changes
 from paystrata.operators.schema import enforce_schema
-from paystrata.operators.snapshot import SnapshotRule, as_history
+from paystrata.operators.snapshot import SnapshotRule, as_history, holds_open_versions, versions_of_loads
 from paystrata.plans.staging import publish_view, stage, typed
 from paystrata.session import side_by_side
 from paystrata.sources.exports import Frames, read_landed
@@ -49,12 +49,8 @@ class Dimension:
         """What the dimension is published from: the history over all loads, or just the staged rows."""
         if self.rule is None:
             return stage(landed, self.entity)
-        key, rows = self.entity.key, typed(landed, self.entity).drop("source_system", "batch_id")
-        if self.rule.changed_at:
-            versions = versions_by_load(rows, key, self.rule.changed_at, "ingested_at")
-        else:
-            versions = versions_by_comparison(rows, key, self.rule.tracked, "ingested_at")
-        return as_history(versions.drop("ingested_at"), key)
+        loads = typed(landed, self.entity).drop("source_system", "batch_id")
+        return as_history(versions_of_loads(loads, self.rule, "ingested_at"), self.entity.key)
 
     def rows(self, members: DataFrame) -> DataFrame:
         """The dimension's rows. Raises if their names or types differ from the declared ones."""
@@ -66,10 +62,21 @@ class Dimension:
         return warehouse.history(self.entity) if self.rule else warehouse.staging(self.entity)
 
     def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table("gold", self.name, fields=self.fields)
-
-    def publish(self, warehouse: Warehouse, members: DataFrame) -> Table:
-        return self.table(warehouse).overwrite(self.rows(members))
+        return warehouse.table("gold", self.name, ("is_current",) if self.rule else (), self.fields)
+
+    def publish(self, warehouse: Warehouse, members: DataFrame, **notes) -> Table:
+        return self.table(warehouse).overwrite(self.rows(members), arranged=True, **notes)
+
+    def refresh(self, warehouse: Warehouse) -> None:
+        """Follow the stored members. Closed versions that are already published are not written again."""
+        members, table = self.members_table(warehouse), self.table(warehouse)
+        changes = Changes.of(members, table)
+        notes = {"source_version": changes.latest.number}
+        if not changes.seen.number or not all(map(holds_open_versions, changes.dropped)):
+            self.publish(warehouse, members.read(changes.latest.folders), **notes)
+        elif changes.added or changes.dropped:
+            rows = self.rows(members.read(changes.added.union(filter(holds_open_versions, changes.latest.folders))))
+            table.publish(table.draft(rows, arranged=True), table.folders(holds_open_versions), **notes)
 
 
 DIM_CUSTOMERS = Dimension(

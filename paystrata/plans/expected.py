@@ -1,6 +1,15 @@
 """What the warehouse models must hold, in plain DuckDB SQL over the landed tables. Only tests run it."""
 
-from paystrata.entities import CUSTOMER_ATTRIBUTES, ENTITIES, MERCHANT_ATTRIBUTES, TRANSACTIONS, WALLET_ATTRIBUTES
+from paystrata.entities import (
+    CUSTOMER_ATTRIBUTES,
+    DEVICES,
+    ENTITIES,
+    MERCHANT_ATTRIBUTES,
+    MERCHANTS,
+    PAYMENT_METHODS,
+    TRANSACTIONS,
+    WALLET_ATTRIBUTES,
+)
 from paystrata.functions.expected import date_sql, decimal_sql, flag_sql, time_sql, top_row_sql
 
 _CUSTOMER, _WALLET, _MERCHANT = map(", ".join, (CUSTOMER_ATTRIBUTES, WALLET_ATTRIBUTES, MERCHANT_ATTRIBUTES))
@@ -221,10 +230,14 @@ def lookback_of(stored: str) -> str:
     return f"transaction_timestamp >= ({newest}) - INTERVAL 3 DAY"
 
 
+def _after_lookback(first_run: str, second_run: str) -> str:
+    return f"""
+        WITH stored AS ({first_run}), rebuilt AS (FROM ({second_run}) WHERE {lookback_of("stored")})
+        FROM rebuilt UNION ALL FROM stored ANTI JOIN rebuilt USING (transaction_id)"""
+
+
 FACT = _fact()
-FACT_AFTER_LOOKBACK = f"""
-    WITH stored AS ({_fact(before("2024-03-15"))}), rebuilt AS (FROM ({FACT}) WHERE {lookback_of("stored")})
-    FROM rebuilt UNION ALL FROM stored ANTI JOIN rebuilt USING (transaction_id)"""
+FACT_AFTER_LOOKBACK = _after_lookback(_fact(before("2024-03-15")), FACT)
 
 REPAIRED_OWNERS = f"""
     SELECT transaction_id, n.transaction_timestamp, o.wallet_from AS old_wallet_from, n.wallet_from AS new_wallet_from,
@@ -261,7 +274,7 @@ def _replayed_run(run: int) -> str:
 REPLAYED_FACT = f"WITH {', '.join(map(_replayed_run, range(1, 11)))} SELECT * FROM after_10"
 
 
-def _daily_summary(where: str = "true") -> str:
+def _daily_summary(payments: str) -> str:
     return f"""
         SELECT *, (20000 * successful_count + transaction_count) // (2 * transaction_count) / 10000 AS success_rate
         FROM (SELECT transaction_date, merchant_category, location_city, currency, count(*) AS transaction_count,
@@ -270,10 +283,10 @@ def _daily_summary(where: str = "true") -> str:
                      sum(loyalty_points)::BIGINT AS total_loyalty_points,
                      count(*) FILTER (fraud_flag) AS fraud_count,
                      count(*) FILTER (status = 'Success') AS successful_count
-              FROM ({matched_payments(where)}) GROUP BY ALL)"""
+              FROM ({payments}) GROUP BY ALL)"""
 
 
-DAILY_SUMMARY = _daily_summary()
+DAILY_SUMMARY = _daily_summary(matched_payments())
 
 REFRESHED_DAILY_SUMMARY = f"""
     WITH days AS (
@@ -282,38 +295,88 @@ REFRESHED_DAILY_SUMMARY = f"""
         WHERE transaction_id IN (SELECT transaction_id FROM raw_transactions WHERE NOT {before("2024-03-28")}))
     SELECT *, true AS refreshed FROM ({DAILY_SUMMARY}) SEMI JOIN days ON day IS NOT DISTINCT FROM transaction_date
     UNION ALL
-    SELECT *, false FROM ({_daily_summary(before("2024-03-28"))})
+    SELECT *, false FROM ({_daily_summary(matched_payments(before("2024-03-28")))})
     ANTI JOIN days ON day IS NOT DISTINCT FROM transaction_date"""
 
-CUSTOMER_SUMMARY = f"""
-    SELECT customer_id, first_name, last_name, c.risk_level, kyc_status, country,
-           count(transaction_id) AS lifetime_transaction_count,
-           coalesce(sum(amount), 0)::DECIMAL(28, 2) AS lifetime_spend,
-           ((sign(sum(amount)) * (((abs(sum(amount)) * 2000000)::HUGEINT + count(amount)) // (2 * count(amount))))
-               ::DECIMAL(30, 0) * 0.000001)::DECIMAL(22, 6) AS avg_transaction_amount,
-           min(transaction_timestamp) AS first_transaction_at, max(transaction_timestamp) AS last_transaction_at,
-           count(*) FILTER (fraud_flag) AS fraud_transaction_count,
-           count(*) FILTER (status = 'Success') AS successful_transaction_count
-    FROM ({CUSTOMER_DIMENSION}) c LEFT JOIN ({matched_payments()}) USING (customer_id)
-    WHERE is_current GROUP BY ALL"""
-
-_KEYLESS = " UNION ALL ".join(f"SELECT 1 FROM {entity.landing} WHERE {entity.key} IS NULL" for entity in ENTITIES)
-CONTROL_TOTALS = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count, sum({amount})::DECIMAL(38, 2) AS amount_total FROM ({rows})"
-    for name, rows, amount in (
-        *((entity.landing, f"FROM {entity.landing} WHERE {entity.key} IS NOT NULL", "NULL") for entity in ENTITIES),
-        ("quarantine", _KEYLESS, "NULL"),
-        ("stage_transactions", STAGED_TRANSACTIONS, "amount"),
-        ("stage_customers", STAGED_CUSTOMERS, "NULL"),
-        ("stage_wallets", STAGED_WALLETS, "NULL"),
-        ("stage_merchants", STAGED_MERCHANTS, "NULL"),
-        ("dim_customers", CUSTOMER_DIMENSION, "NULL"),
-        ("dim_wallet", WALLET_DIMENSION, "NULL"),
-        ("dim_merchant", MERCHANT_DIMENSION, "NULL"),
-        ("dim_device", DEVICE_DIMENSION, "NULL"),
-        ("dim_payment_method", PAYMENT_METHOD_DIMENSION, "NULL"),
-        ("fact_transactions", FACT, "amount"),
-        ("mart_daily_transaction_summary", DAILY_SUMMARY, "total_amount"),
-        ("mart_customer_summary", CUSTOMER_SUMMARY, "lifetime_spend"),
+
+def _customer_summary(customers: str, payments: str) -> str:
+    return f"""
+        SELECT customer_id, first_name, last_name, c.risk_level, kyc_status, country,
+               count(transaction_id) AS lifetime_transaction_count,
+               coalesce(sum(amount), 0)::DECIMAL(28, 2) AS lifetime_spend,
+               ((sign(sum(amount)) * (((abs(sum(amount)) * 2000000)::HUGEINT + count(amount)) // (2 * count(amount))))
+                   ::DECIMAL(30, 0) * 0.000001)::DECIMAL(22, 6) AS avg_transaction_amount,
+               min(transaction_timestamp) AS first_transaction_at, max(transaction_timestamp) AS last_transaction_at,
+               count(*) FILTER (fraud_flag) AS fraud_transaction_count,
+               count(*) FILTER (status = 'Success') AS successful_transaction_count
+        FROM ({customers}) c LEFT JOIN ({payments}) USING (customer_id)
+        WHERE is_current GROUP BY ALL"""
+
+
+CUSTOMER_SUMMARY = _customer_summary(CUSTOMER_DIMENSION, matched_payments())
+
+
+def warehouse_totals(where: str = "true", fact: str | None = None) -> str:
+    """The control totals of a warehouse of the rows that meet ``where``, whose ``fact`` need not be a full build."""
+    keyless = " UNION ALL ".join(f"SELECT 1 FROM {e.landing} WHERE {e.key} IS NULL AND {where}" for e in ENTITIES)
+    current, successful = "count(*) FILTER (is_current)", "count(*) FILTER (status = 'Success')"
+
+    def totals(name: str, rows: str, amount: str = "NULL", current: str = "NULL", successful: str = "NULL") -> str:
+        return f"""
+            SELECT '{name}' AS table_name, count(*) AS row_count, sum({amount})::DECIMAL(38, 2) AS amount_total,
+                   ({current})::BIGINT AS current_count, ({successful})::BIGINT AS successful_count FROM ({rows})"""
+
+    lists = {"stage_merchants": MERCHANTS, "dim_device": DEVICES, "dim_payment_method": PAYMENT_METHODS}
+    tables = (
+        *(totals(e.landing, f"FROM {e.landing} WHERE {e.key} IS NOT NULL AND {where}") for e in ENTITIES),
+        totals("quarantine", keyless),
+        totals("stage_transactions", staged_transactions(where), "amount", successful=successful),
+        totals("stage_customers", staged_customers(where)),
+        totals("stage_wallets", staged_wallets(where)),
+        *(
+            totals(name, f"SELECT DISTINCT {e.key} FROM {e.landing} WHERE {e.key} IS NOT NULL AND {where}")
+            for name, e in lists.items()
+        ),
+        totals("dim_customers", "FROM customers", current=current),
+        totals("dim_wallet", "FROM wallets", current=current),
+        totals("dim_merchant", merchant_history(where), current=current),
+        totals("fact_transactions", "FROM fact LEFT JOIN wallets ON wallet_sk = scd_id", "amount", current, successful),
+        totals(
+            "mart_daily_transaction_summary",
+            _daily_summary("FROM fact"),
+            "total_amount",
+            successful="coalesce(sum(successful_count), 0)",
+        ),
+        totals(
+            "mart_customer_summary",
+            _customer_summary("FROM customers", "FROM fact"),
+            "lifetime_spend",
+            successful="coalesce(sum(successful_transaction_count), 0)",
+        ),
     )
-)
+    return f"""
+        WITH fact AS MATERIALIZED ({fact or matched_payments(where)}),
+             customers AS MATERIALIZED ({customer_history(where)}), wallets AS MATERIALIZED ({wallet_history(where)})
+        {" UNION ALL ".join(tables)}"""
+
+
+CONTROL_TOTALS = f"SELECT table_name, row_count, amount_total FROM ({warehouse_totals()})"
+
+
+def _continued_payments(first_run: str) -> str:
+    return _after_lookback(matched_payments(before(first_run)), matched_payments())
+
+
+TOTALS_OF_TWO_RUNS = f"""
+    SELECT 1 AS run_number, * FROM ({warehouse_totals(before("2024-03-31"))})
+    UNION ALL SELECT 2, * FROM ({warehouse_totals(fact=_continued_payments("2024-03-31"))})"""
+
+PAYMENTS_ACROSS_LAYERS = f"""
+    SELECT transaction_id, transaction_date, f.status, f.amount, wallet_status, risk_level, merchant_category,
+           device_type, payment_method, s.status AS staged_status,
+           (SELECT count(*) FROM raw_transactions r WHERE r.transaction_id = f.transaction_id) AS landed_count
+    FROM ({_continued_payments("2024-03-15")}) f
+    LEFT JOIN ({WALLET_DIMENSION}) USING (wallet_sk)
+    LEFT JOIN ({DEVICE_DIMENSION}) USING (device_sk)
+    LEFT JOIN ({PAYMENT_METHOD_DIMENSION}) USING (payment_method_sk)
+    LEFT JOIN ({STAGED_TRANSACTIONS}) s USING (transaction_id)"""

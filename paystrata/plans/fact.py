@@ -7,16 +7,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.entities import CUSTOMERS, MERCHANTS, TRANSACTIONS, WALLETS, text_fields
+from paystrata.entities import CUSTOMERS, ENTITIES, MERCHANTS, TRANSACTIONS, WALLETS, text_fields
 from paystrata.functions.times import Period
-from paystrata.operators.merge import day_of, folders_of_days, rewrite_matches, upsert
-from paystrata.operators.schema import enforce_schema
+from paystrata.operators.merge import Changes, day_of, folders_of_days, upsert
+from paystrata.operators.schema import enforce_schema, literal_frame
+from paystrata.operators.sieve import possibly_among, sift
 from paystrata.operators.skew import BusyKeys, find_salt, lookup
 from paystrata.operators.temporal import chain_windows, join_at_time, to_windows
-from paystrata.plans.dimensions import WITHOUT_HISTORY, members_from_landing
-from paystrata.plans.staging import stage, stage_payments, stage_payments_where, with_day
+from paystrata.plans.dimensions import DIMENSIONS, WITHOUT_HISTORY, members_from_landing
+from paystrata.plans.staging import stage, stage_payments, stage_payments_where, transaction_day, with_day
 from paystrata.sources.exports import Frames, read_landing
-from paystrata.storage.scratch import materialize
+from paystrata.storage.scratch import Scratch, materialize
 from paystrata.storage.table import Table
 from paystrata.storage.warehouse import BY_DAY, Warehouse
 
@@ -84,6 +85,13 @@ class Matcher:
         """Match against dimensions that are built on the fly from landing tables."""
         return cls(members_from_landing(landing), landing[TRANSACTIONS], landing.get(WALLETS))
 
+    @classmethod
+    def for_some(cls, members: Frames, payments: DataFrame) -> Matcher:
+        """Match a few stored payments, without shuffling the histories of wallets and customers that they miss."""
+        wallets = possibly_among(members[WALLETS], payments, ["wallet_id"])
+        owners = possibly_among(members[CUSTOMERS], wallets, ["customer_id"])
+        return cls(members | {WALLETS: wallets, CUSTOMERS: owners}, payments, members[WALLETS])
+
     def join(self, transactions: DataFrame, windows: DataFrame, key: str) -> DataFrame:
         """Add the columns of the window of ``key`` that holds each transaction's time."""
         moment = "transaction_timestamp"
@@ -136,17 +144,59 @@ def stored_cutoff(fact: Table, lookback: timedelta = LOOKBACK) -> datetime:
     return lookback_cutoff(newest, lookback)
 
 
+def _landing_versions(warehouse: Warehouse) -> dict[str, int]:
+    """For each entity, the version of its landing table that the fact's inputs reflect."""
+    inputs = {dim.entity: dim.members_table(warehouse) for dim in DIMENSIONS}
+    inputs[TRANSACTIONS] = warehouse.staging(TRANSACTIONS)
+    return {entity.name: table.version().notes.get("source_version", 0) for entity, table in inputs.items()}
+
+
+def _withdrawn_deliveries(warehouse: Warehouse, seen: dict[str, int], versions: dict[str, int]) -> Frames:
+    """The ids of the landed rows that were rolled back between two sets of landing versions."""
+    withdrawn = {}
+    for entity in ENTITIES:
+        landing = warehouse.landing(entity)
+        changes = Changes(landing.version(seen.get(entity.name, 0)), landing.version(versions[entity.name]))
+        if changes.dropped:
+            withdrawn[entity] = landing.read(changes.dropped).select(entity.key).dropna()
+    return withdrawn
+
+
+def _retract(fact: Table, staged: DataFrame, members: Frames, withdrawn: Frames, **notes) -> None:
+    """Match again, at any age, the payments that withdrawn deliveries may have shaped; remove those no longer staged.
+
+    These are the withdrawn payments and all payments of a withdrawn wallet or of any wallet that a withdrawn
+    customer has owned. A withdrawn list was a full load, so it may concern every payment.
+    """
+    ids, wallets, owners = (
+        withdrawn.get(entity, literal_frame(fact.spark, [], {entity.key: "string"}))
+        for entity in (TRANSACTIONS, WALLETS, CUSTOMERS)
+    )
+    by_id, others = sift(staged, ids, ["transaction_id"])
+    wallets = wallets.union(possibly_among(members[WALLETS], owners, ["customer_id"]).select("wallet_id"))
+    with Scratch(fact.spark) as scratch:
+        if all(entity.mark_column for entity in withdrawn):
+            staged = scratch.store(by_id.union(possibly_among(others, wallets, ["wallet_id"])))
+        vanished = ids.distinct().join(staged, "transaction_id", "left_anti")
+        upsert(fact, Matcher(members, staged).fact_rows(staged), ["transaction_id"], vanished, **notes)
+
+
 def refresh_fact(warehouse: Warehouse, members: Frames, full: bool = False) -> None:
-    """Bring the fact up to date from stored staging: in full the first time, and then by the lookback."""
-    fact, staging = fact_table(warehouse), warehouse.staging(TRANSACTIONS)
+    """Bring the fact up to date from stored staging: in full the first time, and then by the lookback.
+
+    What it took from a batch that has been rolled back since is corrected first, and no lookback limits that.
+    """
+    fact, staging, versions = fact_table(warehouse), warehouse.staging(TRANSACTIONS), _landing_versions(warehouse)
     if full or not fact.exists():
         staged = staging.read()
-        fact.overwrite(Matcher(members, staged).fact_rows(staged))
+        fact.overwrite(Matcher(members, staged).fact_rows(staged), **versions)
         return
+    if withdrawn := _withdrawn_deliveries(warehouse, fact.version().notes, versions):
+        _retract(fact, staging.read(), members, withdrawn, **versions)
     cutoff = stored_cutoff(fact)
     days = staging.folders(lambda folder: day_of(folder) is not None and day_of(folder) >= cutoff.date())
     recent = staging.read(days).where(Period(cutoff).holds(F.col("transaction_timestamp")))
-    upsert(fact, Matcher(members, recent).fact_rows(recent), ["transaction_id"])
+    upsert(fact, Matcher.for_some(members, recent).fact_rows(recent), ["transaction_id"], **versions)
 
 
 def merge_lookback(fact: Table, landing: Frames, cutoff: datetime | None = None) -> None:
@@ -170,11 +220,10 @@ def repair_owners(fact: Table, matcher: Matcher) -> DataFrame:
     stored = fact.read().select("transaction_id", "wallet_id", "transaction_timestamp", keys.alias("old"))
     compared = matcher.with_owner(stored).select("transaction_id", "transaction_timestamp", "old", keys.alias("new"))
     corrections = materialize(compared.where("not old <=> new"))
-
-    def corrected(rows: DataFrame) -> DataFrame:
-        return rows.drop(*OWNER_KEYS).join(corrections.select("transaction_id", "new.*"), "transaction_id")
-
-    rewrite_matches(fact, corrections.select("transaction_id"), ["transaction_id"], corrected)
+    days = {day for (day,) in corrections.select(transaction_day()).distinct().collect()}
+    outdated = possibly_among(fact.read(folders_of_days(fact, days)), corrections, ["transaction_id"])
+    corrected = outdated.drop(*OWNER_KEYS).join(corrections.select("transaction_id", "new.*"), "transaction_id")
+    upsert(fact, corrected, ["transaction_id"], **fact.version().notes)
     return corrections
 
 

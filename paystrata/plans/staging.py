@@ -20,8 +20,9 @@ from paystrata.entities import (
 )
 from paystrata.functions.conversions import convert_columns, fold_text
 from paystrata.operators.latest import latest_per_key, ranking
-from paystrata.operators.merge import upsert_latest
+from paystrata.operators.merge import Changes, upsert, upsert_latest
 from paystrata.operators.schema import project
+from paystrata.operators.sieve import possibly_among
 from paystrata.sources.exports import loaded_in, read_landed
 from paystrata.storage.warehouse import Warehouse
 
@@ -64,13 +65,14 @@ def stage_payments(landed: DataFrame) -> DataFrame:
 def stage_payments_where(landed: DataFrame, wanted: Column) -> DataFrame:
     """The staged transactions that meet a condition on their timestamp, without staging all of history.
 
-    The condition cannot simply be applied first, since a later delivery may move a payment out of it. But a
-    delivery is only ever outranked by one that arrived no earlier. So it is enough to stage the loads from the
-    first one that holds a wanted row.
+    The condition cannot simply be applied first, since a later delivery may move a payment out of it. But only an
+    id with a wanted delivery can end up wanted, and a delivery is only ever outranked by one that arrived no
+    earlier. So it is enough to stage those ids, from the first load that holds a wanted row.
     """
-    (first_load,) = typed(landed, TRANSACTIONS).where(wanted).agg(F.min("ingested_at")).collect()[0]
+    hits = typed(landed, TRANSACTIONS).where(wanted)
+    (first_load,) = hits.agg(F.min("ingested_at")).collect()[0]
     candidates = loaded_in(landed, since=first_load) if first_load else landed.where(F.lit(False))
-    return stage_payments(candidates).where(wanted)
+    return stage_payments(possibly_among(candidates, hits, ["transaction_id"])).where(wanted)
 
 
 def stage_for_storage(landed: DataFrame, entity: Entity) -> DataFrame:
@@ -82,16 +84,21 @@ def refresh_staging(warehouse: Warehouse, entity: Entity, full: bool = False) ->
     """Bring a stored staging table up to date with its landing table.
 
     Only what has landed since the last refresh is staged and merged in. If a batch that was already staged has
-    been rolled back since, the rows that it displaced must return, so the table is rebuilt.
+    been rolled back since, the rows that it displaced must return, so its ids are staged again.
     """
     landing, staging = warehouse.landing(entity), warehouse.staging(entity)
-    latest = landing.version()
-    seen = set(landing.version(staging.version().notes.get("source_version", 0)).folders)
-    if full or not seen or not seen <= set(latest.folders):
-        staging.overwrite(stage_for_storage(landing.read(latest.folders), entity), source_version=latest.number)
-    elif arrived := [folder for folder in latest.folders if folder not in seen]:
-        rows = stage_for_storage(landing.read(arrived), entity)
-        upsert_latest(staging, rows, [entity.key], entity.recency, source_version=latest.number)
+    changes = Changes.of(landing, staging)
+    notes = {"source_version": changes.latest.number}
+    if full or not changes.seen.folders:
+        staging.overwrite(stage_for_storage(landing.read(changes.latest.folders), entity), **notes)
+    elif changes.dropped:
+        ids = landing.read(changes.added | changes.dropped).select(entity.key).dropna()
+        deliveries = possibly_among(landing.read(changes.latest.folders), ids, [entity.key])
+        vanished = ids.distinct().join(deliveries, entity.key, "left_anti")
+        upsert(staging, stage_for_storage(deliveries, entity), [entity.key], vanished, **notes)
+    elif changes.added:
+        rows = stage_for_storage(landing.read(changes.added), entity)
+        upsert_latest(staging, rows, [entity.key], entity.recency, **notes)
 
 
 def publish_view(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.entities import TRANSACTIONS
-from paystrata.functions.conversions import convert_columns, parse_json_object
+from paystrata.entities import TRANSACTIONS, text_fields
+from paystrata.functions.conversions import convert_columns, parse_json_object, parse_time
 from paystrata.operators.latest import latest_per_key
 from paystrata.operators.schema import ddl
 from paystrata.operators.skew import lookup
@@ -22,7 +24,13 @@ PAGE_FIELDS = {
 }
 RESPONSE_KEY = ["request_id", "page", "fetched_at"]
 RECORD_FIELDS = TRANSACTIONS.fields | {"transaction_timestamp": "string"}
-_ENVELOPE = "data array<struct<>>, links struct<next variant>, pagination struct<page double, total_pages double>"
+INDEX_FIELDS = {
+    **{name: kind for name, kind in PAGE_FIELDS.items() if name != "body"},
+    **{"record_count": "int", "fault": "string", "has_next": "boolean"},
+    **{"first_at": "timestamp_ntz", "last_at": "timestamp_ntz", "field_names": "array<string>"},
+}
+_PAGING = "links struct<next variant>, pagination struct<page double, total_pages double>"
+_AS_TEXTS = "map<string, string>"
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +41,7 @@ def _data(element_type: str) -> Column:
     return parse_json_object(F.col("body"), f"data array<{element_type}>")["data"]
 
 
-def inspect_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``fault`` (null if it is intact), its ``record_count`` and whether it ``has_next``.
-
-    A next link decides first, then the page total, and without either a full page implies another.
-    """
+def _inspect(pages: DataFrame, element_type: str) -> DataFrame:
     envelope, count = F.col("_envelope"), F.col("record_count")
     link, total = F.col("_envelope.links.next"), F.col("_envelope.pagination.total_pages")
     number = F.coalesce("_envelope.pagination.page", "page")
@@ -48,13 +52,30 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
     )
     fault = F.when(envelope.isNull(), "bad_json").when(count.isNull(), "no_data")
     return (
-        pages.withColumn("_envelope", parse_json_object(F.col("body"), _ENVELOPE))
+        pages.withColumn("_envelope", parse_json_object(F.col("body"), f"data array<{element_type}>, {_PAGING}"))
         .withColumn("record_count", F.array_size(envelope["data"]))
         .withColumns({"fault": fault, "has_next": has_next})
-        .drop("_envelope")
     )
 
 
+def inspect_pages(pages: DataFrame) -> DataFrame:
+    """Add each page's ``fault`` (null if it is intact), its ``record_count`` and whether it ``has_next``.
+
+    A next link decides first, then the page total, and without either a full page implies another.
+    """
+    return _inspect(pages, "struct<>").drop("_envelope")
+
+
+def index_pages(pages: DataFrame) -> DataFrame:
+    """All that a load must know to choose pages: their inspection, and their records' times and field names."""
+    records = F.array_compact("_envelope.data")
+    times = F.transform(F.transform(records, lambda record: record[TRANSACTIONS.mark_column]), parse_time)
+    names = F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
+    inspected = _inspect(pages, _AS_TEXTS).withColumns({"_times": times, "field_names": names})
+    bounds = {"first_at": F.array_min("_times"), "last_at": F.array_max("_times")}
+    return inspected.withColumns(bounds).select(*INDEX_FIELDS)
+
+
 def latest_fetches(pages: DataFrame) -> DataFrame:
     return latest_per_key(pages, ["request_id", "page"], ["fetched_at"])
 
@@ -92,19 +113,25 @@ def walked_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup(pages, complete, ["request_id"], "page", "left_semi", where=F.expr("page between 1 and stop_page"))
 
 
-def unpack_records(pages: DataFrame, *carried: str) -> DataFrame:
+def unpack_records(pages: DataFrame, *carried: str, extra: Mapping[str, str] | None = None) -> DataFrame:
     """One row per element of ``data``, with the ``carried`` page columns and its ``record_number`` from 1.
 
-    Absent fields are null and unknown ones are ignored. A broken page gives no rows.
+    Absent fields are null. Unknown ones are ignored, unless ``extra`` maps them to the names of text columns. A
+    broken page gives no rows.
     """
-    records = _data(f"struct<{ddl(RECORD_FIELDS)}>")
-    exploded = pages.select(*carried, F.posexplode(records).alias("_place", "_record"))
-    flat = exploded.selectExpr(*carried, "_place + 1 as record_number", "_record.*")
+    plain = [name for name, column in (extra or {}).items() if name == column]
+    renamed = {name: column for name, column in (extra or {}).items() if name != column}
+    # A struct cannot hold names that differ only in case, so fields that need a new name are read from a map.
+    forms = [_data(f"struct<{ddl(RECORD_FIELDS | text_fields(*plain))}>").alias("typed")]
+    forms += [_data(_AS_TEXTS).alias("texts")] if renamed else []
+    exploded = pages.select(*carried, F.posexplode(F.arrays_zip(*forms)).alias("_place", "_record"))
+    others = (F.col("_record.texts")[name].alias(column) for name, column in renamed.items())
+    flat = exploded.select(*carried, (F.col("_place") + 1).alias("record_number"), "_record.typed.*", *others)
     return convert_columns(flat, TRANSACTIONS.fields)
 
 
 def delivered_fields(pages: DataFrame) -> DataFrame:
     """The ``field`` names in each request's records, with few repeats; null for an empty record."""
-    records = F.array_compact(_data("map<string, string>"))
+    records = F.array_compact(_data(_AS_TEXTS))
     shapes = pages.select("request_id", F.explode(F.array_distinct(F.transform(records, F.map_keys))).alias("names"))
     return shapes.select("request_id", F.explode_outer("names").alias("field"))

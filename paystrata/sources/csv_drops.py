@@ -10,6 +10,7 @@ from paystrata.entities import Entity
 from paystrata.errors import EmptySourceError, MalformedFileError, MissingFileError
 from paystrata.operators.schema import ddl, quoted, require_columns
 from paystrata.storage.files import Location
+from paystrata.storage.partitions import unescaped
 from paystrata.storage.scratch import Scratch
 
 # The fields that stand for a missing value, in any column.
@@ -39,7 +40,7 @@ def _typed(name: str, data_type: str) -> Column:
     return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), complaint))
 
 
-def _scan(location: Location, entity: Entity) -> DataFrame:
+def _scan(location: Location, entity: Entity, has_drops: bool) -> DataFrame:
     def reader():
         return location.spark.read.options(**DIALECT, **_STRICT)
 
@@ -53,7 +54,10 @@ def _scan(location: Location, entity: Entity) -> DataFrame:
         raise EmptySourceError(f"{location.path} has no content")
     require_columns(header, entity.required, location.path)
     text = reader().schema(ddl(dict.fromkeys(header, "string"))).csv(location.path)
-    return text.select(*(_typed(name, entity.fields.get(name, "string")).alias(name) for name in header))
+    columns = {name: _typed(name, entity.fields.get(name, "string")) for name in header}
+    if has_drops:
+        columns["batch_id"] = F.expr(unescaped("batch_id"))
+    return text.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def read_drops(location: Location, entity: Entity, scratch: Scratch) -> DataFrame:
@@ -61,17 +65,18 @@ def read_drops(location: Location, entity: Entity, scratch: Scratch) -> DataFram
 
     Drops are read in one scan and keep their id in a ``batch_id`` column. Files read together must share a
     header; columns beyond the required ones are kept as text. A file that may hold quoted line breaks cannot be
-    split, so a large drop should come as many files. The text is parsed once, into ``scratch``.
+    split, so a large drop should come as many files. The text is parsed once, into ``scratch``. One leading ``~``
+    is not part of a drop's id, so ``batch_id=~`` names the empty one.
     """
     if not location.exists():
         raise MissingFileError(f"{location.path} does not exist")
+    drops = len(location.find("batch_id=*"))
     try:
-        rows = scratch.store(_scan(location, entity))
+        rows = scratch.store(_scan(location, entity, bool(drops)))
     except Exception as error:
         if any(sign in str(error) for sign in _SIGNS_OF_DAMAGE):
             raise MalformedFileError(f"{location.path} is not well-formed CSV") from error
         raise
-    drops = len(location.find("batch_id=*"))
     filled = rows.select("batch_id").distinct().count() if drops else int(not rows.isEmpty())
     if filled < max(drops, 1):
         raise EmptySourceError(f"{location.path} has a drop without rows")

@@ -25,6 +25,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        system, path = self.on_hadoop()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self.on_hadoop()
         return system.exists(path)

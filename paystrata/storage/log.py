@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -31,10 +32,14 @@ class Log:
         self.location = location
         self.fields = fields
 
-    def add(self, *entries: Mapping) -> bool:
-        """Append a few entries as one small file, without a Spark job. Return whether that worked."""
+    def add(self, *entries: Mapping, once: str | None = None) -> bool:
+        """Append a few entries as one small file, without a Spark job. Return whether that worked.
+
+        Of several calls that give the same name in ``once``, only the first writes.
+        """
+        file = f"{uuid4().hex if once is None else sha256(once.encode()).hexdigest()}.json"
         lines = (json.dumps({name: entry.get(name) for name in self.fields}, default=str) for entry in entries)
-        return self._attempt(lambda: self.location.create(f"{uuid4().hex}.json", "\n".join(lines)))
+        return self._attempt(lambda: (self.location / file).exists() or self.location.create(file, "\n".join(lines)))
 
     def extend(self, rows: DataFrame) -> bool:
         """Append any number of rows with a Spark write. Return whether that worked."""
@@ -44,7 +49,7 @@ class Log:
     def read(self) -> DataFrame:
         return read_json_lines(self.location, self.fields)
 
-    def _attempt(self, write: Callable[[], None]) -> bool:
+    def _attempt(self, write: Callable[[], object]) -> bool:
         try:
             write()
         except Exception:

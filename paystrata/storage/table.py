@@ -17,7 +17,6 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
@@ -25,11 +24,13 @@ from pyspark.sql import functions as F
 
 from paystrata.errors import ConflictError, PipelineError
 from paystrata.functions.times import utc_now
-from paystrata.operators.schema import Fields, ddl, literal_frame, project, widen
+from paystrata.operators.schema import Fields, ddl, literal_frame, project, quoted, widen
 from paystrata.storage.files import Journal, Location
+from paystrata.storage.partitions import escaped, true_value, unescaped
 
-_WRITE_ID = "write_id"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+WRITE_ID = "write_id"
+# The column in which ``Table.located`` says where a row lies.
+FOLDER = "_folder"
 _PUBLISHING = threading.Lock()
 
 
@@ -42,8 +43,7 @@ class Folder(NamedTuple):
     @property
     def values(self) -> tuple[str | None, ...]:
         """The write id and the partition values, as text."""
-        texts = (step.split("=", 1)[1] for step in self.path.split("/"))
-        return tuple(None if text == _NULL_PARTITION else unquote(text) for text in texts)
+        return tuple(map(true_value, self.path.split("/")))
 
     @property
     def partition(self) -> tuple[str | None, ...]:
@@ -71,14 +71,21 @@ class Version:
 
 
 class Table:
-    """A table at ``location``. ``empty_fields`` are the columns it shows before its first write."""
-
-    def __init__(self, location: Location, partition_by: Sequence[str] = (), empty_fields: Fields | None = None):
+    """A table at ``location``. It shows ``empty_fields`` before its first write and calls ``on_change`` after each."""
+
+    def __init__(
+        self,
+        location: Location,
+        partition_by: Sequence[str] = (),
+        empty_fields: Fields | None = None,
+        on_change: Callable[[Table], None] = lambda table: None,
+    ):
         self.spark = location.spark
         self.name = location.path.rsplit("/", 1)[-1]
         self.data = location / "data"
         self.partition_by = tuple(partition_by)
-        self._empty_fields = empty_fields
+        self.empty_fields = empty_fields
+        self._on_change = on_change
         self._versions = Journal(location / "versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -104,28 +111,38 @@ class Table:
     def read(self, folders: Collection[Folder] | None = None, fields: Fields | None = None) -> DataFrame:
         """The rows of the table, or of some of its folders. Later changes do not affect the returned frame."""
         version = self.version()
-        fields = fields or version.fields or self._empty_fields
+        fields = fields or version.fields or self.empty_fields
         if not fields:
             raise PipelineError(f"table {self.name} has not been written yet")
         folders = version.folders if folders is None else folders
         return project(self._scan(folders, fields), fields) if folders else literal_frame(self.spark, [], fields)
 
-    def _scan(self, folders: Collection[Folder], fields: Fields) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**fields, _WRITE_ID: "string"})).option("basePath", self.data.path)
-        return reader.parquet(*((self.data / folder.path).path for folder in folders))
-
-    def folders_holding(self, pick: Callable[[DataFrame], DataFrame]) -> list[Folder]:
-        """The folders with a row that ``pick`` keeps.
+    def text_partitions(self, fields: Fields) -> list[str]:
+        return [column for column in self.partition_by if fields.get(column) == "string"]
 
-        Only the columns that it looks at are read, and at most one row per folder is collected.
-        """
-        version = self.version()
-        if not version.folders:
-            return []
-        place = [F.col(name).cast("string") for name in (_WRITE_ID, *self.partition_by)]
-        hits = pick(self._scan(version.folders, version.fields)).select(*place).distinct()
-        found = {tuple(row) for row in hits.collect()}
-        return [folder for folder in version.folders if folder.values in found]
+    def _scan(self, folders: Collection[Folder], fields: Fields) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**fields, WRITE_ID: "string"})).option("basePath", self.data.path)
+        rows = reader.parquet(*sorted((self.data / folder.path).path for folder in folders))
+        texts = self.text_partitions(fields)
+        return rows.withColumns({column: F.expr(unescaped(column)) for column in texts}) if texts else rows
+
+    def located(self, folders: Collection[Folder], fields: Fields | None = None) -> DataFrame:
+        """The rows of some folders, with the column ``FOLDER``."""
+        rows = self.read(folders, {**(fields or self.version().fields), WRITE_ID: "string"})
+        place = ", ".join(f"string({quoted(column)})" for column in (WRITE_ID, *self.partition_by))
+        return rows.withColumn(FOLDER, F.expr(f"array({place})")).drop(WRITE_ID)
+
+    def folders_of(self, located: DataFrame) -> list[Folder]:
+        """The folders that some ``located`` rows lie in. At most one row per folder is collected."""
+        found = {tuple(place or ()) for (place,) in located.select(FOLDER).distinct().collect()}
+        return self.folders(lambda folder: folder.values in found)
+
+    def folders_holding(
+        self, pick: Callable[[DataFrame], DataFrame], where: Callable[[Folder], bool] | None = None
+    ) -> list[Folder]:
+        """Of the folders that meet ``where``, those with a row that ``pick`` keeps. Only its columns are read."""
+        folders = self.folders(where)
+        return self.folders_of(pick(self.located(folders))) if folders else []
 
     def draft(self, rows: DataFrame, tag: str | None = None, arranged: bool = False) -> Draft:
         """Write rows without making them visible.
@@ -133,9 +150,11 @@ class Table:
         Unless the caller has ``arranged`` them, they are rebalanced by partition, which gives a small
         partition one file and spreads a large one over many tasks.
         """
+        if texts := self.text_partitions(dict(rows.dtypes)):
+            rows = rows.withColumns({column: F.expr(escaped(column)) for column in texts})
         if self.partition_by and not arranged:
             rows = rows.hint("rebalance", *self.partition_by)
-        name, counter = f"{_WRITE_ID}={uuid4().hex}", Observation()
+        name, counter = f"{WRITE_ID}={uuid4().hex}", Observation()
         (
             rows.observe(counter, F.count("*").alias("rows"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -159,6 +178,7 @@ class Table:
             fields = draft.fields if whole else widen(current.fields, draft.fields)
             entry = {"folders": [*kept, *draft.folders], "fields": fields, "notes": notes, "at": utc_now()}
             self._versions.add(current.number + 1, entry)
+            self._on_change(self)
         return draft.row_count
 
     def overwrite(self, rows: DataFrame, arranged: bool = False, **notes) -> Table:

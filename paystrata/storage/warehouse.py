@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from paystrata.entities import TRANSACTIONS, Entity, text_fields
 from paystrata.functions.times import utc_now
 from paystrata.operators.schema import Fields
-from paystrata.storage.files import Location
+from paystrata.storage.catalog import LAYER_SCHEMAS, publish_name
+from paystrata.storage.files import Journal, Location
 from paystrata.storage.log import Log
 from paystrata.storage.scratch import new_shared_path
 from paystrata.storage.table import Table
@@ -44,6 +46,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self._naming = Journal(self.root / "state" / "schemas")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -56,7 +59,7 @@ class Warehouse:
             (self.root / area).make_folder()
 
     def table(self, area: str, name: str, partition_by: Sequence[str] = (), fields: Fields | None = None) -> Table:
-        return Table(self.root / area / name, partition_by, fields)
+        return Table(self.root / area / name, partition_by, fields, partial(self._update_name, area))
 
     def table_names(self, area: str) -> list[str]:
         return [path.split("/")[0] for path in (self.root / area).find("*/versions")]
@@ -104,6 +107,36 @@ class Warehouse:
         finally:
             self.run_log.add(entry | {"ended_at": utc_now()})
 
+    @property
+    def schemas(self) -> dict[str, str]:
+        """The catalog schema of each area whose tables are published by name."""
+        return self._naming.last()[1] or {}
+
+    def publish_names(self, schemas: Mapping[str, str] = LAYER_SCHEMAS, expected: Iterable[Table] = ()) -> None:
+        """Publish the tables of some areas as ``<schema>.<table>`` in the session's catalog, or raise.
+
+        The choice is stored, so from now on every writer of this warehouse keeps the names current. ``expected``
+        tables with declared columns get their name even before their first write. Publishing again changes nothing.
+        """
+        if unknown := set(schemas) - set(AREAS):
+            raise ValueError(f"no such area(s): {', '.join(sorted(unknown))}")
+        known = {table.data.path: table for table in expected if table.empty_fields}
+        for area, schema in schemas.items():
+            stored = {(table := self.table(area, name)).data.path: table for name in self.table_names(area)}
+            for path, table in (stored | known).items():
+                if path.startswith(f"{(self.root / area).path}/"):
+                    self._publish_name(table, schema)
+        if schemas != self.schemas:
+            self._naming.add(self._naming.last()[0] + 1, dict(schemas))
+
+    def _update_name(self, area: str, table: Table) -> None:
+        if schema := self.schemas.get(area):
+            self._publish_name(table, schema)
+
+    def _publish_name(self, table: Table, schema: str) -> None:
+        name = "quarantine" if table.name == self.quarantine.name else table.name
+        publish_name(table, schema, name, self.root / "catalog")
+
     def register_views(self) -> list[str]:
         """Make every table and log available to ``spark.sql`` under its own name, and return the names."""
         frames = {name: self.table(area, name).read() for area in AREAS for name in self.table_names(area)}

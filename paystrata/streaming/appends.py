@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.entities import TRANSACTIONS
-from paystrata.functions.times import Period, time_literal, utc_now
+from paystrata.functions.times import time_literal, utc_now
 from paystrata.ingestion.landing import land
+from paystrata.operators.merge import day_of, folders_of_days
 from paystrata.operators.quarantine import from_records
 from paystrata.operators.schema import union_all
+from paystrata.operators.sieve import possibly_among
+from paystrata.plans.staging import transaction_day, with_day
 from paystrata.session import side_by_side
 from paystrata.sources.api_pages import PAGE_FIELDS, RESPONSE_KEY, inspect_pages, unpack_records
 from paystrata.storage.scratch import Scratch
 from paystrata.storage.table import Table
-from paystrata.storage.warehouse import Warehouse
+from paystrata.storage.warehouse import BY_DAY, Warehouse
 from paystrata.streaming.job import StreamJob
 
 ALLOWED_LATENESS = timedelta(days=3)
@@ -41,7 +45,8 @@ def _land(warehouse: Warehouse, batch: DataFrame, tag: str) -> None:
             "quarantined_count": quarantined,
             "unexplained_gap": gap,
             "matched": gap == 0,
-        }
+        },
+        once=tag,
     )
 
 
@@ -90,8 +95,8 @@ def _unpack(warehouse: Warehouse, batch: DataFrame, tag: str) -> None:
 UNPACK_PAGES = StreamJob("unpack_pages", PAGE_FIELDS, _unpack, lambda warehouse: _records(warehouse).read())
 
 
-def _delivery_table(warehouse: Warehouse, area: str, name: str, columns: list[str]) -> Table:
-    return warehouse.table(area, name, fields={column: TRANSACTIONS.landed_fields[column] for column in columns})
+def _delivery_table(warehouse: Warehouse, area: str, name: str, columns: list[str], by: Sequence[str] = ()) -> Table:
+    return warehouse.table(area, name, by, {column: TRANSACTIONS.landed_fields[column] for column in columns})
 
 
 def _first_deliveries(warehouse: Warehouse) -> Table:
@@ -99,8 +104,8 @@ def _first_deliveries(warehouse: Warehouse) -> Table:
 
 
 def remembered_payments(warehouse: Warehouse) -> Table:
-    """The payments that were passed on and could still be delivered again in time."""
-    return _delivery_table(warehouse, "state", "remembered_payments", _PAYMENT)
+    """The payments that were passed on and whose day could still be delivered again in time."""
+    return _delivery_table(warehouse, "state", "remembered_payments", _PAYMENT, BY_DAY)
 
 
 def deliveries_set_aside(warehouse: Warehouse) -> Table:
@@ -113,7 +118,8 @@ def _pass_on(warehouse: Warehouse, batch: DataFrame, tag: str) -> None:
 
     Spark's own watermark does not fit here. It follows the greatest event time, so one fast clock would make it
     drop other payments that are in time; and its deduplication keeps any row of a micro-batch, not the earliest.
-    So payments are forgotten by load time. The memory is written last and marks the batch as done.
+    So payments are forgotten by load time, a whole day at a time, and nothing remembered is ever rewritten. Only
+    the days that the batch holds are looked up. The memory is written last and marks the batch as done.
     """
     memory, passed = remembered_payments(warehouse), _first_deliveries(warehouse)
     if memory.version().notes.get("batch") == tag:
@@ -122,15 +128,17 @@ def _pass_on(warehouse: Warehouse, batch: DataFrame, tag: str) -> None:
     in_time = moment.isNotNull() & (moment >= F.col("ingested_at") - F.lit(ALLOWED_LATENESS))
     usable = F.col("transaction_id").isNotNull() & in_time
     earliest = batch.where(usable).groupBy(*_PAYMENT).agg(F.min(F.struct(*_FIRST_DELIVERY)).alias("first"))
+    last_load, days = batch.agg(F.max("ingested_at"), F.collect_set(F.when(usable, transaction_day()))).collect()[0]
+    known = possibly_among(memory.read(folders_of_days(memory, days)), batch, _PAYMENT)
     writes = {
-        passed: earliest.select(*_PAYMENT, "first.*").join(memory.read(), _PAYMENT, "left_anti"),
+        passed: earliest.select(*_PAYMENT, "first.*").join(known, _PAYMENT, "left_anti"),
         deliveries_set_aside(warehouse): batch.where(~usable),
     }
     side_by_side(warehouse.spark, lambda table: table.append(writes[table], tag), writes)
 
-    (last_load,) = batch.agg(F.max("ingested_at")).collect()[0]
-    known = memory.read().union(passed.read(passed.tagged(tag)).select(*_PAYMENT))
-    memory.overwrite(known.where(Period(last_load and last_load - ALLOWED_LATENESS).holds(moment)), batch=tag)
+    first_day = (last_load - ALLOWED_LATENESS).date() if last_load else date.min
+    fresh = with_day(passed.read(passed.tagged(tag)).select(*_PAYMENT)).where(F.col("transaction_date") >= first_day)
+    memory.publish(memory.draft(fresh), memory.folders(lambda folder: day_of(folder) < first_day), batch=tag)
 
 
 # Each payment once, at its first delivery, with state that is bounded by the allowed lateness.

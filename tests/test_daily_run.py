@@ -3,14 +3,18 @@
 import json
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from paystrata.__main__ import main
 from paystrata.entities import CUSTOMERS, DEVICES, MERCHANTS, PAYMENT_METHODS, TRANSACTIONS, WALLETS
+from paystrata.errors import QualityError
 from paystrata.ingestion.landing import land, roll_back
+from paystrata.ingestion.marks import MarkStore, mark_key
 from paystrata.plans import daily_run
-from paystrata.plans.daily_run import from_deliveries, published_tables, run_daily
+from paystrata.plans.daily_run import from_deliveries, published_tables, roll_back_unfinished, run_daily
+from paystrata.plans.dimensions import DIM_WALLET
 from paystrata.plans.fact import fact_table
 from paystrata.plans.marts import customer_mart, daily_mart
 from paystrata.plans.staging import refresh_staging
@@ -69,6 +73,56 @@ def test_two_incremental_runs_equal_one_full_build(spark, warehouse, landing, tm
         assert set(untouched) <= set(stepwise.folders())
 
 
+def assert_same_tables(spark, warehouse, folder, deliveries):
+    fresh = Warehouse(spark, str(folder))
+    run_daily(fresh, "all", deliveries, stop_after="marts")
+    for ours, theirs in zip(*([*published_tables(built), built.quarantine] for built in (warehouse, fresh))):
+        assert bag(ours.read()) == bag(theirs.read()), ours.name
+
+
+def test_two_loads_in_one_run_are_both_kept_in_the_histories(spark, warehouse, landing, tmp_path):
+    third = load_of(15, "cat", "Food", [("newest", 15, 400.0)])
+    run_daily(warehouse, "first", landing("first", FIRST), stop_after="marts")
+    run_daily(warehouse, "later", landing("later", {name: SECOND[name] + third[name] for name in FIRST}))
+    assert values(DIM_WALLET.table(warehouse).read(), "customer_id") == ["ann", "bob", "cat"]
+    everything = landing("all", {name: FIRST[name] + SECOND[name] + third[name] for name in FIRST})
+    assert_same_tables(spark, warehouse, tmp_path / "fresh", everything)
+
+    repeats = warehouse.table("quality", "check_results").read().where("suite = 'landing' and check_name = 'unique'")
+    expected = {("raw_customers", "pass"), ("raw_wallets", "warn"), ("raw_transactions", "warn")}
+    assert set(bag(repeats, "model", "status")) == expected
+
+
+@pytest.mark.parametrize("entities", [(TRANSACTIONS, WALLETS, CUSTOMERS), (CUSTOMERS,), (MERCHANTS,)])
+def test_a_rollback_reaches_every_table_even_if_it_is_interrupted(spark, warehouse, landing, tmp_path, entities):
+    second = SECOND | {"raw_transactions": [*SECOND["raw_transactions"], payment(None, 13, 13, 0.0)]}
+    both = {name: FIRST[name] + second[name] for name in FIRST}
+    run_daily(warehouse, "both", landing("both", both), stop_after="marts")
+    for entity in entities:
+        if entity.mark_column:
+            MarkStore(warehouse).begin(mark_key("postgres", entity), "load-13", None)
+        else:
+            roll_back(warehouse, entity, "csv", "load-13")
+    with broken(daily_run, "refresh_fact"):
+        assert roll_back_unfinished(warehouse, "undo") == "failed"
+    # Without the second load of customers, a check rightly misses the wallet's new owner.
+    assert roll_back_unfinished(warehouse, "undo") == ("failed" if entities == (CUSTOMERS,) else "success")
+
+    second |= {entity.landing: [] for entity in entities}
+    remaining = landing("remaining", {name: FIRST[name] + second[name] for name in FIRST})
+    assert_same_tables(spark, warehouse, tmp_path / "fresh", remaining)
+
+
+def test_row_checks_skip_clean_folders_but_never_a_failing_row(spark, warehouse, landing):
+    run_daily(warehouse, "first", landing("first", FIRST))
+    land(warehouse, TRANSACTIONS, landed(spark, TRANSACTIONS, [delivery(TRANSACTIONS, "undated", 11)]), "later")
+    for run_id in ("second", "third"):
+        with patch.object(daily_run, "run_suite", wraps=daily_run.run_suite) as run_suite:
+            with pytest.raises(QualityError, match="raw_transactions transaction_timestamp not_null"):
+                daily_run.check_warehouse(warehouse, run_id)
+        assert values(run_suite.call_args.args[-1]["raw_transactions"], "transaction_id") == ["undated"]
+
+
 def test_a_failed_stage_stops_the_run_and_a_restart_resumes_there(warehouse, landing):
     deliveries = landing("export", FIRST | {"raw_devices": [delivery(DEVICES, "d", 10)]})
     with broken(daily_run, "refresh_history"):
@@ -110,8 +164,9 @@ def test_the_command_line_loads_queries_and_reports_failure(warehouse, tmp_path,
     export = write_export(tmp_path / "export", api_pages=[page])
     assert command("backfill", "--pages", f"{export}/api_pages.parquet", "2024-03-02") == 0
 
+    assert command("publish", "--schema", "landing", "delivered") == 0
     capsys.readouterr()
-    query = "select device_type from raw_devices union all select transaction_id from raw_transactions"
+    query = "select device_type from raw_devices union all select transaction_id from delivered.raw_transactions"
     assert command("sql", query) == 0
     shown = capsys.readouterr().out
     assert "Watch" in shown and "paid" in shown and "other" not in shown

@@ -1,6 +1,8 @@
 """CSV files, JSON pages and a database. All file contents here, the damaged ones too, are made up."""
 
 import json
+from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from itertools import pairwise
 from uuid import uuid4
@@ -8,13 +10,14 @@ from uuid import uuid4
 import pytest
 
 from paystrata.entities import CUSTOMERS, DEVICES, MERCHANTS, TRANSACTIONS
-from paystrata.errors import EmptySourceError, MalformedFileError, MissingFileError, SchemaError
+from paystrata.errors import EmptySourceError, MalformedFileError, MissingFileError, SchemaError, SourceUnavailableError
 from paystrata.functions.times import Period
-from paystrata.ingestion.feeds import api_feed, csv_feed, database_feed, failed_requests
+from paystrata.ingestion.feeds import api_feed, catalog_feed, csv_feed, database_feed, failed_requests
 from paystrata.ingestion.loader import Loader
-from paystrata.ingestion.marks import MarkStore
+from paystrata.ingestion.marks import Mark, MarkStore, mark_key
 from paystrata.sources.api_pages import PAGE_FIELDS, summarise_pages, unpack_records, walk_requests
 from paystrata.sources.database import Database, plan_pieces
+from paystrata.storage.scratch import Scratch
 from tests.support import bag, broken, frame, march, values
 
 HEADER = "device_id,device_type,operating_system\n"
@@ -65,7 +68,7 @@ def test_a_word_in_a_number_column_is_malformed(warehouse, tmp_path):
 
 
 def test_drops_land_and_reconcile_under_their_own_batch(warehouse, tmp_path):
-    for batch, lines in {"007": "d1,a,b\n,a,b\n", "8": "d1,a,b\n", "9": ""}.items():
+    for batch, lines in {"007": "d1,a,b\n,a,b\n", "8": "d1,a,b\n", "9": "", "~": "d,,\n", "NA": "d,,\n"}.items():
         (tmp_path / "drops" / f"batch_id={batch}").mkdir(parents=True)
         (tmp_path / "drops" / f"batch_id={batch}" / "part.csv").write_text(HEADER + lines)
     with pytest.raises(EmptySourceError):
@@ -74,7 +77,7 @@ def test_drops_land_and_reconcile_under_their_own_batch(warehouse, tmp_path):
     (tmp_path / "drops" / "batch_id=9" / "more.csv").write_text(HEADER + "NA,a,b\n")
     load_csv(warehouse, tmp_path / "drops", None)
     logged = bag(warehouse.reconciliation_log.read(), "run_id", "extracted_count", "written_count", "matched")
-    assert set(logged) == {("007", 2, 1, True), ("8", 1, 1, True), ("9", 1, 0, True)}
+    assert set(logged) == {("007", 2, 1, True), ("9", 1, 0, True), *((batch, 1, 1, True) for batch in ("8", "", "NA"))}
 
 
 def pages(spark, *responses):
@@ -103,6 +106,8 @@ def test_a_walk_stops_by_link_then_total_then_page_size(spark):
         (4, 1, 2, '{"data": ['),
         (5, 1, 1, {"error": "busy"}),
         (6, 2, 1, last),
+        (7, 1, 1, '{"data":[{"transaction_id":"x"}]}],"x":[1'),
+        (8, 1, 1, '{"data":[{"a":1,"a":2}],"links":"x"}'),
     )
     assert sorted(bag(walk_requests(summarise_pages(fetched)))) == [
         (1, "complete", 2, 1),
@@ -111,6 +116,8 @@ def test_a_walk_stops_by_link_then_total_then_page_size(spark):
         (4, "bad_json", 1, 0),
         (5, "no_data", 1, 0),
         (6, "missing_page", 1, 0),
+        (7, "bad_json", 1, 0),
+        (8, "complete", 1, 1),
     ]
 
 
@@ -131,7 +138,33 @@ def test_a_broken_request_is_reported_and_a_stopped_page_load_is_undone(spark, w
         Loader(warehouse).load(feed, "b1")
     assert Loader(warehouse).load(feed, "b2").new_mark == march(1)
     assert bag(warehouse.landing(TRANSACTIONS).read(), "transaction_id", "batch_id") == {("a", "fetch-5"): 1}
-    assert set(bag(failed_requests(warehouse).read(), "request_id", "outcome")) == {(2, "missing_page")}
+    assert bag(failed_requests(warehouse).read(), "request_id", "outcome") == {(2, "missing_page"): 1}
+
+
+def test_a_later_load_parses_only_new_pages_and_those_of_the_marks_day(spark, warehouse):
+    first = [(1, 1, 5, {"data": [record("a", 1)]}), (2, 1, 5, {"data": [record("b", 3.5)]})]
+    Loader(warehouse).load(api_feed(warehouse, pages(spark, *first)), "b1")
+    # A stored body never changes. This one does, and its record would land if the page were parsed again.
+    first[0] = (1, 1, 5, {"data": [record("reread", 9)]})
+    assert Loader(warehouse).load(api_feed(warehouse, pages(spark, *first)), "b2").written_count == 0
+
+    feed = api_feed(warehouse, pages(spark, *first, (3, 1, 6, {"data": [record("c", day) for day in (2, 3, 4)]})))
+    requested = feed.extract(Period.after(march(3.5)), Scratch(spark))
+    assert values(requested, "transaction_timestamp") == [march(3), march(3.5), march(4)]
+    assert Loader(warehouse).load(feed, "b3").written_count == 1
+
+
+def test_new_fields_reach_landing_and_quarantine_whatever_their_names(spark, warehouse):
+    extra = {"channel": "app", "Channel": 7, "a.b `c`": {"x": [1]}, "batch_id": "theirs", "AMOUNT": "much"}
+    fetched = [(1, 1, 5, {"data": [record("a", 1)]})]
+    Loader(warehouse).load(api_feed(warehouse, pages(spark, *fetched)), "b1")
+    fetched += [(number, 1, 6, {"data": [record(key, 2) | extra]}) for number, key in ((2, "b"), (3, None))]
+    Loader(warehouse).load(api_feed(warehouse, pages(spark, *fetched)), "b2")
+    old, new = (row.asDict() for row in warehouse.landing(TRANSACTIONS).read().orderBy("transaction_id").collect())
+    added = new.keys() - TRANSACTIONS.landed_fields.keys()
+    assert sorted(new[name] for name in added) == ["7", "app", "much", "theirs", '{"x":[1]}']
+    assert (new["batch_id"], new["channel"], {old[name] for name in added}) == ("b2", "app", {None})
+    assert json.loads(warehouse.quarantine.read().first().row_data)["channel"] == "app"
 
 
 def test_a_field_that_no_record_has_fails_the_load(spark, warehouse):
@@ -147,11 +180,38 @@ def test_pieces_cover_the_period_and_follow_the_rows():
     assert all(left.end == right.start for left, right in pairwise(pieces)) and pieces[-1].end is None
 
 
-def test_a_database_is_read_in_pieces_and_filters_by_the_mark_itself(spark, warehouse):
+@pytest.fixture
+def database(spark):
     """Spark's bundled Derby runs inside the test's own process and opens no port."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    database = Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true", piece_rows=10)
+    return Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true", piece_rows=10)
+
+
+def test_a_bulk_update_and_undated_rows_are_read_in_bounded_pieces(spark, database):
+    times = [march(1)] * 45 + [None] * 35 + [march(1.5), march(2), march(3)]
+    rows = [(f"c'{number}" if number % 20 else None, moment) for number, moment in enumerate(times)]
+    frame(spark, rows, {"id": "string", "updated_at": "timestamp_ntz"}).write.jdbc(database.url, "shop.customers")
+    read = replace(database, schema="shop", max_connections=99).read(spark, "customers", "updated_at", Period())
+    assert bag(read) == Counter(rows)
+    assert max(bag(read.selectExpr("spark_partition_id()")).values()) <= 10
+
+
+def test_a_text_mark_column_is_refused_clearly(spark, database):
+    frame(spark, [("3/7/2024 9:05",)], {"updated_at": "string"}).write.jdbc(database.url, "customers")
+    with pytest.raises(SchemaError, match="as a timestamp"):
+        database.read(spark, "customers", "updated_at", Period())
+
+
+def test_an_unreachable_source_has_its_own_error_and_moves_no_mark(warehouse, database):
+    absent = replace(database, url="jdbc:derby:memory:absent")
+    for feed in (database_feed(TRANSACTIONS, absent), catalog_feed(TRANSACTIONS, "absent")):
+        assert feed.waits_for_mark
+        with pytest.raises(SourceUnavailableError):
+            Loader(warehouse).load(feed, "b1")
+    assert MarkStore(warehouse).get(mark_key("postgres", TRANSACTIONS)) == Mark()
+
 
+def test_a_database_is_read_in_pieces_and_filters_by_the_mark_itself(spark, warehouse, database):
     def insert(rows):
         fields = {"customer_id": "string", "updated_at": "timestamp_ntz"}
         frame(spark, rows, fields).write.jdbc(database.url, "customers", mode="append")

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from paystrata.entities import DEVICES
 from paystrata.errors import AmbiguousKeyError, ConflictError, PipelineError, SchemaError
+from paystrata.ingestion.landing import land, roll_back
 from paystrata.operators.merge import folders_of_days, follow_days, upsert, upsert_latest
 from paystrata.storage.scratch import Scratch, new_shared_path
 from paystrata.storage.warehouse import Warehouse
-from tests.support import bag, failing, frame, values
+from tests.support import bag, delivery, failing, frame, landed, values
 
 FIELDS = {"id": "string", "day": "date", "amount": "int"}
 MON, TUE, WED = (date(2024, 3, day) for day in (4, 5, 6))
@@ -60,6 +62,34 @@ def test_a_rewrite_of_replaced_folders_is_refused(table):
         table.publish(draft, outdated)
 
 
+ODD_BATCHES = ["", "__HIVE_DEFAULT_PARTITION__", "~", "~~a", "a/b=c%41 *{x}", "it's \\ ${x}", "plain"]
+
+
+def test_any_batch_id_survives_as_a_partition_and_can_be_rolled_back(spark, warehouse):
+    rows = [delivery(DEVICES, key) | {"batch_id": batch} for batch in ODD_BATCHES for key in ("d", None)]
+    warehouse.publish_names({"landing": "odd_batches"})
+    land(warehouse, DEVICES, landed(spark, DEVICES, rows), "restored")
+    for done, batch in enumerate(ODD_BATCHES):
+        for read in (warehouse.landing(DEVICES).read(), spark.table("odd_batches.raw_devices")):
+            assert values(read, "batch_id") == sorted(ODD_BATCHES[done:])
+        assert values(warehouse.quarantine.read(), "run_id") == sorted(ODD_BATCHES[done:])
+        roll_back(warehouse, DEVICES, "csv", batch)
+
+
+def test_a_published_name_follows_every_writer_and_shows_only_present_rows(spark, warehouse, table):
+    for _ in range(2):
+        warehouse.publish_names({"gold": "reports", "observability": "logs"}, [warehouse.quarantine])
+    assert bag(spark.sql("select * from reports.payments")) == bag(table.read())
+    assert spark.table("logs.quarantine").isEmpty()
+
+    same_table = Warehouse(spark, warehouse.root.path).table("gold", "payments", ["day"])
+    upsert(same_table, frame(spark, [("a", None, 9, "moved")], FIELDS | {"note": "string"}), ["id"])
+    assert bag(spark.sql("select * from reports.payments")) == bag(table.read())
+    assert len(spark.table("reports.payments").where(F.col("day") == WED).inputFiles()) == 1
+    same_table.remove(lambda folder: True)
+    assert spark.table("reports.payments").isEmpty()
+
+
 def test_a_table_that_was_never_written_says_so(warehouse):
     with pytest.raises(PipelineError, match="not been written"):
         warehouse.table("gold", "absent").read()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paystrata.entities import TRANSACTIONS, WALLETS
+from paystrata.operators.merge import DEFERRED_BATCHES
 from paystrata.plans import expected
 from paystrata.plans.dimensions import DIMENSIONS, read_members
 from paystrata.sources.api_pages import RESPONSE_KEY, inspect_pages, read_pages, unpack_records
@@ -16,7 +17,9 @@ from tests.support import assert_matches_sql, bag, delivery, landed, march, valu
 
 
 @pytest.fixture
-def stream(warehouse, tmp_path):
+def stream(warehouse, tmp_path, settings):
+    settings(DEFERRED_BATCHES[0], 2)
+
     def run(job, drops):
         def work_then_die(*arguments):
             job.handle(*arguments)
@@ -43,8 +46,8 @@ def test_every_delivery_lands_or_is_quarantined_exactly_once(spark, warehouse, a
     result = stream(appends.LAND_TRANSACTIONS, shuffled(deliveries))
     assert_matches_sql(result.drop("destination", "reason"), "FROM raw_transactions", awkward_export)
     assert result.where("(transaction_id is null) <> (destination = 'quarantine')").isEmpty()
-    counts = dict(warehouse.reconciliation_log.read().where("matched").select("run_id", "extracted_count").collect())
-    assert (len(counts), sum(counts.values())) == (3, deliveries.count())
+    counts = values(warehouse.reconciliation_log.read().where("matched"), "extracted_count")
+    assert (len(counts), sum(counts)) == (3, deliveries.count())
 
 
 def test_each_response_is_unpacked_or_set_aside_once(spark, warehouse, awkward_export, stream):
@@ -91,3 +94,5 @@ def test_first_deliveries_survive_fast_clocks_with_bounded_memory(spark, warehou
     ]
     assert values(appends.deliveries_set_aside(warehouse).read(), "transaction_id") == [None, "a", "b", "c"]
     assert values(appends.remembered_payments(warehouse).read(), "transaction_id") == ["d", "fast clock"]
+    memory = appends.remembered_payments(warehouse)
+    assert set(memory.version(1).folders) & set(memory.folders())
