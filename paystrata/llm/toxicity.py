@@ -27,7 +27,6 @@ from paystrata.storage.scratch import Scratch
 
 THRESHOLD = 0.3
 _PREFIX_LENGTHS = (4, 5, 6, 7, 8)
-_ROUNDS = 200
 # Every cue counts as seen in so many more clean texts, which holds back those with little evidence.
 _PRIOR_CLEAN_TEXTS = 2.0
 
@@ -90,11 +89,14 @@ def _list_cues(cues: Broadcast, batches: Batches) -> Iterator[tuple]:
 
 
 def _fit_noisy_or(toxic_texts: pa.ListArray, texts_with_cue: np.ndarray, n_texts: int) -> tuple[np.ndarray, float]:
-    """The chances of the cues and of the background, given the cues in each toxic text."""
+    """The chances of the cues and of the background, given the cues in each toxic text.
+
+    A small sample gets few rounds: run to the end, the fit would explain real cues away by coincidences.
+    """
     rows, cues = toxic_texts.value_parent_indices().to_numpy(), toxic_texts.flatten().to_numpy()
     exposure = texts_with_cue + _PRIOR_CLEAN_TEXTS
     chances, background = np.bincount(cues, minlength=len(exposure)) / exposure / 2, 0.01
-    for _ in range(_ROUNDS):
+    for _ in range(np.clip(len(toxic_texts) // 5, 20, 500)):
         harmless = (1 - background) * np.exp(np.bincount(rows, np.log1p(-chances)[cues], len(toxic_texts)))
         surprise = 1 / np.maximum(1 - harmless, 1e-12)
         chances = chances * np.bincount(cues, surprise[rows], len(exposure)) / exposure
