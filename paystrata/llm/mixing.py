@@ -35,7 +35,7 @@ def named_weights(weights: Mapping[str | None, float]) -> Weighting:
 
 
 def repeating_weights(pattern: Sequence[float] = (1, 2, 3)) -> Weighting:
-    """Deal the weights of ``pattern`` round and round to the sources, in code point order with null last."""
+    """Deal the weights of ``pattern`` to the sources in turn, in code point order with null last."""
 
     def weigh(sources: DataFrame, scratch: Scratch) -> DataFrame:
         ranked = with_sum_before(sources, F.lit(1), [F.asc_nulls_last("source")], scratch)

@@ -17,7 +17,7 @@ def eight_bytes(data: np.ndarray, byte_order: str) -> np.ndarray:
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of some suffixes by their first ``depth`` bytes, and how many of those each shares with the one before.
 
-    Every suffix must have ``depth`` bytes. Each round sorts only those that are still tied, by one number made of
+    Every suffix must have ``depth`` bytes. Each pass sorts only those that are still tied, by one number made of
     their group and as many further bytes as fit beside it.
     """
     following = eight_bytes(data, ">")

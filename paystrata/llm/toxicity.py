@@ -91,7 +91,7 @@ def _list_cues(cues: Broadcast, batches: Batches) -> Iterator[tuple]:
 def _fit_noisy_or(toxic_texts: pa.ListArray, texts_with_cue: np.ndarray, n_texts: int) -> tuple[np.ndarray, float]:
     """The chances of the cues and of the background, given the cues in each toxic text.
 
-    A small sample gets few rounds: run to the end, the fit would explain real cues away by coincidences.
+    A small sample gets few iterations: run to the end, the fit would explain real cues away by coincidences.
     """
     rows, cues = toxic_texts.value_parent_indices().to_numpy(), toxic_texts.flatten().to_numpy()
     exposure = texts_with_cue + _PRIOR_CLEAN_TEXTS
