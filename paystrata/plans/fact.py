@@ -11,7 +11,7 @@ from paystrata.entities import CUSTOMERS, ENTITIES, MERCHANTS, TRANSACTIONS, WAL
 from paystrata.functions.times import Period
 from paystrata.operators.merge import Changes, day_of, folders_of_days, upsert
 from paystrata.operators.schema import enforce_schema, literal_frame
-from paystrata.operators.sieve import possibly_among, sift
+from paystrata.operators.sieve import among, possibly_among
 from paystrata.operators.skew import BusyKeys, find_salt, lookup
 from paystrata.operators.temporal import chain_windows, join_at_time, to_windows
 from paystrata.plans.dimensions import DIMENSIONS, WITHOUT_HISTORY, members_from_landing
@@ -165,20 +165,20 @@ def _withdrawn_deliveries(warehouse: Warehouse, seen: dict[str, int], versions:
 def _retract(fact: Table, staged: DataFrame, members: Frames, withdrawn: Frames, **notes) -> None:
     """Match again, at any age, the payments that withdrawn deliveries may have shaped; remove those no longer staged.
 
-    These are the withdrawn payments and all payments of a withdrawn wallet or of any wallet that a withdrawn
+    These are the withdrawn payments and all stored ones of a withdrawn wallet or of any wallet that a withdrawn
     customer has owned. A withdrawn list was a full load, so it may concern every payment.
     """
     ids, wallets, owners = (
         withdrawn.get(entity, literal_frame(fact.spark, [], {entity.key: "string"}))
         for entity in (TRANSACTIONS, WALLETS, CUSTOMERS)
     )
-    by_id, others = sift(staged, ids, ["transaction_id"])
-    wallets = wallets.union(possibly_among(members[WALLETS], owners, ["customer_id"]).select("wallet_id"))
     with Scratch(fact.spark) as scratch:
         if all(entity.mark_column for entity in withdrawn):
-            staged = scratch.store(by_id.union(possibly_among(others, wallets, ["wallet_id"])))
+            wallets = scratch.store(wallets.union(among(members[WALLETS], owners, ["customer_id"]).select("wallet_id")))
+            suspects = scratch.store(ids.union(among(fact.read(), wallets, ["wallet_id"]).select("transaction_id")))
+            staged = scratch.store(among(staged, suspects, ["transaction_id"]))
         vanished = ids.distinct().join(staged, "transaction_id", "left_anti")
-        upsert(fact, Matcher(members, staged).fact_rows(staged), ["transaction_id"], vanished, **notes)
+        upsert(fact, Matcher.for_some(members, staged).fact_rows(staged), ["transaction_id"], vanished, **notes)
 
 
 def refresh_fact(warehouse: Warehouse, members: Frames, full: bool = False) -> None:

@@ -35,7 +35,7 @@ def publish_name(table: Table, schema: str, name: str, schemas_root: Location) -
         run(f"{view} {', '.join(f'cast(null as {kind}) {quoted(column)}' for column, kind in fields.items())} LIMIT 0")
         return
 
-    steps = [step.split("=")[0] for step in version.folders[0].path.split("/")]
+    steps = version.folders[0].columns
     places, texts = list(map(quoted, steps)), [column for column in steps if fields.get(column) == "string"]
     layout = f"({ddl({**fields, WRITE_ID: 'string'})}) USING parquet PARTITIONED BY ({', '.join(places)})"
     layout += f" LOCATION {_literal(table.data.uri())}"

@@ -40,6 +40,11 @@ class Folder(NamedTuple):
     path: str
     tag: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The name of the write id and those of the partition columns."""
+        return [step.split("=")[0] for step in self.path.split("/")]
+
     @property
     def values(self) -> tuple[str | None, ...]:
         """The write id and the partition values, as text."""
@@ -117,13 +122,10 @@ class Table:
         folders = version.folders if folders is None else folders
         return project(self._scan(folders, fields), fields) if folders else literal_frame(self.spark, [], fields)
 
-    def text_partitions(self, fields: Fields) -> list[str]:
-        return [column for column in self.partition_by if fields.get(column) == "string"]
-
     def _scan(self, folders: Collection[Folder], fields: Fields) -> DataFrame:
         reader = self.spark.read.schema(ddl({**fields, WRITE_ID: "string"})).option("basePath", self.data.path)
         rows = reader.parquet(*sorted((self.data / folder.path).path for folder in folders))
-        texts = self.text_partitions(fields)
+        texts = [column for column in next(iter(folders)).columns if fields.get(column) == "string"]
         return rows.withColumns({column: F.expr(unescaped(column)) for column in texts}) if texts else rows
 
     def located(self, folders: Collection[Folder], fields: Fields | None = None) -> DataFrame:
@@ -150,7 +152,7 @@ class Table:
         Unless the caller has ``arranged`` them, they are rebalanced by partition, which gives a small
         partition one file and spreads a large one over many tasks.
         """
-        if texts := self.text_partitions(dict(rows.dtypes)):
+        if texts := [column for column in self.partition_by if (column, "string") in rows.dtypes]:
             rows = rows.withColumns({column: F.expr(escaped(column)) for column in texts})
         if self.partition_by and not arranged:
             rows = rows.hint("rebalance", *self.partition_by)

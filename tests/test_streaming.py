@@ -67,6 +67,16 @@ def test_latest_rows_and_daily_totals_equal_their_batch_forms(spark, warehouse,
     assert_matches_sql(totals, sql, awkward_export)
 
 
+def test_totals_take_over_from_latest_rows_and_turn_null_with_their_last_amount(spark, warehouse):
+    def batch(*payments):
+        rows = [delivery(TRANSACTIONS, key, day, transaction_timestamp=march(1), amount=n) for key, day, n in payments]
+        return landed(spark, TRANSACTIONS, rows)
+
+    merges.LATEST_TRANSACTIONS.handle(warehouse, batch(("a", 1, 5.0), ("b", 1, None)), "latest/0")
+    merges.DAILY_TOTALS.handle(warehouse, batch(("a", 2, None)), "totals/0")
+    assert bag(merges.DAILY_TOTALS.result(warehouse), "transaction_count", "total_amount") == {(2, None): 1}
+
+
 def test_the_streamed_fact_equals_the_full_build(spark, warehouse, awkward_export, stream):
     for dimension in DIMENSIONS:
         dimension.members_table(warehouse).overwrite(read_members(spark, awkward_export, dimension))
