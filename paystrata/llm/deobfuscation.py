@@ -35,10 +35,12 @@ LOOKALIKES = {
 _SUBSTITUTION, _REPETITION, _INSERTED_SIGN, _INSERTED_SPACE, _STRAY_SIGN = 2.5, 3.0, 2.0, 0.3, 5.0
 _PUNCTUATION = ".,;:?\"')]["
 _FEWEST_SPACED_LETTERS = 3
-_CACHED_ITEMS = 1 << 18
+_CACHED_ITEMS = 1 << 17
 
+_LATIN = "".join(filter(str.islower, map(chr, [*range(0x80), *range(0xDF, 0x100)])))
 # A run of one character, or a stretch of Latin letters none of which repeats.
-_RUNS = re.compile(r"(?:([a-zß-öø-ÿ])(?!\1))++|(.)\2*+", re.DOTALL)
+_RUNS = re.compile(rf"(?:([{_LATIN}])(?!\1))++|(.)\2*+", re.DOTALL)
+_HAS_OTHER_READINGS = "|".join([f"[^{_LATIN}]", *(letter * 2 for letter in _LATIN)])
 
 # A reading: what is written out, what the language model is shown for it, and the channel's cost.
 Reading = tuple[str, str, float]
@@ -154,6 +156,9 @@ class CharacterModel:
         segments = texts.pieces(chunks.starts[~follows[:-1]], chunks.ends[~follows[1:]])
 
         distinct = pc.dictionary_encode(pc.utf8_lower(pc.utf8_trim(segments.vocabulary, _PUNCTUATION)))
-        restored = pa.array(map(self._restore_segment, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.string())
+        written = distinct.dictionary.cast(pa.string())
+        unclear = pc.match_substring_regex(written, _HAS_OTHER_READINGS)
+        decoded = map(self._restore_segment, written.filter(unclear).to_numpy(zero_copy_only=False))
+        restored = pc.replace_with_mask(written, unclear, pa.array(decoded, pa.string()))
         words = restored.take(distinct.indices.to_numpy()[segments.codes])
         return pc.binary_join(pa.ListArray.from_arrays(segments.bounds, words), " ")

@@ -33,7 +33,7 @@ from paystrata.llm.arrays import bounded_ranges, bounds_of
 from paystrata.llm.block_codec import BLOCK, decode_blocks, encode_blocks
 from paystrata.llm.frames import read_table, readable_text, with_sum_before
 from paystrata.llm.tokenization import Encoder, tokenizer_path
-from paystrata.llm.workers import Batches, map_tasks, small_batches
+from paystrata.llm.workers import BATCH_BYTES, Batches, map_tasks, small_batches
 from paystrata.storage.files import Location
 from paystrata.storage.scratch import Scratch, new_shared_path
 
@@ -106,7 +106,8 @@ def _write_task(folder: str, encoder: Broadcast, end_id: int, file_tokens: int,
         entries["n_tokens"] = counts + 1
         return entries, np.insert(tokens, np.cumsum(counts), end_id)
 
-    task, parts = TaskContext.get().partitionId(), map(encode, small_batches(batches))
+    # A file ends between batches, so a batch must not hold more than a file should.
+    task, parts = TaskContext.get().partitionId(), map(encode, small_batches(batches, min(BATCH_BYTES, file_tokens)))
     for number, first in enumerate(parts):
         name = f"tokens-{task:06d}-{number:04d}-{uuid4().hex}.pfor"
         n_documents, n_tokens = _write_file(f"{folder}/{name}", chain([first], parts), file_tokens)

@@ -25,7 +25,9 @@ from paystrata.storage.scratch import new_shared_path
 Batches = Iterator[pa.RecordBatch]
 
 # Kernels need some tens of bytes of memory for each byte of text.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 3 << 20
+# Spark's default is tens of megabytes, which a task holds several times over and outside of the JVM's heap.
+_ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20)
 
 _supplied_contexts: WeakSet = WeakSet()
 _supplying = threading.Lock()
@@ -39,8 +41,10 @@ def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors, through the shared folder, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ask for small Arrow batches unless the session has chosen a size, and send this package to the executors."""
+    if spark.conf.get(_ARROW_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_ARROW_BATCH_BYTES)
     with _supplying:
         if spark.sparkContext in _supplied_contexts:
             return
@@ -60,7 +64,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_tasks(rows: DataFrame, kernel: Callable[[Batches], Iterable[tuple]], schema: str) -> DataFrame:
     """Run ``kernel`` on each task's batches. It yields tuples of columns, in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -75,15 +79,21 @@ def _text_ranges(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 
 def small_batches(batches: Batches, max_bytes: int = BATCH_BYTES) -> Batches:
-    """Cut batches to about ``max_bytes`` of their column ``text``. A longer text is a batch of its own."""
-    for batch in batches:
-        for rows in _text_ranges(batch["text"], max_bytes):
-            yield batch[rows]
+    """Recut batches to about ``max_bytes`` of their column ``text``. A longer text is a batch of its own."""
+    held, size = [], 0
+    for part in (batch[rows] for batch in batches for rows in _text_ranges(batch["text"], max_bytes // 8)):
+        if held and size + part["text"].nbytes > max_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(part)
+        size += part["text"].nbytes
+    if held:
+        yield pa.concat_batches(held)
 
 
 def text_function(spark: SparkSession, kernel: Callable[..., object], returns: str) -> Callable[..., Column]:
     """A column function from a kernel that takes a few megabytes of texts, and any further columns, at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(*columns):
@@ -99,11 +109,16 @@ def whole_groups(batches: Batches, key: str) -> Batches:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group or (held and held[-1][key][-1].as_py() != keys[0]):
-            yield pa.concat_batches([*held, batch[:last_group]])
-            held = []
-        held.append(batch[last_group:])
+        continued = int(np.searchsorted(keys, held[0][key][0].as_py(), "right")) if held else 0
+        if continued == len(keys):
+            held.append(batch)
+            continue
+        if held:
+            yield pa.concat_batches([*held, batch[:continued]])
+        if (last_group := int(np.searchsorted(keys, keys[-1]))) > continued:
+            yield batch[continued:last_group]
+        # A copy, since a slice would keep the whole batch in memory beside the next one.
+        held = [batch.take(np.arange(last_group, len(keys)))]
     if held:
         yield pa.concat_batches(held)
 

@@ -40,7 +40,7 @@ def test_a_hash_table_separates_keys_that_start_in_the_same_slot():
 def test_groups_are_never_split_between_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1], [1, 2, 3], [3], [4], [4, 5])]
     recut = [batch["key"].to_pylist() for batch in whole_groups(iter(batches), "key")]
-    assert recut == [[1, 1, 1, 1, 2], [3, 3], [4, 4], [5]]
+    assert recut == [[1, 1, 1, 1], [2], [3, 3], [4, 4], [5]]
 
 
 def test_sums_run_on_across_the_ranges_of_a_large_group(spark, nothing_is_small):
