@@ -47,12 +47,12 @@ def repeating_weights(pattern: Sequence[float] = (1, 2, 3)) -> Weighting:
 
 def word_count() -> Column:
     """The number of runs of anything but ASCII white space in ``text``."""
-    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
 def prose_quality() -> Column:
     """A weight up to 1 that halves for every tenth of ``text`` that is ASCII digits or symbols."""
-    symbols = F.regexp_count("text", F.lit(r"[!#-&*+/-9<->@\[-`{-~]"))
+    symbols = F.regexp_count("text", F.lit(r"[!#$%&*+/0123456789<=>@\[\\\]^_`{|}~]"))
     return F.pow(0.5, F.coalesce(F.try_divide(symbols * 10.0, F.length("text")), F.lit(0.0)))
 
 
