@@ -31,6 +31,7 @@ from paystrata.storage.scratch import materialize
 MIN_BYTES = 50
 _ANCHOR_BYTES = 16
 _CROWDED_MINIMIZERS = 1 << 20
+_DEALT_BYTES = 8 << 20
 _BYTES_AT_ONCE = 1 << 15
 _SUFFIXES_AT_ONCE = 1 << 16
 
@@ -109,7 +110,7 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _count_minimizers(window: int, batches: Batches) -> Iterator[tuple]:
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, _DEALT_BYTES):
         minimizers = _minimizers(Texts.of(batch["text"]).data, window)
         ordered = np.sort(minimizers[arrays.changes(minimizers)])
         starts, counts = arrays.runs(arrays.changes(ordered))
@@ -136,7 +137,7 @@ def _deal(window: int, n_buckets: int, crowded: Broadcast, batches: Batches) ->
         _, earliest, codes = _distinct(origins, segments)
         return origins["doc_id"] > earliest[codes]
 
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, _DEALT_BYTES):
         origins, segments, routes = _segments(batch, window)
         copy, is_crowded = is_copy(origins, segments), crowded.value.get(routes) != arrays.HashTable.ABSENT
         yield send_copies(origins[copy])
@@ -234,7 +235,7 @@ def _find_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
 
     n_buckets = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bucket_bytes)
     parcels = map_tasks(texts, partial(_deal, window, n_buckets, shared), "bucket long, origins binary, content binary")
-    buckets = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    buckets = parcels.repartition(n_buckets, "bucket").sortWithinPartitions("bucket")
     spans = map_tasks(buckets, partial(_search, window), _SPAN_FIELDS)
     fields = "doc_id long, variant long, spans array<struct<start int, end int>>"
     return materialize(map_tasks(spans.repartition("doc_id").sortWithinPartitions("doc_id"), _gather, fields))
