@@ -30,9 +30,11 @@ from paystrata.llm.components import components
 from paystrata.llm.frames import broadcast_if_small, look_up, read_table, unused_name
 from paystrata.llm.text import Texts, hashes_of
 from paystrata.llm.workers import Batches, map_tasks, numpy_columns, small_batches, whole_groups
+from paystrata.operators.sieve import possibly_among
 from paystrata.storage.scratch import Scratch, materialize
 
 _BAND_RATIO = 1.5
+_SMALL_TILE = 3
 _RANKED_SHINGLES = 1 << 18
 _PAIRS_AT_ONCE = 1 << 16
 
@@ -47,7 +49,8 @@ class Similarity:
     tile_side: int = 256
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.width, self.tile_side, self.bitmap_bits) < 1 or self.bitmap_bits % 64:
+        sizes = self.width, self.tile_side, self.bitmap_bits
+        if not 0 < self.threshold <= 1 or min(sizes) < 1 or self.bitmap_bits % 64:
             raise ValueError("need a threshold in (0, 1], positive sizes and a multiple of 64 bitmap bits")
 
     @cached_property
@@ -65,7 +68,7 @@ class Similarity:
         return -(-size * above // below)
 
     def margin(self, size: int) -> int:
-        """How far a prefix is lengthened for screening: it then holds that many of the shingles shared with a partner."""
+        """How far a prefix is lengthened for screening: it then holds that many shingles of any partner."""
         return -(-self.least_overlap(size) // 20)
 
 
@@ -88,7 +91,8 @@ def _shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
 def _prefixes(sets: list[np.ndarray], lengths: list[int], common: arrays.HashTable) -> pa.Array:
     """The first shingles of each set, in the order of how common they are and then of their hashes."""
     counts = np.split(common.get(np.concatenate(sets)), np.cumsum([len(shingles) for shingles in sets[:-1]], dtype=int))
-    firsts = [shingles[np.argsort(count, kind="stable")[:length]] for shingles, count, length in zip(sets, counts, lengths)]
+    orders = (np.argsort(count, kind="stable") for count in counts)
+    firsts = [shingles[order[:length]] for shingles, order, length in zip(sets, orders, lengths)]
     return pa.ListArray.from_arrays(arrays.bounds_of(lengths), np.concatenate(firsts).view(np.int64))
 
 
@@ -115,8 +119,8 @@ def _sign(rule: Similarity, common: Broadcast, batches: Batches) -> Iterator[tup
         sizes = [len(shingles) for shingles in sets]
         least = [rule.least_overlap(size) for size in sizes]
         prefixes = _prefixes(sets, [min(size, size - overlap + 1) for size, overlap in zip(sizes, least)], common.value)
-        toggles = (np.bincount(shingles.view(np.int64) % rule.bitmap_bits, minlength=rule.bitmap_bits) for shingles in sets)
-        bitmaps = [np.packbits(counts & 1).tobytes() for counts in toggles]
+        toggled = (shingles.view(np.int64) % rule.bitmap_bits for shingles in sets)
+        bitmaps = [np.packbits(np.bincount(bits, minlength=rule.bitmap_bits) & 1).tobytes() for bits in toggled]
         yield batch["doc_id"], sizes, least, prefixes, bitmaps, [shingles.tobytes() for shingles in sets]
 
 
@@ -157,21 +161,21 @@ def _intersect(rule: Similarity, batches: Batches) -> Iterator[tuple]:
 
 
 class _Tiles:
-    """The stored steps of one join: ``outlines`` of all rows, the ``sets`` that may link, and the tiles' ``members``."""
+    """The stored steps of one join: ``outlines`` of all rows, the ``sets`` that may link, and tile ``members``."""
 
     def __init__(self, docs: DataFrame, rule: Similarity, scratch: Scratch):
-        self.rule = rule
+        self.rule, self.scratch = rule, scratch
         docs = docs.select(F.col("doc_id").cast("long"), "text")
         common = docs.sparkSession.sparkContext.broadcast(self._common_shingles(docs))
 
         fields = "doc_id long, size long, digest binary, most_unshared long, prefix array<long>"
         outlines = map_tasks(docs, partial(_outline, rule, common), fields)
         self.outlines = scratch.store(outlines.withColumn("row", F.monotonically_increasing_id()))
-        self.copies = scratch.store(self._screen())
+        self.copies = scratch.store(self._copies())
 
-        firsts = broadcast_if_small(self.copies.where("doc_id = first_id").select("doc_id"))
+        suspects = broadcast_if_small(scratch.store(self._screen()))
         fields = "doc_id long, size long, least_size long, prefix array<long>, bitmap binary, shingles binary"
-        sets = map_tasks(docs.join(firsts, "doc_id", "left_semi"), partial(_sign, rule, common), fields)
+        sets = map_tasks(docs.join(suspects, "doc_id", "left_semi"), partial(_sign, rule, common), fields)
         self.sets = scratch.store(sets.where("size > 0").withColumn("set_id", F.monotonically_increasing_id()))
         self.members = scratch.store(self._members())
         common.unpersist()
@@ -181,17 +185,25 @@ class _Tiles:
         repeats = map_tasks(docs.select("text"), partial(_count_repeats, self.rule), "shingle long, docs long")
         totals = repeats.groupBy("shingle").agg(F.sum("docs").alias("docs"))
         top = totals.orderBy(F.desc("docs"), "shingle").limit(_RANKED_SHINGLES).toArrow()
-        return arrays.HashTable.of(top["shingle"].to_numpy().view(np.uint64), np.log2(top["docs"].to_numpy()).astype(int))
+        shingles, counts = top["shingle"].to_numpy(), top["docs"].to_numpy()
+        return arrays.HashTable.of(shingles.view(np.uint64), np.log2(counts).astype(int))
+
+    def _copies(self) -> DataFrame:
+        """Every ``row`` of a set but the first, with its own ``doc_id`` and the ``first_id``."""
+        rows = self.outlines.where("doc_id is not null and size > 0")
+        equal = rows.groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("rows"))
+        equal = broadcast_if_small(self.scratch.store(equal.where("rows > 1")), 32)
+        later = rows.join(equal, "digest").where("row <> first.row")
+        return later.selectExpr("row", "doc_id", "first.doc_id as first_id")
 
     def _screen(self) -> DataFrame:
-        """The rows that share enough of their prefix to have a partner, each with the ``first_id`` of its equal sets."""
+        """The ids of the distinct sets that share enough of their prefix with others to have a partner."""
         rows = self.outlines.where("doc_id is not null and size > 0")
+        rows = rows.join(broadcast_if_small(self.copies), "row", "left_anti")
         holders = rows.select("row", F.explode("prefix").alias("shingle")).groupBy("shingle")
         alone = holders.agg(F.min("row").alias("row"), F.count("*").alias("holders")).where("holders = 1")
         unshared = alone.groupBy("row").agg(F.count("*").alias("unshared"))
-        rows = rows.join(unshared, "row", "left").where("coalesce(unshared, 0) <= most_unshared")
-        firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-        return self.outlines.where("doc_id is not null").join(firsts, "digest").select("doc_id", "first_id")
+        return rows.join(unshared, "row", "left").where("coalesce(unshared, 0) <= most_unshared").select("doc_id")
 
     def _members(self) -> DataFrame:
         """Each set in each of its tiles, without the tiles in which no pair can meet for the first time."""
@@ -199,7 +211,8 @@ class _Tiles:
         def band(size: str) -> Column:
             return F.floor(F.log(_BAND_RATIO, size))
 
-        steps = F.arrays_zip("prefix", F.slice(F.array_prepend("prefix", F.col("set_id")), 1, F.size("prefix")).alias("before"))
+        before = F.slice(F.array_prepend("prefix", F.col("set_id")), 1, F.size("prefix"))
+        steps = F.arrays_zip("prefix", before.alias("before"))
         bands = self.sets.withColumn("band", F.explode(F.sequence(band("least_size"), band("size"))))
         members = bands.select("*", F.posexplode(steps).alias("position", "step")).select(
             F.xxhash64("band", "step.prefix").alias("tile"),
@@ -217,7 +230,8 @@ class _Tiles:
             (F.min("previous") < F.max("previous")).alias("is_new"),
             F.bool_or(F.col("in_band") & self.rule.holds(size - F.col("position"), size, size)).alias("is_early"),
         )
-        return members.join(tiles.where("is_new and is_early").drop("is_new", "is_early"), "tile")
+        tiles = self.scratch.store(tiles.where("is_new and is_early").drop("is_new", "is_early"))
+        return members.join(broadcast_if_small(tiles, 24), "tile")
 
     def _candidates(self, members: DataFrame) -> DataFrame:
         """The pairs of an ``asker`` and any member of its tile that pass the bounds.
@@ -247,23 +261,25 @@ class _Tiles:
         return map_tasks(placed, partial(_bound_overlaps, self.rule), "left long, right long")
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
+        pairs = wanted = self.scratch.store(pairs)
         for side in ("right", "left"):
             sets = self.sets.select("set_id", "doc_id", "shingles").toDF(side, f"{side}_id", f"{side}_shingles")
-            pairs = pairs.join(sets, side).drop(side)
+            pairs = pairs.join(possibly_among(sets, wanted, [side]), side).drop(side)
         return map_tasks(pairs, partial(_intersect, self.rule), "left_id long, right_id long, similarity double")
 
     def links_to_leaders(self) -> DataFrame:
-        """At most one link per set, to the most typical member of one of its tiles: a cheap start on the components."""
-        members = self.members.withColumns({"asker": F.col("set_id") == F.col("leader"), "askers": F.lit(1)})
+        """At most one link per set, to the most typical member of a large tile: a cheap start on the components."""
+        members = self.members.where(F.col("members") > _SMALL_TILE)
+        members = members.withColumns({"asker": F.col("set_id") == F.col("leader"), "askers": F.lit(1)})
         return self._verify(self._candidates(members).groupBy("right").agg(F.min("left").alias("left")))
 
     def links_across(self, members: DataFrame) -> DataFrame:
         """All links between members with different labels. Those with a tile's commonest label need not ask."""
         labels = members.groupBy("tile", "label").count()
-        tiles = labels.groupBy("tile").agg(
-            F.max(F.struct("count", "label"))["label"].alias("commonest"), (F.sum("count") - F.max("count")).alias("askers")
-        )
-        members = members.join(tiles.where("askers > 0"), "tile").withColumn("asker", F.col("label") != F.col("commonest"))
+        askers = F.sum("count") - F.max("count")
+        tiles = labels.groupBy("tile").agg(F.max_by("label", "count").alias("commonest"), askers.alias("askers"))
+        tiles = broadcast_if_small(self.scratch.store(tiles.where("askers > 0")), 24)
+        members = members.join(tiles, "tile").withColumn("asker", F.col("label") != F.col("commonest"))
         return self._verify(self._candidates(members).distinct())
 
 
@@ -275,8 +291,9 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     """
     with Scratch(docs.sparkSession) as scratch:
         tiles = _Tiles(docs, rule, scratch)
-        pairs = tiles.links_across(tiles.members).groupBy("left_id", "right_id").agg(F.max("similarity").alias("similarity"))
-        return materialize(pairs), materialize(tiles.copies.where("doc_id <> first_id").distinct())
+        pairs = tiles.links_across(tiles.members).groupBy("left_id", "right_id")
+        copies = tiles.copies.drop("row").where("doc_id <> first_id").distinct()
+        return materialize(pairs.agg(F.max("similarity").alias("similarity"))), materialize(copies)
 
 
 def similarity_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -290,7 +307,7 @@ def similarity_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
         known = components(tiles.links_to_leaders().drop("similarity"), scratch)
         members = look_up(tiles.members, F.col("label"), broadcast_if_small(known, 16), "known")
         rest = tiles.links_across(members.withColumn("label", F.coalesce("known", "label"))).drop("similarity")
-        groups = components(rest.union(known).union(tiles.copies), scratch)
+        groups = components(rest.union(known).union(tiles.copies.drop("row")), scratch)
         rows = look_up(tiles.outlines, F.col("doc_id"), broadcast_if_small(groups, 16), "least")
         return materialize(rows.selectExpr("doc_id", "size as n_shingles", "coalesce(least, doc_id) as component_id"))
 
@@ -301,15 +318,15 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     Rows without an id or without words belong to no group, and stay unless their id repeats.
     """
     groups = similarity_groups(docs, rule).where("doc_id is not null").groupBy("doc_id", "component_id").count()
-    exceptions = groups.where("doc_id <> component_id or count > 1").selectExpr("doc_id", "doc_id = component_id as stays")
-    exceptions, fate = materialize(exceptions), unused_name(docs, "fate")
+    exceptions, fate = groups.where("doc_id <> component_id or count > 1"), unused_name(docs, "fate")
+    exceptions = materialize(exceptions.selectExpr("doc_id", "doc_id = component_id as stays"))
     rows = look_up(docs, F.col("doc_id"), broadcast_if_small(exceptions, 9), fate)
     single = rows.where(F.col(fate).isNull()).drop(fate)
     if exceptions.where("stays").isEmpty():
         return single
     repeated = rows.where(F.col(fate)).drop(fate).select("doc_id", "text", F.struct("*").alias("row"))
-    chosen = repeated.groupBy("doc_id").agg(F.min_by("row", F.struct(F.isnull("text"), "text", F.to_json("row"))).alias("row"))
-    return single.union(chosen.select("row.*"))
+    least = F.min_by("row", F.struct(F.isnull("text"), "text", F.to_json("row")))
+    return single.union(repeated.groupBy("doc_id").agg(least.alias("row")).select("row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
