@@ -31,7 +31,7 @@ from paystrata.storage.scratch import materialize
 MIN_BYTES = 50
 _ANCHOR_BYTES = 16
 _CROWDED_MINIMIZERS = 1 << 20
-_DEALT_BYTES = 8 << 20
+_DEALT_BYTES = 4 << 20
 _BYTES_AT_ONCE = 1 << 15
 _SUFFIXES_AT_ONCE = 1 << 16
 
