@@ -8,8 +8,9 @@ previous factor of each, and reports those that fill a window. Hashes only choos
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -25,6 +26,7 @@ from paystrata.llm import arrays
 from paystrata.llm.frames import broadcast_if_small, look_up, read_table, unused_name
 from paystrata.llm.suffix_array import eight_bytes, longest_previous_factors, sort_suffixes
 from paystrata.llm.text import Texts, cut, hashes_of
+from paystrata.llm.varints import pack_tables, unpack_tables
 from paystrata.llm.workers import Batches, map_tasks, numpy_columns, small_batches, text_function, whole_groups
 from paystrata.storage.scratch import materialize
 
@@ -34,6 +36,9 @@ _CROWDED_MINIMIZERS = 1 << 20
 _DEALT_BYTES = 4 << 20
 _BYTES_AT_ONCE = 1 << 15
 _SUFFIXES_AT_ONCE = 1 << 16
+_DICTIONARY_BYTES, _EXCERPTS, _EXCERPT_BYTES = 1 << 14, 1024, 1024
+# Beyond so many buckets a task searches several in turn, since Spark cannot track tens of millions of partitions.
+_LONE_BUCKETS, _BUCKETS_PER_TASK = 1024, 64
 
 # Where a segment comes from. ``variant`` tells apart the texts of a repeated id, and is 0 otherwise.
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("length", "<i4")])
@@ -92,21 +97,29 @@ def _spans_of(origins: np.ndarray) -> tuple:
     return _merged_spans(origins["doc_id"], origins["variant"], origins["start"], origins["start"] + origins["length"])
 
 
-def _pack(origins: np.ndarray) -> bytes:
-    """Origins as differences of ids, with the same byte of all records side by side, which compresses well."""
-    origins = origins.copy()
-    origins["doc_id"] = np.diff(origins["doc_id"], prepend=0)
-    stream = zstandard.ZstdCompressor(1).compressobj(size=origins.nbytes)
-    planes = origins.view(np.uint8).reshape(len(origins), -1).T
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + stream.flush()
+def _pack(origins: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One byte string per parcel of ``counts`` origins. Within a parcel, ids are stored as differences."""
+    columns = np.stack([origins[name] for name in _ORIGIN.names], dtype=np.int64)
+    columns[0] -= np.where(arrays.ranges(0, counts) > 0, np.roll(columns[0], 1), 0)
+    return pack_tables(columns, counts)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_ORIGIN.itemsize, -1)
-    origins = planes.T.copy().view(_ORIGIN)[:, 0]
-    origins["doc_id"] = np.cumsum(origins["doc_id"])
-    return origins
+def _unpack(parcels: pa.Array) -> np.ndarray:
+    (steps, *others), counts = unpack_tables(parcels, len(_ORIGIN))
+    sums = arrays.bounds_of(steps)
+    doc_id = sums[1:] - np.repeat(sums[arrays.bounds_of(counts)[:-1]], counts)
+    return np.rec.fromarrays((doc_id, *others), _ORIGIN).view(_ORIGIN, np.ndarray)
+
+
+def _compression_dictionary(texts: DataFrame) -> bytes:
+    """Typical strings, which let the many tiny parcels of a large corpus compress. They cannot change a result."""
+    rows = texts.select(F.substring("text", 1, _EXCERPT_BYTES)).take(_EXCERPTS)
+    excerpts = [bytes(text) for (text,) in rows if text]
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, excerpts, k=200, d=6, level=1).as_bytes()
+    except zstandard.ZstdError:
+        # There is too little text to learn from.
+        return b""
 
 
 def _count_minimizers(window: int, batches: Batches) -> Iterator[tuple]:
@@ -117,17 +130,20 @@ def _count_minimizers(window: int, batches: Batches) -> Iterator[tuple]:
         yield arrays.scramble(ordered[starts[counts > 2]].astype(np.uint64)).view(np.int64), counts[counts > 2]
 
 
-def _deal(window: int, n_buckets: int, crowded: Broadcast, batches: Batches) -> Iterator[tuple]:
+def _deal(window: int, n_buckets: int, crowded: Broadcast, dictionary: bytes, batches: Batches) -> Iterator[tuple]:
     """Send segments to their buckets. Those that an earlier text of the batch holds too go without their bytes."""
-    compressor = zstandard.ZstdCompressor(1)
+    compressor = zstandard.ZstdCompressor(1, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
 
     def send(origins: np.ndarray, segments: pa.Array | None, routes: np.ndarray) -> tuple:
         buckets = (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
         starts, counts = arrays.runs(arrays.changes(buckets[order]))
-        shares = [order[start : start + count] for start, count in zip(starts, counts)]
-        content = [segments and compressor.compress(Texts.of(segments.take(share)).data) for share in shares]
-        return buckets[order[starts]].astype(np.int64), [_pack(origins[share]) for share in shares], content
+        content = [None] * len(starts)
+        if segments is not None:
+            data, offsets = Texts.of(segments.take(order))
+            edges = offsets[arrays.bounds_of(counts)].tolist()
+            content = [compressor.compress(data[start:end]) for start, end in pairwise(edges)]
+        return buckets[order[starts]].astype(np.int64), _pack(origins.take(order), counts), content
 
     def send_copies(origins: np.ndarray) -> tuple:
         doc_id, variant, start, end = _spans_of(origins)
@@ -179,13 +195,12 @@ def _repeated_windows(origins: np.ndarray, segments: pa.Array, window: int) -> n
     return np.concatenate((origins[later], parts))
 
 
-def _search_bucket(bucket: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
-    parcels = [(_unpack(row["origins"]), row["content"]) for row in bucket.to_pylist()]
-    yield from (origins for origins, content in parcels if content is None)
-    if not (parcels := [parcel for parcel in parcels if parcel[1] is not None]):
+def _search_bucket(bucket: pa.RecordBatch, window: int, decompress: Callable[[bytes], bytes]) -> Iterator[np.ndarray]:
+    yield _unpack(bucket["origins"].filter(bucket["content"].is_null()))
+    if not (parcels := bucket.drop_null()).num_rows:
         return
-    origins = np.concatenate([origins for origins, _ in parcels])
-    data = np.frombuffer(b"".join(zstandard.decompress(content) for _, content in parcels), np.uint8)
+    origins = _unpack(parcels["origins"])
+    data = np.frombuffer(b"".join(map(decompress, *numpy_columns(parcels, "content"))), np.uint8)
     offsets = arrays.bounds_of(origins["length"])
     minimizers = _minimizers(sliding_window_view(data, window)[offsets[:-1]].ravel(), window)[::window].copy()
 
@@ -201,10 +216,12 @@ def _search_bucket(bucket: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
         yield _repeated_windows(origins[chosen], cut(data, offsets[chosen], offsets[chosen + 1]), window)
 
 
-def _search(window: int, batches: Batches) -> Iterator[tuple]:
+def _search(window: int, dictionary: bytes, batches: Batches) -> Iterator[tuple]:
+    decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
     for batch in whole_groups(batches, "bucket"):
         for start, count in zip(*arrays.runs(arrays.changes(batch["bucket"].to_numpy()))):
-            yield _spans_of(np.concatenate([np.empty(0, _ORIGIN), *_search_bucket(batch.slice(start, count), window)]))
+            repeated = _search_bucket(batch.slice(start, count), window, decompress)
+            yield _spans_of(np.concatenate(list(repeated)))
 
 
 def _gather(batches: Batches) -> Iterator[tuple]:
@@ -234,9 +251,12 @@ def _find_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     n_buckets = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bucket_bytes)
-    parcels = map_tasks(texts, partial(_deal, window, n_buckets, shared), "bucket long, origins binary, content binary")
-    buckets = parcels.repartition(n_buckets, "bucket").sortWithinPartitions("bucket")
-    spans = map_tasks(buckets, partial(_search, window), _SPAN_FIELDS)
+    dictionary = _compression_dictionary(texts)
+    deal = partial(_deal, window, n_buckets, shared, dictionary)
+    parcels = map_tasks(texts, deal, "bucket long, origins binary, content binary")
+    n_tasks = max(min(n_buckets, _LONE_BUCKETS), n_buckets // _BUCKETS_PER_TASK)
+    buckets = parcels.repartition(n_tasks, "bucket").sortWithinPartitions("bucket")
+    spans = map_tasks(buckets, partial(_search, window, dictionary), _SPAN_FIELDS)
     fields = "doc_id long, variant long, spans array<struct<start int, end int>>"
     return materialize(map_tasks(spans.repartition("doc_id").sortWithinPartitions("doc_id"), _gather, fields))
 

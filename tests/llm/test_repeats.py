@@ -9,6 +9,7 @@ import pytest
 from paystrata.llm.frames import read_table
 from paystrata.llm.repeats import remove_repeats, repeated_passages
 from paystrata.llm.suffix_array import longest_previous_factors, sort_suffixes
+from paystrata.llm.varints import pack_tables, unpack_tables
 from tests.llm.corpus import ODD_ROWS, documents, edited, keeps_extra_columns, numbered, prose
 from tests.support import bag, sample_dir
 
@@ -59,6 +60,23 @@ def test_removal_equals_a_dictionary_of_all_windows(spark, rng, nothing_is_small
     assert keeps_extra_columns(result)
 
 
+@pytest.mark.parametrize("counts", [[], [1], [3, 0, 1, 200]])
+def test_packed_tables_come_back_in_any_order(rng, counts):
+    edges = [0, -1, -(2**63), 2**63 - 1, *(2**bits - less for bits in range(7, 63, 7) for less in (0, 1))]
+    columns = np.array([rng.choices(edges, k=sum(counts)) for _ in range(3)], np.int64)
+    tables = np.split(columns, np.cumsum(counts, dtype=int), axis=1)
+    unpacked, sizes = unpack_tables(pack_tables(columns, np.array(counts, int))[::-1], 3)
+    assert sizes.tolist() == counts[::-1]
+    assert np.array_equal(unpacked, np.hstack(tables[::-1]))
+
+
+def test_ids_may_span_all_64_bits(spark, rng):
+    shared = prose(rng, 30)
+    rows = [(doc_id, f"{prose(rng, 20)} {shared}") for doc_id in (2**63 - 1, -(2**63), 0, 2**62, -1)]
+    result = remove_repeats(documents(spark, rows))
+    assert bag(result.selectExpr("doc_id", "text", "size(removed_spans)", "kept")) == expected_rows(rows, 50)
+
+
 def test_matches_do_not_run_on_into_the_next_document(spark):
     rows = [(1, "a" * 30), (2, "a" * 30), (3, "a" * 60)]
     assert bag(remove_repeats(documents(spark, rows).coalesce(1)).selectExpr("size(removed_spans)")) == {(0,): 3}
