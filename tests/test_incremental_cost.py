@@ -1,7 +1,6 @@
 """What a small change costs when nothing can be broadcast, by the rows that Spark's own metrics saw shuffled."""
 
 from datetime import date, datetime
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from paystrata.operators.temporal import join_at_time, to_windows
 from paystrata.plans.marts import touched_days
 from paystrata.plans.staging import stage_payments_where, transaction_day
 from paystrata.storage.scratch import materialize
-from tests.support import march, plan_of, values
+from tests.support import march, plan_of, shuffled_rows, values
 
 
 @pytest.fixture(autouse=True)
@@ -23,19 +22,6 @@ def no_broadcasts(settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
-def shuffled_rows(spark, work) -> int:
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        work()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
-
-
 def test_a_sieve_keeps_all_wanted_keys_and_few_others(spark):
     rows, probe = spark.range(100_000), spark.range(0, 3_000, 3).selectExpr("int(id) as id")
     suspects, others = (part.count() for part in sift(rows, probe, ["id"]))
