@@ -26,6 +26,7 @@ from paystrata.llm.frames import is_small, look_up, read_table, readable_text, u
 from paystrata.llm.identifiers import KINDS, MAY_HOLD_IDENTIFIER, Identifier, find_identifiers
 from paystrata.llm.text import Texts, Words, document_frequencies
 from paystrata.llm.workers import Batches, map_tasks, small_batches, text_function
+from paystrata.operators.sieve import possibly_among
 from paystrata.storage.scratch import Scratch, materialize
 
 _LONGEST_PREFIX = 4
@@ -172,7 +173,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None
         rows = docs.withColumn(result, F.lit(None).cast("array<struct<term string, replacement string>>"))
     else:
         texts = docs.select(F.xxhash64("text").alias("text_hash"), readable_text())
-        own = map_tasks(texts, _terms_by_text, "text_hash long, term string").join(terms, "term").groupBy("text_hash")
+        # Harmless terms, the commonest among them, leave before the shuffle.
+        held = possibly_among(map_tasks(texts, _terms_by_text, "text_hash long, term string"), terms, ["term"])
+        own = held.join(terms, "term").groupBy("text_hash")
         replacements = {}
         rows = look_up(docs, F.xxhash64("text"), own.agg(F.collect_set(F.struct("term", "replacement"))), result)
     apply = text_function(spark, partial(_sanitise, spark.sparkContext.broadcast(replacements)), _RESULT)

@@ -13,7 +13,7 @@ from paystrata.llm.frames import read_table
 from paystrata.llm.identifiers import find_identifiers
 from paystrata.llm.sanitisation import Policy, disclosing_terms, personal_data_spans, sanitise
 from tests.llm.corpus import ODD_ROWS, documents, keeps_extra_columns
-from tests.support import bag, sample_dir
+from tests.support import bag, frame, sample_dir, shuffled_rows
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -78,6 +78,12 @@ def test_disclosing_terms_are_replaced_everywhere_and_other_texts_stay(spark, ro
     assert keeps_extra_columns(result)
 
 
+def test_harmless_terms_are_not_shuffled_when_the_disclosing_ones_are_joined(spark, nothing_is_small):
+    docs = documents(spark, [(1, " ".join(f"word{n}" for n in range(5000)))])
+    terms = frame(spark, [("word7", "")], {"term": "string", "replacement": "string"})
+    assert shuffled_rows(spark, lambda: sanitise(docs, terms=terms).collect()) < 100
+
+
 def test_the_sample_report_holds_the_spans_of_the_plain_patterns(spark):
     folder = sample_dir("sf0.01")
     texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
