@@ -29,6 +29,8 @@ THRESHOLD = 0.3
 _PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 # Every cue counts as seen in so many more clean texts, which holds back those with little evidence.
 _PRIOR_CLEAN_TEXTS = 2.0
+# A cue must make the labels of its texts about twenty times likelier than the overall rate does.
+_LEAST_EVIDENCE = 3.0
 
 
 def _forms(words: Words) -> Iterator[pa.Array]:
@@ -88,6 +90,15 @@ def _list_cues(cues: Broadcast, batches: Batches) -> Iterator[tuple]:
         yield (pa.ListArray.from_arrays(bounds, numbers.astype(np.int32)),)
 
 
+def _likeliest_cues(counts: DataFrame, base_rate: float, max_cues: int) -> pa.Table:
+    """Of the cues that are in more ``toxic`` ``texts`` than chance would explain, those with the highest share."""
+    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+    rate = toxic / (F.col("texts") + _PRIOR_CLEAN_TEXTS)
+    evidence = toxic * F.log(F.try_divide(rate, F.lit(base_rate))) + clean * F.log((1 - rate) / (1 - base_rate))
+    likely = counts.where((toxic > 1) & (rate > base_rate) & (evidence >= _LEAST_EVIDENCE))
+    return likely.orderBy(rate.desc(), "cue").limit(max_cues).toArrow()
+
+
 def _fit_noisy_or(toxic_texts: pa.ListArray, texts_with_cue: np.ndarray, n_texts: int) -> tuple[np.ndarray, float]:
     """The chances of the cues and of the background, given the cues in each toxic text.
 
@@ -129,9 +140,7 @@ def fit_toxicity(
 
         counts = map_tasks(examples, _count_forms, "cue string, texts long, toxic long").where("cue is not null")
         counts = counts.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        precision = F.col("toxic") / (F.col("texts") + _PRIOR_CLEAN_TEXTS)
-        likely = counts.where((F.col("toxic") > 1) & (precision > n_toxic / (n_texts + _PRIOR_CLEAN_TEXTS)))
-        best = likely.orderBy(precision.desc(), "cue").limit(max_cues).toArrow()
+        best = _likeliest_cues(counts, n_toxic / (n_texts + _PRIOR_CLEAN_TEXTS), max_cues)
         cues = best["cue"].combine_chunks()
         listing = partial(_list_cues, spark.sparkContext.broadcast(cues))
         toxic_texts = map_tasks(examples.where("toxic"), listing, "cues array<int>").toArrow()["cues"].combine_chunks()

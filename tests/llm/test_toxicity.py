@@ -67,6 +67,14 @@ def test_disguised_insults_are_dropped_and_odd_rows_stay(spark, model, rng):
     assert keeps_extra_columns(kept)
 
 
+def test_a_word_that_meets_two_toxic_labels_by_chance_condemns_nothing(spark):
+    rows = [(n, f"{'idiot' if n % 4 == 0 else 'good'} book {n}") for n in range(80)]
+    rows += [(80, "good book violin"), (84, "violin good book")]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n, _ in rows], LABEL_FIELDS)
+    violin, idiot = toxicity.fit_toxicity(documents(spark, rows), labels).score(pa.array(["violin", "idiot"]))
+    assert violin < toxicity.THRESHOLD < idiot
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "none"])
 def test_without_labels_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
