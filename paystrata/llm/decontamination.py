@@ -14,7 +14,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.llm.frames import broadcast_if_small, look_up, read_table, unused_name
+from paystrata.llm.frames import broadcast_if_small, is_small, look_up, read_table, unused_name
+from paystrata.operators.sieve import possibly_among
 from paystrata.storage.scratch import Scratch, materialize
 
 WIDTH = 10
@@ -38,6 +39,18 @@ def _windows(rows: DataFrame, owner: str) -> DataFrame:
     return starts.select(owner, "start", F.slice("words", F.col("start"), F.col("length")).alias("ngram"))
 
 
+def _suspect_windows(windows: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """The windows that may equal one of the ``ngrams``, picked without a shuffle.
+
+    Hashes too many to broadcast as they are go into a Bloom filter of a bounded size, which lets a few more pass.
+    """
+    hashes = ngrams.select(F.xxhash64("ngram").alias("hash")).distinct()
+    windows = windows.withColumn("hash", F.xxhash64("ngram"))
+    if is_small(hashes, 8):
+        return windows.join(F.broadcast(hashes), "hash")
+    return possibly_among(windows, hashes, ["hash"])
+
+
 def find_hits(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """Each contaminated ``row`` with ``found``: the ``positions`` of its hit words, from 1, and the ``items`` hit."""
     if width < 1:
@@ -47,11 +60,10 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> Data
         items = items.withColumn("length", F.least(F.size("words"), F.lit(width)))
         ngrams = scratch.store(_windows(items, "item_id").drop("start").distinct())
         lengths = ngrams.agg(F.collect_set(F.size("ngram"))).first()[0]
-        hashes = broadcast_if_small(ngrams.select(F.xxhash64("ngram").alias("hash")).distinct())
 
         texts = docs.select(_row_key().alias("row"), _words().alias("words"))
         windows = _windows(texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))), "row")
-        suspects = windows.join(hashes, F.xxhash64("ngram") == F.col("hash"))
+        suspects = _suspect_windows(windows, ngrams)
         suspects = scratch.store(suspects.groupBy("row", "ngram").agg(F.collect_set("start").alias("starts")))
 
         # Positions and items are gathered apart: an n-gram that many items share must not multiply its occurrences.

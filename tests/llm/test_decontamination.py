@@ -5,7 +5,7 @@ from hashlib import sha256
 from paystrata.llm import decontamination
 from paystrata.llm.frames import read_table
 from tests.llm.corpus import ODD_ROWS, documents, keeps_extra_columns, prose
-from tests.support import bag, frame, sample_dir
+from tests.support import bag, frame, sample_dir, shuffled_rows
 
 ITEM_FIELDS = {"item_id": "bigint", "text": "string"}
 
@@ -57,6 +57,12 @@ def test_the_sample_report_equals_a_search_for_every_window(spark):
     assert any(row[-1] for row in expected)
 
 
+def test_clean_windows_are_not_shuffled_however_large_the_benchmark(spark, rng, large):
+    docs = documents(spark, [(n, prose(rng, 5000)) for n in range(4)])
+    items = frame(spark, [(1, prose(rng, 20))], ITEM_FIELDS)
+    assert shuffled_rows(spark, lambda: decontamination.find_hits(docs, items)) < 500
+
+
 def test_spans_or_whole_documents_are_removed(spark):
     items = frame(spark, [(1, "a b c d"), (2, "first text")], ITEM_FIELDS)
     docs = documents(spark, [*ODD_ROWS, (1, "  Keep; A, b. C! this b c"), (2, "b c d")])
