@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from paystrata.llm.arrays import bounds_of, distinct_pairs
 from paystrata.llm.deobfuscation import CharacterModel
 from paystrata.llm.frames import broadcast_if_small, read_table, readable_text, unused_name
+from paystrata.llm.jaccard import similarity_groups
 from paystrata.llm.text import Texts, Words
-from paystrata.llm.workers import Batches, map_tasks, small_batches, text_function
+from paystrata.llm.workers import Batches, map_tasks, numpy_columns, small_batches, text_function
 from paystrata.storage.scratch import Scratch
 
 THRESHOLD = 0.3
@@ -74,12 +75,12 @@ class ToxicityModel:
 
 def _count_forms(batches: Batches) -> Iterator[tuple]:
     for batch in small_batches(batches):
-        words, toxic = _words(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+        words, (toxic, weights) = _words(batch["text"]), numpy_columns(batch, "toxic", "weight")
         owners, codes = distinct_pairs(words.owners(), words.codes)
         for forms in _forms(words):
             distinct = pc.dictionary_encode(forms, "encode")
             rows, numbers = distinct_pairs(owners, distinct.indices.to_numpy()[codes])
-            counts = (np.bincount(some, minlength=len(distinct.dictionary)) for some in (numbers, numbers[toxic[rows]]))
+            counts = (np.bincount(numbers, some[rows], len(distinct.dictionary)) for some in (weights, weights * toxic))
             yield distinct.dictionary, *counts
 
 
@@ -87,42 +88,56 @@ def _list_cues(cues: Broadcast, batches: Batches) -> Iterator[tuple]:
     for batch in small_batches(batches):
         rows, numbers = _occurrences(batch["text"], cues.value)
         bounds = bounds_of(np.bincount(rows, minlength=batch.num_rows))
-        yield (pa.ListArray.from_arrays(bounds, numbers.astype(np.int32)),)
+        yield pa.ListArray.from_arrays(bounds, numbers.astype(np.int32)), batch["weight"]
 
 
-def _likeliest_cues(counts: DataFrame, base_rate: float, max_cues: int) -> pa.Table:
-    """Of the cues that are in more ``toxic`` ``texts`` than chance would explain, those with the highest share."""
+def _with_weights(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add a ``weight``, such that near copies with the same label weigh 1 together."""
+    members = examples.select("doc_id", "toxic").join(similarity_groups(examples), "doc_id")
+    shares = members.groupBy("component_id", "toxic").agg((1 / F.count("*")).alias("weight"))
+    weights = scratch.store(members.join(shares, ["component_id", "toxic"]).select("doc_id", "weight"))
+    return examples.join(broadcast_if_small(weights, 16), "doc_id")
+
+
+def _total(weights: Column | str) -> Column:
+    """A sum of weights, rounded so that the shares of a group make exactly 1 in any order."""
+    return F.round(F.coalesce(F.sum(weights), F.lit(0.0)), 6)
+
+
+def _likely_cues(counts: DataFrame, base_rate: float) -> pa.Table:
+    """All cues that are in more ``toxic`` ``texts`` than chance would explain."""
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     rate = toxic / (F.col("texts") + _PRIOR_CLEAN_TEXTS)
     evidence = toxic * F.log(F.try_divide(rate, F.lit(base_rate))) + clean * F.log((1 - rate) / (1 - base_rate))
     likely = counts.where((toxic > 1) & (rate > base_rate) & (evidence >= _LEAST_EVIDENCE))
-    return likely.orderBy(rate.desc(), "cue").limit(max_cues).toArrow()
+    return likely.toArrow().sort_by("cue")
 
 
-def _fit_noisy_or(toxic_texts: pa.ListArray, texts_with_cue: np.ndarray, n_texts: int) -> tuple[np.ndarray, float]:
-    """The chances of the cues and of the background, given the cues in each toxic text.
+def _fit_noisy_or(
+    toxic_texts: pa.ListArray, weights: np.ndarray, texts_with_cue: np.ndarray, n_texts: float
+) -> tuple[np.ndarray, float]:
+    """The chances of the cues and of the background, given the cues in each toxic text and its weight.
 
     A small sample gets few iterations: run to the end, the fit would explain real cues away by coincidences.
     """
     rows, cues = toxic_texts.value_parent_indices().to_numpy(), toxic_texts.flatten().to_numpy()
     exposure = texts_with_cue + _PRIOR_CLEAN_TEXTS
-    chances, background = np.bincount(cues, minlength=len(exposure)) / exposure / 2, 0.01
-    for _ in range(np.clip(len(toxic_texts) // 5, 20, 500)):
+    chances, background = np.bincount(cues, weights[rows], len(exposure)) / exposure / 2, 0.01
+    for _ in range(np.clip(round(weights.sum()) // 5, 20, 500)):
         harmless = (1 - background) * np.exp(np.bincount(rows, np.log1p(-chances)[cues], len(toxic_texts)))
-        surprise = 1 / np.maximum(1 - harmless, 1e-12)
+        surprise = weights / np.maximum(1 - harmless, 1e-12)
         chances = chances * np.bincount(cues, surprise[rows], len(exposure)) / exposure
         background = background * surprise.sum() / (n_texts + _PRIOR_CLEAN_TEXTS)
     return chances, float(background)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 5_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Count the character model on all ``docs``, and fit the classifier on at most ``max_examples`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``; examples are chosen by a hash of the id. Labels other than 0 and 1 and null
-    ids are ignored. Equal texts are one example, which is toxic if any of its labels says so. Without toxic examples
-    every score is 0.
+    ids are ignored. Equal texts are one example, which is toxic if any of its labels says so. Near copies with the
+    same label share the weight of one example. Every cue with enough evidence is fitted. Without toxic examples every
+    score is 0.
     """
     spark = docs.sparkSession
     characters = CharacterModel.fit(docs)
@@ -135,16 +150,18 @@ def fit_toxicity(
         chosen = scratch.store(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
         examples = docs.select("doc_id", readable_text()).join(broadcast_if_small(chosen), "doc_id")
         examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
-        examples = scratch.store(examples.withColumn("text", restore("text")))
-        n_texts, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-
-        counts = map_tasks(examples, _count_forms, "cue string, texts long, toxic long").where("cue is not null")
-        counts = counts.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        best = _likeliest_cues(counts, n_toxic / (n_texts + _PRIOR_CLEAN_TEXTS), max_cues)
-        cues = best["cue"].combine_chunks()
+        examples = examples.withColumns({"text": restore("text"), "doc_id": F.monotonically_increasing_id()})
+        examples = _with_weights(scratch.store(examples), scratch)
+        n_texts, n_toxic = examples.agg(_total("weight"), _total(F.col("weight") * toxic)).first()
+
+        counts = map_tasks(examples, _count_forms, "cue string, texts double, toxic double").where("cue is not null")
+        counts = counts.groupBy("cue").agg(_total("texts").alias("texts"), _total("toxic").alias("toxic"))
+        likely = _likely_cues(counts, n_toxic / (n_texts + _PRIOR_CLEAN_TEXTS))
+        cues = likely["cue"].combine_chunks()
         listing = partial(_list_cues, spark.sparkContext.broadcast(cues))
-        toxic_texts = map_tasks(examples.where("toxic"), listing, "cues array<int>").toArrow()["cues"].combine_chunks()
-    chances, background = _fit_noisy_or(toxic_texts, best["texts"].to_numpy(), n_texts)
+        listed = map_tasks(examples.where("toxic"), listing, "cues array<int>, weight double").toArrow()
+    toxic_texts, weights = listed["cues"].combine_chunks(), listed["weight"].to_numpy()
+    chances, background = _fit_noisy_or(toxic_texts, weights, likely["texts"].to_numpy(), n_texts)
     return ToxicityModel(characters, cues.filter(chances > 1e-6), chances[chances > 1e-6], background)
 
 

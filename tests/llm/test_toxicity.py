@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import product
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from paystrata.llm import toxicity
 from paystrata.llm.deobfuscation import CharacterModel
 from paystrata.llm.frames import read_table
-from tests.llm.corpus import ODD_ROWS, documents, keeps_extra_columns, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, keeps_extra_columns, prose
 from tests.support import bag, frame, sample_dir
 
 LABEL_FIELDS = {"doc_id": "bigint", "toxic": "int"}
@@ -75,6 +76,31 @@ def test_a_word_that_meets_two_toxic_labels_by_chance_condemns_nothing(spark):
     assert violin < toxicity.THRESHOLD < idiot
 
 
+def rare_words(rng, n_words: int) -> str:
+    return " ".join("".join(rng.sample(ascii_lowercase, 9)) for _ in range(n_words))
+
+
+def fitted_beside_insults(spark, rng, further_toxic: list[str]) -> toxicity.ToxicityModel:
+    """A model of 600 clean texts, 20 with an insult, and further toxic ones."""
+    clean = [prose(rng, 30) for _ in range(600)]
+    texts = [*clean, *(f"{prose(rng, 30)} idiot" for _ in range(20)), *further_toxic]
+    labels = frame(spark, [(n, int(n >= len(clean))) for n in range(len(texts))], LABEL_FIELDS)
+    return toxicity.fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+
+
+def test_a_large_group_of_toxic_near_copies_is_one_example(spark, rng):
+    long = rare_words(rng, 1500)
+    fitted = fitted_beside_insults(spark, rng, [f"{edited(rng, long, 3)} {n}" for n in range(60)])
+    insult, quotation = fitted.score(pa.array(["idiot", long]))
+    assert quotation < toxicity.THRESHOLD < insult
+
+
+def test_thousands_of_stronger_cues_do_not_push_out_an_insult(spark, rng):
+    words = rare_words(rng, 1500).split()
+    fitted = fitted_beside_insults(spark, rng, [" ".join(rng.sample(words, len(words))) for _ in range(30)])
+    assert fitted.score(pa.array(["idiot"]))[0] > toxicity.THRESHOLD
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "none"])
 def test_without_labels_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
