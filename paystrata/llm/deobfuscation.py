@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache, partial
 from math import log
 
 import numpy as np
@@ -21,8 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm.arrays import runs
-from paystrata.llm.text import Texts, document_frequencies
+from paystrata.llm.arrays import distinct_pairs, runs
+from paystrata.llm.frames import is_small, look_up, readable_text, unused_name
+from paystrata.llm.text import Texts, Words, document_frequencies
+from paystrata.llm.workers import Batches, map_tasks, small_batches, text_function
+from paystrata.storage.scratch import Scratch, materialize
 
 # Characters that are typed for the letters that they resemble. An asterisk blanks out a vowel.
 LOOKALIKES = {
@@ -36,6 +39,7 @@ _SUBSTITUTION, _REPETITION, _INSERTED_SIGN, _INSERTED_SPACE, _STRAY_SIGN = 2.5,
 _PUNCTUATION = ".,;:?\"')]["
 _FEWEST_SPACED_LETTERS = 3
 _CACHED_ITEMS = 1 << 17
+_PARCEL_BYTES = 1 << 15
 
 _LATIN = "".join(filter(str.islower, map(chr, [*range(0x80), *range(0xDF, 0x100)])))
 # A run of one character, or a stretch of Latin letters none of which repeats.
@@ -66,75 +70,128 @@ def _readings(run: str) -> list[Reading]:
     return readings
 
 
+def _best_path(lattice: list[list[Reading]], cost_of: Callable[[str], float], order: int) -> tuple[float, str]:
+    paths, memory = {" ": (0.0, None)}, 1 - order
+    for readings in (*lattice, [("", " ", 0.0)]):
+        reached = {}
+        for before, (cost_before, trail) in paths.items():
+            for written, spelled, cost in readings:
+                state, cost = before, cost + cost_before
+                for letter in spelled:
+                    if letter != " " or state != " ":
+                        state += letter
+                        cost += cost_of(state)
+                        state = " " if letter == " " else state[memory:]
+                if state not in reached or cost < reached[state][0]:
+                    reached[state] = cost, (trail, written)
+        paths = reached
+    (cost, trail), parts = paths[" "], []
+    while trail:
+        trail, written = trail
+        parts.append(written)
+    return cost, "".join(reversed(parts))
+
+
+def _decode(cost_of: Callable[[str], float], order: int, segment: str) -> str:
+    """A segment's likeliest words. Which n-grams it asks the cost of depends on the segment alone."""
+    steps = [run[0] for run in _RUNS.finditer(unicodedata.normalize("NFKC", segment).lower())]
+    if not any(map(str.isalpha, steps)):
+        return " ".join(re.findall(r"\d+", segment))
+    lattice = list(map(_readings, steps))
+    if len(lattice) == len(lattice[0]) == 1:
+        return steps[0]
+    return " ".join(_best_path(lattice, cost_of, order)[1].split())
+
+
+def _segments(column: pa.Array) -> tuple[Words, pa.Array]:
+    """The stretches of the texts that can be decoded on their own, and which distinct ones have other readings.
+
+    White space is certain to part words unless it lies between three or more single characters.
+    """
+    texts = Texts.of(column)
+    chunks = texts.words(~texts.spaces())
+    single = (pc.utf8_length(pc.utf8_trim(chunks.vocabulary, _PUNCTUATION + "!(")).to_numpy() <= 1)[chunks.codes]
+    follows = np.zeros(len(single) + 1, bool)
+    follows[1:-1] = single[1:] & single[:-1]
+    follows[chunks.bounds] = False
+    _, lengths = runs(~follows[:-1])
+    follows[:-1] &= np.repeat(lengths >= _FEWEST_SPACED_LETTERS, lengths)
+    segments = texts.pieces(chunks.starts[~follows[:-1]], chunks.ends[~follows[1:]])
+
+    distinct = pc.dictionary_encode(pc.utf8_lower(pc.utf8_trim(segments.vocabulary, _PUNCTUATION)))
+    written = distinct.dictionary.cast(pa.string())
+    segments = segments._replace(codes=distinct.indices.to_numpy()[segments.codes], vocabulary=written)
+    return segments, pc.match_substring_regex(written, _HAS_OTHER_READINGS)
+
+
+def _restore(column: pa.Array, decode: Callable[[str], str]) -> pa.Array:
+    segments, unclear = _segments(column)
+    decoded = map(decode, segments.vocabulary.filter(unclear).to_numpy(zero_copy_only=False))
+    restored = pc.replace_with_mask(segments.vocabulary, unclear, pa.array(decoded, pa.string()))
+    return pc.binary_join(pa.ListArray.from_arrays(segments.bounds, restored.take(segments.codes)), " ")
+
+
+def _count_ngrams(docs: DataFrame, order: int) -> DataFrame:
+    """Each ``ngram`` of any order with its ``count``, and the ``total`` and ``kinds`` of the characters after it."""
+    words = document_frequencies(docs).where(~F.col("term").rlike(r"\p{N}"))
+    letters = words.select(F.split(F.concat(F.lit(" "), "term", F.lit(" ")), "").alias("letters"), "term_docs")
+    ends = letters.selectExpr("*", "explode(sequence(2, size(letters))) as last")
+    ngram = F.expr(f"array_join(slice(letters, greatest(last - {order} + 1, 1), least(last, {order})), '')")
+    longest = ends.groupBy(ngram.alias("ngram")).agg(F.sum("term_docs").alias("count"))
+    starts = longest.selectExpr("*", "explode(sequence(1, length(ngram))) as first")
+    counts = starts.groupBy(F.expr("substring(ngram, first)").alias("ngram")).agg(F.sum("count").alias("count"))
+    roles = "stack(2, ngram, count, 0L, 0L, left(ngram, length(ngram) - 1), 0L, count, 1L)"
+    both = counts.selectExpr(f"{roles} as (ngram, count, total, kinds)")
+    return both.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("count", "total", "kinds")))
+
+
+def _costs(table: pa.Table) -> Callable[[str], float]:
+    """From a table of counts, the cost of an n-gram's last character after the ones before it."""
+    counts = dict(zip(table["ngram"].to_pylist(), table["count"].to_pylist()))
+    followed = table.filter(pc.greater(table["kinds"], 0)).to_pydict()
+    contexts = dict(zip(followed["ngram"], zip(followed["total"], followed["kinds"])))
+
+    @lru_cache(_CACHED_ITEMS)
+    def cost(ngram: str) -> float:
+        chance = 1 / (contexts.get("", (0, 0))[1] + 1)
+        for start in reversed(range(len(ngram))):
+            if context := contexts.get(ngram[start:-1]):
+                total, kinds = context
+                chance = (counts.get(ngram[start:], 0) + kinds * chance) / (total + kinds)
+        return -log(chance)
+
+    return cost
+
+
 class CharacterModel:
     """Character n-grams of words, with Witten-Bell smoothing. A space stands before and after each word.
 
-    ``counts`` has, for each character, the longest n-gram of at most ``order`` characters that ends with it.
+    ``counts`` has each ``ngram`` of at most ``order`` characters with its ``count``, and the ``total`` number and the
+    ``kinds`` of the characters that follow it.
     """
 
-    def __init__(self, counts: Mapping[str, int], order: int):
+    def __init__(self, counts: pa.Table, order: int):
         self.order, self._given = order, counts
-        self.cost = lru_cache(_CACHED_ITEMS)(self._cost_afresh)
+        self.cost = _costs(counts)
+        self._restore_afresh = partial(_decode, self.cost, order)
         self._restore_short = lru_cache(_CACHED_ITEMS)(self._restore_afresh)
-        self._counts, self._totals, self._kinds = Counter(), Counter(), Counter()
-        for ngram, count in counts.items():
-            for start in range(len(ngram)):
-                self._counts[ngram[start:]] += count
-        for ngram, count in self._counts.items():
-            self._totals[ngram[:-1]] += count
-            self._kinds[ngram[:-1]] += 1
 
     def __reduce__(self) -> tuple:
         """Workers get the counts alone, and keep caches of their own."""
         return CharacterModel, (self._given, self.order)
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4, max_ngrams: int = 200_000) -> CharacterModel:
-        """Count the words of all texts, each once per document, and keep the ``max_ngrams`` commonest n-grams."""
-        words = document_frequencies(docs).where(~F.col("term").rlike(r"\p{N}"))
-        letters = words.select(F.split(F.concat(F.lit(" "), "term", F.lit(" ")), "").alias("letters"), "term_docs")
-        ends = letters.selectExpr("*", "explode(sequence(2, size(letters))) as last")
-        ngram = F.expr(f"array_join(slice(letters, greatest(last - {order} + 1, 1), least(last, {order})), '')")
-        counts = ends.groupBy(ngram.alias("ngram")).agg(F.sum("term_docs").alias("count"))
-        commonest = counts.orderBy(F.desc("count"), "ngram").limit(max_ngrams).toArrow()
-        return cls(dict(zip(*commonest.to_pydict().values())), order)
-
-    def _cost_afresh(self, ngram: str) -> float:
-        """The cost of an n-gram's last character after the ones before it."""
-        chance = 1 / (self._kinds[""] + 1)
-        for start in reversed(range(len(ngram))):
-            if kinds := self._kinds[ngram[start:-1]]:
-                chance = (self._counts[ngram[start:]] + kinds * chance) / (self._totals[ngram[start:-1]] + kinds)
-        return -log(chance)
+    def fit(cls, docs: DataFrame, order: int = 4) -> CharacterModel | StoredCharacterModel:
+        """Count all n-grams of all words, each word once per document. Counts too large to broadcast stay stored."""
+        with Scratch(docs.sparkSession) as scratch:
+            counts = scratch.store(_count_ngrams(docs, order))
+            if is_small(counts, 28 + F.octet_length("ngram")):
+                return cls(counts.toArrow(), order)
+            return StoredCharacterModel(materialize(counts), order)
 
     def best_path(self, lattice: list[list[Reading]]) -> tuple[float, str]:
         """The cheapest way to take one reading from each step. A state is the characters that the model recalls."""
-        paths, cost_of, memory = {" ": (0.0, None)}, self.cost, 1 - self.order
-        for readings in (*lattice, [("", " ", 0.0)]):
-            reached = {}
-            for before, (cost_before, trail) in paths.items():
-                for written, spelled, cost in readings:
-                    state, cost = before, cost + cost_before
-                    for letter in spelled:
-                        if letter != " " or state != " ":
-                            state += letter
-                            cost += cost_of(state)
-                            state = " " if letter == " " else state[memory:]
-                    if state not in reached or cost < reached[state][0]:
-                        reached[state] = cost, (trail, written)
-            paths = reached
-        (cost, trail), parts = paths[" "], []
-        while trail:
-            trail, written = trail
-            parts.append(written)
-        return cost, "".join(reversed(parts))
-
-    def _restore_afresh(self, segment: str) -> str:
-        steps = [run[0] for run in _RUNS.finditer(unicodedata.normalize("NFKC", segment).lower())]
-        if not any(map(str.isalpha, steps)):
-            return " ".join(re.findall(r"\d+", segment))
-        lattice = list(map(_readings, steps))
-        return steps[0] if len(lattice) == len(lattice[0]) == 1 else " ".join(self.best_path(lattice)[1].split())
+        return _best_path(lattice, self.cost, self.order)
 
     def _restore_segment(self, segment: str) -> str:
         return self._restore_short(segment) if len(segment) <= 32 else self._restore_afresh(segment)
@@ -142,23 +199,69 @@ class CharacterModel:
     def restore(self, column: pa.Array) -> pa.Array:
         """Each text as its likeliest words, in lower case and between spaces. Null reads as empty.
 
-        White space is certain to part words unless it lies between three or more single characters. So the lattice
-        falls into segments, and each distinct one is decoded once.
+        The lattice falls into segments, and each distinct one is decoded once.
         """
-        texts = Texts.of(column)
-        chunks = texts.words(~texts.spaces())
-        single = (pc.utf8_length(pc.utf8_trim(chunks.vocabulary, _PUNCTUATION + "!(")).to_numpy() <= 1)[chunks.codes]
-        follows = np.zeros(len(single) + 1, bool)
-        follows[1:-1] = single[1:] & single[:-1]
-        follows[chunks.bounds] = False
-        _, lengths = runs(~follows[:-1])
-        follows[:-1] &= np.repeat(lengths >= _FEWEST_SPACED_LETTERS, lengths)
-        segments = texts.pieces(chunks.starts[~follows[:-1]], chunks.ends[~follows[1:]])
-
-        distinct = pc.dictionary_encode(pc.utf8_lower(pc.utf8_trim(segments.vocabulary, _PUNCTUATION)))
-        written = distinct.dictionary.cast(pa.string())
-        unclear = pc.match_substring_regex(written, _HAS_OTHER_READINGS)
-        decoded = map(self._restore_segment, written.filter(unclear).to_numpy(zero_copy_only=False))
-        restored = pc.replace_with_mask(written, unclear, pa.array(decoded, pa.string()))
-        words = restored.take(distinct.indices.to_numpy()[segments.codes])
-        return pc.binary_join(pa.ListArray.from_arrays(segments.bounds, words), " ")
+        return _restore(column, self._restore_segment)
+
+    def with_restored(self, docs: DataFrame, name: str, then: Callable, returns: str) -> DataFrame:
+        """Add, as ``name``, what the kernel ``then`` makes of each restored ``text``."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+        apply = text_function(docs.sparkSession, lambda texts: then(shared.value.restore(texts)), returns)
+        return docs.withColumn(name, apply(readable_text()))
+
+
+def _unclear_by_text(batches: Batches) -> Iterator[tuple]:
+    for batch in small_batches(batches):
+        segments, unclear = _segments(batch["text"])
+        wanted = unclear.to_numpy(zero_copy_only=False)[segments.codes]
+        rows, codes = distinct_pairs(segments.owners()[wanted], segments.codes[wanted])
+        yield batch["text_hash"].take(rows), segments.vocabulary.take(codes)
+
+
+def _pack_parcels(order: int, batches: Batches) -> Iterator[tuple]:
+    """Parcels of segments, each with every n-gram and context that decoding them looks up."""
+    for batch in small_batches(batches, _PARCEL_BYTES):
+        segments, asked = batch["text"].to_pylist(), {}
+        for segment in segments:
+            _decode(lambda ngram: asked.setdefault(ngram, 0.0), order, segment)
+        needed = {ngram[start:end] for ngram in asked for start in range(len(ngram)) for end in (-1, None)}
+        yield [segments], [list(needed)]
+
+
+def _decode_parcels(order: int, batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        for segments, counts in zip(batch["segments"], batch["counts"]):
+            cost_of = _costs(pa.Table.from_struct_array(counts.values))
+            yield segments.values, [_decode(cost_of, order, segment) for segment in segments.as_py()]
+
+
+def _restore_joined(column: pa.Array, joined: pa.Array) -> pa.Array:
+    return _restore(column, dict(zip(*(part.to_pylist() for part in joined.flatten().flatten()))).__getitem__)
+
+
+@dataclass(frozen=True)
+class StoredCharacterModel:
+    """A model too large to broadcast. It restores the same words, by joining ``counts`` to the unclear segments."""
+
+    counts: DataFrame
+    order: int
+
+    def with_restored(self, docs: DataFrame, name: str, then: Callable, returns: str) -> DataFrame:
+        """Add, as ``name``, what the kernel ``then`` makes of each restored ``text``."""
+        with Scratch(docs.sparkSession) as scratch:
+            texts = docs.select(F.xxhash64("text").alias("text_hash"), readable_text())
+            held = scratch.store(map_tasks(texts, _unclear_by_text, "text_hash long, segment string"))
+            distinct, pack = held.selectExpr("segment as text").distinct(), partial(_pack_parcels, self.order)
+            parcels = map_tasks(distinct, pack, "segments array<string>, ngrams array<string>")
+            parcels = scratch.store(parcels.withColumn("parcel", F.monotonically_increasing_id()))
+
+            known = parcels.select("parcel", F.explode("ngrams").alias("ngram")).join(self.counts, "ngram")
+            known = known.groupBy("parcel").agg(F.collect_list(F.struct(*self.counts.columns)).alias("counts"))
+            supplied = parcels.join(known, "parcel", "left").selectExpr("segments", "nvl(counts, array()) as counts")
+            decoded = map_tasks(supplied, partial(_decode_parcels, self.order), "segment string, words string")
+            own = held.join(decoded, "segment").groupBy("text_hash")
+            own = materialize(own.agg(F.collect_set(F.struct("segment", "words")).alias("decoded")))
+        joined = unused_name(docs, f"{name.lower()}_decoded")
+        rows = look_up(docs, F.xxhash64("text"), own, joined)
+        apply = text_function(docs.sparkSession, lambda *columns: then(_restore_joined(*columns)), returns)
+        return rows.withColumn(name, apply(readable_text(), F.col(joined))).drop(joined)

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import bounds_of, distinct_pairs
-from paystrata.llm.deobfuscation import CharacterModel
+from paystrata.llm.deobfuscation import CharacterModel, StoredCharacterModel
 from paystrata.llm.frames import broadcast_if_small, read_table, readable_text, unused_name
 from paystrata.llm.jaccard import similarity_groups
 from paystrata.llm.text import Texts, Words
-from paystrata.llm.workers import Batches, map_tasks, numpy_columns, small_batches, text_function
+from paystrata.llm.workers import Batches, map_tasks, numpy_columns, small_batches
 from paystrata.storage.scratch import Scratch
 
 THRESHOLD = 0.3
@@ -59,18 +59,23 @@ def _occurrences(restored: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.nda
     return distinct_pairs(np.concatenate(texts), np.concatenate(found))
 
 
+def _score(restored: pa.Array, cues: pa.Array, chances: np.ndarray, background: float) -> np.ndarray:
+    rows, numbers = _occurrences(restored, cues)
+    return 1 - (1 - background) * np.exp(np.bincount(rows, np.log1p(-chances)[numbers], len(restored)))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``chances`` belong to ``cues``. ``background`` is the chance that a text without any cue is toxic."""
 
-    characters: CharacterModel
+    characters: CharacterModel | StoredCharacterModel
     cues: pa.Array
     chances: np.ndarray
     background: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        rows, cues = _occurrences(self.characters.restore(texts), self.cues)
-        return 1 - (1 - self.background) * np.exp(np.bincount(rows, np.log1p(-self.chances)[cues], len(texts)))
+        """Score texts in this process, given a character model in memory. ``with_toxicity`` takes either kind."""
+        return _score(self.characters.restore(texts), self.cues, self.chances, self.background)
 
 
 def _count_forms(batches: Batches) -> Iterator[tuple]:
@@ -141,8 +146,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000)
     """
     spark = docs.sparkSession
     characters = CharacterModel.fit(docs)
-    shared = spark.sparkContext.broadcast(characters)
-    restore = text_function(spark, lambda texts: shared.value.restore(texts), "string")
     toxic = F.col("toxic").cast("int")
     with Scratch(spark) as scratch:
         known = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1))
@@ -150,8 +153,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000)
         chosen = scratch.store(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
         examples = docs.select("doc_id", readable_text()).join(broadcast_if_small(chosen), "doc_id")
         examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
-        examples = examples.withColumns({"text": restore("text"), "doc_id": F.monotonically_increasing_id()})
-        examples = _with_weights(scratch.store(examples), scratch)
+        examples = characters.with_restored(examples, "text", lambda restored: restored, "string")
+        examples = _with_weights(scratch.store(examples.withColumn("doc_id", F.monotonically_increasing_id())), scratch)
         n_texts, n_toxic = examples.agg(_total("weight"), _total(F.col("weight") * toxic)).first()
 
         counts = map_tasks(examples, _count_forms, "cue string, texts double, toxic double").where("cue is not null")
@@ -170,9 +173,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
 
     A score depends on the text alone. Null and empty texts get the model's background chance.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = text_function(docs.sparkSession, lambda texts: shared.value.score(texts), "double")
-    return docs.withColumn(name, F.round(score(readable_text()), 9))
+    shared = docs.sparkSession.sparkContext.broadcast((model.cues, model.chances, model.background))
+    scored = model.characters.with_restored(docs, name, lambda restored: _score(restored, *shared.value), "double")
+    return scored.withColumn(name, F.round(name, 9))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystrata.llm import toxicity
-from paystrata.llm.deobfuscation import CharacterModel
+from paystrata.llm.deobfuscation import CharacterModel, StoredCharacterModel
 from paystrata.llm.frames import read_table
 from tests.llm.corpus import ODD_ROWS, documents, edited, keeps_extra_columns, prose
 from tests.support import bag, frame, sample_dir
@@ -28,14 +28,18 @@ DISGUISES = {
 }
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def small_model(spark) -> toxicity.ToxicityModel:
     insults, plain = ["idiot", "stupid"], ["good", "book", "list", "stone", "pupil", "radio"]
     rows = [(n, f"a {(insults + plain)[n % 8]} book number {n}") for n in range(240)]
     labels = [(n, int(n % 8 < 2)) for n in range(240)] + [(None, 1), (9001, None), (9004, 7), (0, 1)]
     return toxicity.fit_toxicity(documents(spark, rows + ODD_ROWS), frame(spark, labels, LABEL_FIELDS))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return small_model(spark)
+
+
 def test_disguises_are_undone_and_plain_words_stay(model):
     cases = DISGUISES | {"A good book, 1984.": "a good book 1984", "stone,radio": "stone radio", None: ""}
     assert model.characters.restore(pa.array(list(cases))).to_pylist() == list(cases.values())
@@ -60,6 +64,26 @@ def test_the_language_model_decides_between_readings(spark):
         assert characters.restore(pa.array(["1ime"])).to_pylist() == [word]
 
 
+def test_a_small_language_keeps_its_ngrams_beside_a_large_script(spark, rng):
+    script = list(map(chr, range(0x4E00, 0x5E00)))
+    large = " ".join("".join(rng.choices(script, k=10)) for _ in range(22_000))
+    characters = CharacterModel.fit(documents(spark, list(enumerate([large] * 4 + ["idiot"] * 3))))
+    restored = characters.with_restored(documents(spark, [(1, "1d10t")]), "words", lambda words: words, "string")
+    assert restored.first().words == "idiot"
+
+
+def test_counts_too_large_to_broadcast_give_the_same_words_and_scores(spark, model, rng, nothing_is_small):
+    stored = small_model(spark)
+    assert isinstance(stored.characters, StoredCharacterModel)
+    rows = [*ODD_ROWS, *enumerate([*DISGUISES, "1984 | $5", prose(rng, 500)])]
+    restored = stored.characters.with_restored(documents(spark, rows), "words", lambda words: words, "string")
+    scored = toxicity.with_toxicity(restored, stored)
+    ids, texts, words, scores = map(list, zip(*scored.select("doc_id", "text", "words", "score").collect()))
+    assert Counter(zip(ids, texts)) == Counter(rows) and scored.columns == restored.columns
+    assert words == model.characters.restore(pa.array(texts)).to_pylist()
+    assert scores == pytest.approx(model.score(pa.array(texts)), abs=1e-8)
+
+
 def test_disguised_insults_are_dropped_and_odd_rows_stay(spark, model, rng):
     clean = [*ODD_ROWS, (1, prose(rng, 100_000)), (2, "x1" * 5000 + "!" * 50_000)]
     toxic = [(100, text) for text in DISGUISES] + [(101, f"{prose(rng, 100_000)} 1d10t")]
