@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import groupby
 from math import log
 
 import numpy as np
@@ -36,8 +37,13 @@ LOOKALIKES = {
 
 # The channel: what it costs to assume each kind of disguise, and to take a rare sign at face value.
 _SUBSTITUTION, _REPETITION, _INSERTED_SIGN, _INSERTED_SPACE, _STRAY_SIGN = 2.5, 3.0, 2.0, 0.3, 5.0
+# One space between short fragments is far likelier to be real than those of a word that is spaced out.
+_SPLIT_WORD = 8.0
 _PUNCTUATION = ".,;:?\"')]["
+_EDGE_SIGNS = _PUNCTUATION + "!("
+_RARE_SIGNS = "$@€£"
 _FEWEST_SPACED_LETTERS = 3
+_LONGEST_FRAGMENT = 3
 _CACHED_ITEMS = 1 << 17
 _PARCEL_BYTES = 1 << 15
 
@@ -45,6 +51,9 @@ _LATIN = "".join(filter(str.islower, map(chr, [*range(0x80), *range(0xDF, 0x100)
 # A run of one character, or a stretch of Latin letters none of which repeats.
 _RUNS = re.compile(rf"(?:([{_LATIN}])(?!\1))++|(.)\2*+", re.DOTALL)
 _HAS_OTHER_READINGS = "|".join([f"[^{_LATIN}]", *(letter * 2 for letter in _LATIN)])
+_CHUNKS = re.compile(r"(\S+)(\s*)", re.ASCII)
+_NUMBER = re.compile(r"[(+-]*(?:[$€£][\d\s.,:/()-]*|[\d\s.,:/()-]*[$€£%]?)[!*+]*")
+_STRAY = re.compile(rf"[\d{_RARE_SIGNS}]")
 
 # A reading: what is written out, what the language model is shown for it, and the channel's cost.
 Reading = tuple[str, str, float]
@@ -62,7 +71,7 @@ def _readings(run: str) -> list[Reading]:
     elif sign == " ":
         readings = [(" ", " ", 0.0), ("", "", _INSERTED_SPACE)]
     else:
-        stray = _STRAY_SIGN if sign in "$@€£" and count < 3 else 0.0
+        stray = _STRAY_SIGN if sign in _RARE_SIGNS and count < 3 else 0.0
         readings = [(" ", " ", stray), ("", "", stray + _INSERTED_SIGN)]
     for letter in LOOKALIKES.get(sign, ""):
         for n in range(1, min(count, 2) + 1):
@@ -92,30 +101,70 @@ def _best_path(lattice: list[list[Reading]], cost_of: Callable[[str], float], or
     return cost, "".join(reversed(parts))
 
 
+def _steps(written: str) -> list[str]:
+    return [run[0] for run in _RUNS.finditer(unicodedata.normalize("NFKC", written).lower())]
+
+
+def _fragments(segment: str) -> Iterator[str]:
+    """The parts of a segment between white space. A word that is spaced out is one part."""
+    for single, group in groupby(_CHUNKS.findall(segment), lambda chunk: len(chunk[0].strip(_EDGE_SIGNS)) <= 1):
+        chunks = list(group)
+        if single and len(chunks) >= _FEWEST_SPACED_LETTERS:
+            yield "".join(map("".join, chunks[:-1])) + chunks[-1][0]
+        else:
+            yield from (chunk for chunk, _ in chunks)
+
+
+def _decode_letterless(cost_of: Callable[[str], float], order: int, segment: str) -> str:
+    """Its digits, unless it is no number or amount and reads likelier with all digits and rare signs as letters."""
+    digits, strays = " ".join(re.findall(r"\d+", segment)), len(_STRAY.findall(segment))
+    if not strays or _NUMBER.fullmatch(segment):
+        return digits
+    lattice = [
+        [reading for reading in _readings(step) if reading[0].isalpha() or not _STRAY.match(step)]
+        for step in _steps(segment)
+    ]
+    if not all(lattice):
+        return digits
+    cost, words = _best_path(lattice, cost_of, order)
+    return " ".join(words.split()) if cost < strays * _STRAY_SIGN else digits
+
+
 def _decode(cost_of: Callable[[str], float], order: int, segment: str) -> str:
     """A segment's likeliest words. Which n-grams it asks the cost of depends on the segment alone."""
-    steps = [run[0] for run in _RUNS.finditer(unicodedata.normalize("NFKC", segment).lower())]
-    if not any(map(str.isalpha, steps)):
-        return " ".join(re.findall(r"\d+", segment))
-    lattice = list(map(_readings, steps))
+    fragments = list(map(_steps, _fragments(segment)))
+    if not any(step.isalpha() for steps in fragments for step in steps):
+        return _decode_letterless(cost_of, order, segment)
+    gap = [(" ", " ", 0.0), ("", "", _SPLIT_WORD)]
+    lattice = [readings for steps in fragments for readings in (gap, *map(_readings, steps))][1:]
     if len(lattice) == len(lattice[0]) == 1:
-        return steps[0]
+        return fragments[0][0]
     return " ".join(_best_path(lattice, cost_of, order)[1].split())
 
 
 def _segments(column: pa.Array) -> tuple[Words, pa.Array]:
     """The stretches of the texts that can be decoded on their own, and which distinct ones have other readings.
 
-    White space is certain to part words unless it lies between three or more single characters.
+    White space is certain to part words unless it lies between three or more single characters, or between two short
+    fragments that each hold a letter and that no punctuation parts.
     """
     texts = Texts.of(column)
     chunks = texts.words(~texts.spaces())
-    single = (pc.utf8_length(pc.utf8_trim(chunks.vocabulary, _PUNCTUATION + "!(")).to_numpy() <= 1)[chunks.codes]
+    sizes = pc.utf8_length(pc.utf8_trim(chunks.vocabulary, _EDGE_SIGNS)).to_numpy()
+    single = (sizes <= 1)[chunks.codes]
     follows = np.zeros(len(single) + 1, bool)
     follows[1:-1] = single[1:] & single[:-1]
     follows[chunks.bounds] = False
     _, lengths = runs(~follows[:-1])
     follows[:-1] &= np.repeat(lengths >= _FEWEST_SPACED_LETTERS, lengths)
+
+    short = np.flatnonzero(sizes <= _LONGEST_FRAGMENT)
+    open_start, open_end = np.zeros((2, len(sizes)), bool)
+    for code, chunk in zip(short, chunks.vocabulary.take(short).to_pylist()):
+        if any(map(str.isalpha, chunk)):
+            open_start[code], open_end[code] = chunk[0] not in _PUNCTUATION, chunk[-1] not in _PUNCTUATION
+    follows[1:-1] |= open_end[chunks.codes[:-1]] & open_start[chunks.codes[1:]]
+    follows[chunks.bounds] = False
     segments = texts.pieces(chunks.starts[~follows[:-1]], chunks.ends[~follows[1:]])
 
     distinct = pc.dictionary_encode(pc.utf8_lower(pc.utf8_trim(segments.vocabulary, _PUNCTUATION)))

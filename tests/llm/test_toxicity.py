@@ -24,6 +24,8 @@ DISGUISES = {
     "i.d.i.o.t,": "idiot",
     "1 d 1 0 t": "idiot",
     "st*pid": "stupid",
+    "id iot": "idiot",
+    "a st u pid book": "a stupid book",
     "іdiоt": "idiot",
 }
 
@@ -64,6 +66,13 @@ def test_the_language_model_decides_between_readings(spark):
         assert characters.restore(pa.array(["1ime"])).to_pylist() == [word]
 
 
+def test_words_without_a_letter_are_restored_and_numbers_and_short_words_stay(spark):
+    characters = CharacterModel.fit(documents(spark, [(n, "an ass is in to it as an idiot") for n in range(9)]))
+    cases = {"@$$": "ass", "an 4$$!": "an ass", "@ 5 $": "ass", "an 1d iot": "an idiot", "id, iot": "id iot"}
+    cases |= {"$45 45$ 455 (45) +1": "45 45 455 45 1", "it is in 12 to an ass": "it is in 12 to an ass", "|": ""}
+    assert characters.restore(pa.array(list(cases))).to_pylist() == list(cases.values())
+
+
 def test_a_small_language_keeps_its_ngrams_beside_a_large_script(spark, rng):
     script = list(map(chr, range(0x4E00, 0x5E00)))
     large = " ".join("".join(rng.choices(script, k=10)) for _ in range(22_000))
