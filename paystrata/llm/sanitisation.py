@@ -38,15 +38,14 @@ _RESULT = "struct<spans array<struct<kind string, start int, end int>>, text str
 class Policy:
     """What counts as disclosure.
 
-    A term co-occurs with an entity if it is within ``reach`` terms of a mention. That must happen in ``min_passages``
-    different passages, since neither one meeting nor copies of it are evidence. From a disclosure of
-    ``generalise_from`` the term is cut to a common prefix, and from ``remove_from`` it is removed.
+    A term co-occurs with an entity if it is within ``reach`` terms of a mention. One meeting is enough, since a
+    name beside an identifier that is seen once gives it away too. From a disclosure of ``generalise_from`` the term is
+    cut to a common prefix, and from ``remove_from`` it is removed.
     """
 
     generalise_from: float = 0.95
     remove_from: float = 0.999
     reach: int = 20
-    min_passages: int = 2
 
 
 def _terms_outside(terms: Words, row: int, offset: int, found: list[Identifier]) -> np.ndarray:
@@ -72,9 +71,8 @@ def _co_occurrences(reach: int, batches: Batches) -> Iterator[tuple]:
             for identifier, place in zip(found, places):
                 nearby = vocabulary[terms.codes[outside[max(place - reach, 0) : place + reach]]]
                 entity = xxhash.xxh3_128_digest(identifier.kind.encode() + identifier.value)
-                passage = xxhash.xxh3_64_digest(" ".join(nearby).encode())
                 for term in {None, *nearby}:
-                    rows.append((entity, term, passage, (entity, term) not in seen))
+                    rows.append((entity, term, (entity, term) not in seen))
                     seen.add((entity, term))
                 if len(rows) >= _PAIRS_AT_ONCE:
                     yield tuple(zip(*rows))
@@ -92,10 +90,9 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     total = F.lit(float(docs.count()))
     with Scratch(docs.sparkSession) as scratch:
         suspects = docs.select(readable_text()).where(F.col("text").rlike(MAY_HOLD_IDENTIFIER))
-        fields = "entity binary, term string, passage binary, is_first boolean"
+        fields = "entity binary, term string, is_first boolean"
         pairs = map_tasks(suspects, partial(_co_occurrences, policy.reach), fields).groupBy("entity", "term")
-        pairs = pairs.agg(F.count_if("is_first").alias("together"), F.count_distinct("passage").alias("passages"))
-        pairs = scratch.store(pairs.where(F.col("passages") >= policy.min_passages))
+        pairs = scratch.store(pairs.agg(F.count_if("is_first").alias("together")))
         vocabulary = scratch.store(document_frequencies(docs))
 
         entities = pairs.where("term is null").select("entity", F.log(total / F.col("together")).alias("content"))

@@ -61,7 +61,16 @@ def rows():
 def test_disclosure_is_mutual_information_over_information_content(spark, rows):
     terms = disclosing_terms(documents(spark, rows), Policy(generalise_from=0.9)).collect()
     quimby = log((8 / 200) / (8 / 200 * 9 / 200)) / -log(8 / 200)
-    assert sorted(map(tuple, terms)) == [("quimby", pytest.approx(quimby), "qui*"), ("zebulon", 1.0, "")]
+    in_one_passage = [(term, 1.0, "") for term in ["copied", *(f"note{letter}" for letter in "abcdefgh")]]
+    in_several = [("quimby", pytest.approx(quimby), "qui*"), ("zebulon", 1.0, "")]
+    assert sorted(map(tuple, terms)) == in_one_passage + in_several
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_a_name_beside_an_identifier_of_one_passage_is_removed(spark, copies):
+    texts = ["write to Ottoline at o@example.org"] * copies + ["write to us at noon"] * 50
+    expected = {("write to  at [EMAIL]",): copies, ("write to us at noon",): 50}
+    assert bag(sanitise(documents(spark, list(enumerate(texts)))), "sanitised_text") == expected
 
 
 def test_disclosing_terms_are_replaced_everywhere_and_other_texts_stay(spark, rows, large):
@@ -69,11 +78,13 @@ def test_disclosing_terms_are_replaced_everywhere_and_other_texts_stay(spark, ro
     result = sanitise(documents(spark, [*rows, *ODD_ROWS, long]))
     changed = {row.doc_id: row for row in result.where("size(pii_spans) > 0").collect()}
     assert set(changed) == {*range(12), 500}
-    assert changed[0].sanitised_text == "é notea for  of qui*: write to [EMAIL]"
-    assert list(map(tuple, changed[0].pii_spans)) == [("email", 40, 53), ("term", 12, 19), ("term", 23, 29)]
-    assert (changed[8].sanitised_text, changed[9].sanitised_text) == ("qui* is quiet", "copied [IP]")
-    assert list(map(tuple, changed[500].pii_spans)) == [("email", 700_000, 700_029), ("card", 700_001, 700_017)]
-    assert changed[500].sanitised_text.endswith("word [EMAIL]")
+    assert changed[0].sanitised_text == "é  for  of qui*: write to [EMAIL]"
+    spans = [("email", 40, 53), ("term", 2, 7), ("term", 12, 19), ("term", 23, 29)]
+    assert list(map(tuple, changed[0].pii_spans)) == spans
+    assert (changed[8].sanitised_text, changed[9].sanitised_text) == ("qui* is quiet", " [IP]")
+    spans = [("email", 700_000, 700_029), ("card", 700_001, 700_017)]
+    assert list(map(tuple, changed[500].pii_spans)) == spans + [("term", n, n + 4) for n in range(2, 700_000, 7)]
+    assert changed[500].sanitised_text == "😀  " * 100_000 + "[EMAIL]"
     assert bag(result.where("size(pii_spans) = 0"), "doc_id", "sanitised_text") == Counter(rows[12:] + ODD_ROWS)
     assert keeps_extra_columns(result)
 
