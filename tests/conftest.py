@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # Tests of cost read the metrics of their stages, which Spark otherwise forgets after a thousand.
+        "spark.ui.retainedStages": "100000",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)
