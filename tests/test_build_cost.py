@@ -1,7 +1,7 @@
 """What building and correcting the warehouse costs: which rows are shuffled, and which are written again."""
 
 from paystrata.operators.merge import upsert
-from tests.support import bag
+from tests.support import bag, shuffled_rows
 
 
 def payments(spark, start, end, amount):
@@ -14,3 +14,10 @@ def test_new_days_are_published_without_a_second_write(spark, warehouse):
     writes = {folder.partition[0]: folder.values[0] for folder in table.folders()}
     assert len(table.folders()) == 3 and writes["2024-03-01"] != writes["2024-03-02"] == writes["2024-03-03"]
     assert bag(table.read()) == bag(payments(spark, 0, 3_000, "if(id <= 990, 1, 2)"))
+
+
+def test_a_correction_does_not_shuffle_the_rest_of_its_day(spark, warehouse):
+    table = warehouse.table("gold", "payments", ["day"]).overwrite(payments(spark, 0, 5_000, 1))
+    corrected, deleted = payments(spark, 0, 5_000, 2).where("id % 1000 = 0"), spark.range(1, 2)
+    assert shuffled_rows(spark, lambda: upsert(table, corrected, ["id"], deleted)) < 500
+    assert bag(table.read()) == bag(payments(spark, 0, 5_000, "if(id % 1000 = 0, 2, 1)").where("id <> 1"))
