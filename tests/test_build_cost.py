@@ -1,6 +1,6 @@
 """What building and correcting the warehouse costs: which rows are shuffled, and which are written again."""
 
-from paystrata.operators.merge import upsert
+from paystrata.operators.merge import Changes, upsert
 from tests.support import bag, shuffled_rows
 
 
@@ -21,3 +21,12 @@ def test_a_correction_does_not_shuffle_the_rest_of_its_day(spark, warehouse):
     corrected, deleted = payments(spark, 0, 5_000, 2).where("id % 1000 = 0"), spark.range(1, 2)
     assert shuffled_rows(spark, lambda: upsert(table, corrected, ["id"], deleted)) < 500
     assert bag(table.read()) == bag(payments(spark, 0, 5_000, "if(id % 1000 = 0, 2, 1)").where("id <> 1"))
+
+
+def test_rows_of_new_days_are_not_compared_one_by_one(spark, warehouse):
+    table = warehouse.table("gold", "payments", ["day"]).overwrite(payments(spark, 0, 10, "int(id)"))
+    seen = table.version()
+    upsert(table, payments(spark, 3, 4, 30).union(payments(spark, 1_000, 4_000, 40)), ["id"])
+    touched, found = Changes(seen, table.version()).values_touched(table, "amount"), set()
+    assert shuffled_rows(spark, lambda: found.update(amount for (amount,) in touched.collect())) < 100
+    assert found == {3, 30, 40}
