@@ -6,32 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.operators.schema import union_all
+from paystrata.operators.sieve import possibly_among
 from paystrata.plans.staging import stage
 from paystrata.quality.suites import CATEGORIES, PARENTS
 from paystrata.sources.exports import read_landing
+from paystrata.storage.scratch import materialize
+
+_REFERENCE = ["column_name", "missing_id"]
+
+
+def _references(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    return rows.unpivot(key, columns, *_REFERENCE).where("missing_id is not null")
 
 
 def check_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that staged rows point to but no parent has, with how many rows use each.
 
-    All id columns of a model are counted in one pass, and only the distinct ids meet their parents.
+    Only the distinct ids of all deliveries meet their parents. A staged row can be an orphan only if one of its
+    deliveries is, so just those rows are staged, each from all its deliveries, and sound references are never sorted.
     """
     landing, orphans = read_landing(spark, data_dir), []
     for child, parents in PARENTS.items():
         columns = [parent.key for parent in parents]
-        used = (
-            stage(landing[child], child, [child.key, *columns])
-            .unpivot(child.key, columns, "column_name", "missing_id")
-            .where("missing_id is not null")
-            .groupBy("column_name", "missing_id")
-            .agg(F.count("*").alias("row_count"), F.min(child.key).alias("first_child_id"))
-        )
+        delivered = _references(landing[child], child.key, columns)
         known = union_all(
             stage(landing[parent], parent, [parent.key]).toDF("missing_id").withColumn("column_name", F.lit(parent.key))
             for parent in parents
         )
-        missing = used.join(known, ["column_name", "missing_id"], "left_anti")
-        orphans.append(missing.select(F.lit(child.staging).alias("model"), "*"))
+        unknown = materialize(delivered.select(*_REFERENCE).distinct().join(known, _REFERENCE, "left_anti"))
+        suspects = possibly_among(landing[child], possibly_among(delivered, unknown, _REFERENCE), [child.key])
+        staged = _references(stage(suspects, child, [child.key, *columns]), child.key, columns)
+        used = (
+            possibly_among(staged, unknown, _REFERENCE)
+            .groupBy(*_REFERENCE)
+            .agg(F.count("*").alias("row_count"), F.min(child.key).alias("first_child_id"))
+        )
+        orphans.append(used.join(unknown, _REFERENCE).select(F.lit(child.staging).alias("model"), "*"))
     return union_all(orphans)
 
 

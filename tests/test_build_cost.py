@@ -1,7 +1,9 @@
 """What building and correcting the warehouse costs: which rows are shuffled, and which are written again."""
 
+from paystrata.entities import TRANSACTIONS, WALLETS
 from paystrata.operators.merge import Changes, upsert
-from tests.support import bag, shuffled_rows
+from paystrata.quality.staged import check_orphan_references
+from tests.support import bag, delivery, shuffled_rows, write_export
 
 
 def payments(spark, start, end, amount):
@@ -30,3 +32,13 @@ def test_rows_of_new_days_are_not_compared_one_by_one(spark, warehouse):
     touched, found = Changes(seen, table.version()).values_touched(table, "amount"), set()
     assert shuffled_rows(spark, lambda: found.update(amount for (amount,) in touched.collect())) < 100
     assert found == {3, 30, 40}
+
+
+def test_only_payments_with_an_unknown_reference_are_staged_to_find_orphans(spark, tmp_path):
+    sound = [(str(number), 1, "known") for number in range(3_000)]
+    changed = [("mended", 1, "lost"), ("mended", 2, "known"), ("spoilt", 1, "known"), ("spoilt", 2, "lost")]
+    rows = [delivery(TRANSACTIONS, key, day, wallet_id=wallet) for key, day, wallet in sound + changed]
+    export = write_export(tmp_path, raw_transactions=rows, raw_wallets=[delivery(WALLETS, "known")])
+    found = []
+    assert shuffled_rows(spark, lambda: found.extend(check_orphan_references(spark, export).collect())) < 100
+    assert found == [("stage_transactions", "wallet_id", "lost", 1, "spoilt")]
