@@ -3,6 +3,7 @@
 from paystrata.entities import TRANSACTIONS, WALLETS
 from paystrata.operators.merge import Changes, upsert
 from paystrata.quality.staged import check_orphan_references
+from paystrata.storage.warehouse import Warehouse
 from tests.support import bag, delivery, shuffled_rows, write_export
 
 
@@ -42,3 +43,12 @@ def test_only_payments_with_an_unknown_reference_are_staged_to_find_orphans(spar
     found = []
     assert shuffled_rows(spark, lambda: found.extend(check_orphan_references(spark, export).collect())) < 100
     assert found == [("stage_transactions", "wallet_id", "lost", 1, "spoilt")]
+
+
+def test_scans_are_bounded_unless_the_session_has_chosen(spark, tmp_path):
+    session, name = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    Warehouse(session, str(tmp_path))
+    assert session.conf.get(name) == str(16 << 20)
+    session.conf.set(name, "1g")
+    Warehouse(session, str(tmp_path))
+    assert session.conf.get(name) == "1g"
