@@ -1,10 +1,14 @@
 """What building and correcting the warehouse costs: which rows are shuffled, and which are written again."""
 
-from paystrata.entities import TRANSACTIONS, WALLETS
+import pytest
+
+from paystrata.entities import CUSTOMERS, MERCHANTS, TRANSACTIONS, WALLETS
 from paystrata.operators.merge import Changes, upsert
+from paystrata.plans import expected
+from paystrata.plans.fact import FACT_FIELDS, fact_table, fact_transactions
 from paystrata.quality.staged import check_orphan_references
 from paystrata.storage.warehouse import Warehouse
-from tests.support import bag, delivery, shuffled_rows, write_export
+from tests.support import assert_matches_sql, bag, delivery, march, shuffled_rows, write_export
 
 
 def payments(spark, start, end, amount):
@@ -52,3 +56,33 @@ def test_scans_are_bounded_unless_the_session_has_chosen(spark, tmp_path):
     session.conf.set(name, "1g")
     Warehouse(session, str(tmp_path))
     assert session.conf.get(name) == "1g"
+
+
+PAYMENTS = 3_000
+
+
+@pytest.fixture
+def one_shop(tmp_path):
+    """Made-up payments of one wallet at one merchant, spread over ten days and each delivered once."""
+    ids, since = {"wallet_id": "w", "merchant_id": "m"}, {"updated_at": "2024-03-01"}
+    times = {str(number): 2 + 10 * number / PAYMENTS for number in range(PAYMENTS)}
+    return write_export(
+        tmp_path / "export",
+        raw_transactions=[
+            delivery(TRANSACTIONS, key, int(day) + 1, transaction_timestamp=march(day), **ids)
+            for key, day in times.items()
+        ],
+        raw_wallets=[delivery(WALLETS, "w", customer_id="c", **since)],
+        raw_customers=[delivery(CUSTOMERS, "c", **since)],
+        raw_merchants=[delivery(MERCHANTS, "m")],
+    )
+
+
+def test_a_fact_build_shuffles_a_payment_twice_and_its_digest_once(spark, warehouse, one_shop):
+    assert shuffled_rows(spark, lambda: fact_transactions(spark, one_shop, warehouse)) < 3.2 * PAYMENTS
+    assert_matches_sql(fact_table(warehouse).read().select(*FACT_FIELDS), expected.FACT, one_shop)
+
+
+def test_merchants_too_many_to_broadcast_give_the_same_fact(spark, settings, small_keys_are_busy, awkward_export):
+    settings("spark.paystrata.broadcastVersions", 0)
+    assert_matches_sql(fact_transactions(spark, awkward_export), expected.FACT, awkward_export)
