@@ -17,7 +17,7 @@ from paystrata.operators.schema import literal_frame, union_all
 from paystrata.plans.dimensions import WITH_HISTORY
 from paystrata.plans.fact import fact_table
 from paystrata.session import side_by_side
-from paystrata.storage.table import Folder, Table
+from paystrata.storage.table import Draft, Folder, Table
 from paystrata.storage.warehouse import Warehouse
 
 FILE_BYTES = 256 << 20
@@ -49,16 +49,11 @@ def _measure(table: Table, folders: Sequence[Folder]) -> dict[tuple, _Partition]
     return partitions
 
 
-def _rewrite(table: Table, old: Sequence[_Partition], cluster_by: Sequence[str], files: int) -> None:
-    """Rewrite one partition into ``files`` key ranges, or several into one file each."""
-    folders = [folder for partition in old for folder in partition.folders]
-    rows = table.read(folders)
-    if len(old) > 1:
-        rows = rows.repartition(len(old), *table.partition_by)
-    else:
-        rows = rows.repartitionByRange(files, *cluster_by)
-    draft = table.draft(rows.sortWithinPartitions(*table.partition_by, *cluster_by), _COMPACTED, arranged=True)
-    table.publish(draft, folders, **table.version().notes)
+def _rewrite(table: Table, old: _Partition, cluster_by: Sequence[str], file_bytes: int) -> Draft:
+    """Rewrite one partition into key ranges. If one file holds it all, nothing needs to be shuffled."""
+    rows, files = table.read(old.folders), min(old.files, ceil(old.size / file_bytes))
+    rows = rows.repartitionByRange(files, *cluster_by) if files > 1 else rows.coalesce(1)
+    return table.draft(rows.sortWithinPartitions(*table.partition_by, *cluster_by), _COMPACTED, arranged=True)
 
 
 def compact(table: Table, cluster_by: Sequence[str], file_bytes: int = FILE_BYTES) -> None:
@@ -70,11 +65,10 @@ def compact(table: Table, cluster_by: Sequence[str], file_bytes: int = FILE_BYTE
     """
     unsorted = {folder.partition for folder in table.folders() if folder.tag != _COMPACTED}
     pending = _measure(table, table.folders(lambda folder: folder.partition in unsorted))
-    planned = [(old, min(old.files, ceil(old.size / file_bytes))) for old in pending.values()]
-    rewrites = [([old], files) for old, files in planned if files > 1]
-    if single := [old for old, files in planned if files <= 1]:
-        rewrites.append((single, 1))
-    side_by_side(table.spark, lambda rewrite: _rewrite(table, rewrite[0], cluster_by, rewrite[1]), rewrites)
+    drafts = side_by_side(table.spark, lambda old: _rewrite(table, old, cluster_by, file_bytes), pending.values())
+    if drafts:
+        fresh = Draft([folder for draft in drafts for folder in draft.folders])
+        table.publish(fresh, [folder for old in pending.values() for folder in old.folders], **table.version().notes)
 
 
 def _files_per_day(fact: DataFrame, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from paystrata.entities import CUSTOMERS, MERCHANTS, TRANSACTIONS, WALLETS
 from paystrata.operators.merge import Changes, upsert
 from paystrata.plans import expected
 from paystrata.plans.fact import FACT_FIELDS, fact_table, fact_transactions
+from paystrata.plans.maintenance import compact
 from paystrata.quality.staged import check_orphan_references
 from paystrata.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, bag, delivery, march, shuffled_rows, write_export
@@ -86,3 +87,11 @@ def test_a_fact_build_shuffles_a_payment_twice_and_its_digest_once(spark, wareho
 def test_merchants_too_many_to_broadcast_give_the_same_fact(spark, settings, small_keys_are_busy, awkward_export):
     settings("spark.paystrata.broadcastVersions", 0)
     assert_matches_sql(fact_transactions(spark, awkward_export), expected.FACT, awkward_export)
+
+
+def test_days_that_fit_one_file_are_compacted_without_a_shuffle(spark, warehouse):
+    table, rows = warehouse.table("gold", "payments", ["day"]), payments(spark, 0, 3_000, 1)
+    for turn in range(2):
+        table.append(rows.where(f"id % 2 = {turn}"))
+    assert shuffled_rows(spark, lambda: compact(table, ["id"])) == 0
+    assert len(table.read().inputFiles()) == 3 and bag(table.read()) == bag(rows)
