@@ -5,9 +5,10 @@ import pytest
 from paystrata.entities import CUSTOMERS, MERCHANTS, TRANSACTIONS, WALLETS
 from paystrata.operators.merge import Changes, upsert
 from paystrata.plans import expected
-from paystrata.plans.fact import FACT_FIELDS, fact_table, fact_transactions
+from paystrata.plans.fact import FACT_FIELDS, fact_table, fact_transactions, merge_lookback
 from paystrata.plans.maintenance import compact
 from paystrata.quality.staged import check_orphan_references
+from paystrata.sources.exports import read_landing
 from paystrata.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, bag, delivery, march, shuffled_rows, write_export
 
@@ -95,3 +96,9 @@ def test_days_that_fit_one_file_are_compacted_without_a_shuffle(spark, warehouse
         table.append(rows.where(f"id % 2 = {turn}"))
     assert shuffled_rows(spark, lambda: compact(table, ["id"])) == 0
     assert len(table.read().inputFiles()) == 3 and bag(table.read()) == bag(rows)
+
+
+def test_the_lookback_is_arranged_by_day_only_once(spark, warehouse, one_shop):
+    fact = fact_table(warehouse)
+    assert shuffled_rows(spark, lambda: merge_lookback(fact, read_landing(spark, one_shop))) < 5.2 * PAYMENTS
+    assert_matches_sql(fact.read().select(*FACT_FIELDS), expected.FACT, one_shop)
