@@ -1,9 +1,12 @@
 """What building and correcting the warehouse costs: which rows are shuffled, and which are written again."""
 
+from unittest.mock import patch
+
 import pytest
 
 from paystrata.entities import CUSTOMERS, MERCHANTS, TRANSACTIONS, WALLETS
-from paystrata.operators.merge import Changes, upsert
+from paystrata.operators.latest import latest_per_key
+from paystrata.operators.merge import Changes, DeferredUpserts, upsert
 from paystrata.plans import expected
 from paystrata.plans.fact import FACT_FIELDS, fact_table, fact_transactions, merge_lookback
 from paystrata.plans.maintenance import compact
@@ -102,3 +105,12 @@ def test_the_lookback_is_arranged_by_day_only_once(spark, warehouse, one_shop):
     fact = fact_table(warehouse)
     assert shuffled_rows(spark, lambda: merge_lookback(fact, read_landing(spark, one_shop))) < 5.2 * PAYMENTS
     assert_matches_sql(fact.read().select(*FACT_FIELDS), expected.FACT, one_shop)
+
+
+def test_deferred_rows_without_a_rival_are_not_ranked(spark, warehouse):
+    upserts = DeferredUpserts(*(warehouse.table("state", name) for name in ("settled", "pending")), ["id"], ["amount"])
+    upserts.add(payments(spark, 0, 3_000, 1), "first")
+    upserts.add(payments(spark, 0, 5, 2), "second")
+    with patch("paystrata.operators.latest.latest_per_key", wraps=latest_per_key) as ranked:
+        assert bag(upserts.read()) == bag(payments(spark, 0, 3_000, "if(id < 5, 2, 1)"))
+    assert ranked.call_args.args[0].count() == 10
