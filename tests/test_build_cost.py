@@ -8,12 +8,12 @@ from paystrata.entities import CUSTOMERS, MERCHANTS, TRANSACTIONS, WALLETS
 from paystrata.operators.latest import latest_per_key
 from paystrata.operators.merge import Changes, DeferredUpserts, upsert
 from paystrata.plans import expected
-from paystrata.plans.fact import FACT_FIELDS, fact_table, fact_transactions, merge_lookback
+from paystrata.plans.fact import FACT_FIELDS, Matcher, fact_table, fact_transactions, merge_lookback, repair_owners
 from paystrata.plans.maintenance import compact
 from paystrata.quality.staged import check_orphan_references
 from paystrata.sources.exports import read_landing
 from paystrata.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql, bag, delivery, march, shuffled_rows, write_export
+from tests.support import assert_matches_sql, bag, delivery, failing, march, shuffled_rows, write_export
 
 
 def payments(spark, start, end, amount):
@@ -114,3 +114,10 @@ def test_deferred_rows_without_a_rival_are_not_ranked(spark, warehouse):
     with patch("paystrata.operators.latest.latest_per_key", wraps=latest_per_key) as ranked:
         assert bag(upserts.read()) == bag(payments(spark, 0, 3_000, "if(id < 5, 2, 1)"))
     assert ranked.call_args.args[0].count() == 10
+
+
+def test_a_repair_finds_its_rows_without_the_stored_version_keys(spark, warehouse, one_shop):
+    fact_transactions(spark, one_shop, warehouse)
+    fact, read = fact_table(warehouse), fact_table(warehouse).read
+    with patch.object(fact, "read", lambda *some: read(*some) if some else failing(read(), "wallet_sk")):
+        assert repair_owners(fact, Matcher.from_landing(read_landing(spark, one_shop))).isEmpty()
