@@ -10,6 +10,7 @@ from paystrata.operators.merge import Changes, DeferredUpserts, upsert
 from paystrata.plans import expected
 from paystrata.plans.fact import FACT_FIELDS, Matcher, fact_table, fact_transactions, merge_lookback, repair_owners
 from paystrata.plans.maintenance import compact
+from paystrata.quality import suites
 from paystrata.quality.staged import check_orphan_references
 from paystrata.sources.exports import read_landing
 from paystrata.storage.warehouse import Warehouse
@@ -121,3 +122,15 @@ def test_a_repair_finds_its_rows_without_the_stored_version_keys(spark, warehous
     fact, read = fact_table(warehouse), fact_table(warehouse).read
     with patch.object(fact, "read", lambda *some: read(*some) if some else failing(read(), "wallet_sk")):
         assert repair_owners(fact, Matcher.from_landing(read_landing(spark, one_shop))).isEmpty()
+
+
+def test_hexadecimal_keys_are_stored_compressed(spark, warehouse):
+    columns = "md5(string(id)) as wallet_sk", "date'2024-03-01' as transaction_date"
+    keys = spark.range(20_000, numPartitions=1).selectExpr(*columns)
+    _, size = fact_table(warehouse).overwrite(keys).data.usage()
+    assert size < 20_000 * 22
+
+
+def test_the_fact_is_not_arranged_by_day_merely_to_be_checked(spark, one_shop):
+    with patch.object(suites, "run_suite"):
+        assert shuffled_rows(spark, lambda: suites.quality_suite_fact_and_marts(spark, one_shop)) < 2.2 * PAYMENTS
