@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from paystrata import session
 from paystrata.entities import TRANSACTIONS
-from paystrata.streaming import merges
+from paystrata.streaming import appends, merges
 from tests.support import delivery, landed, march, values
 
 FILES, ROWS_PER_FILE = 8, 2_000
@@ -31,6 +32,11 @@ def inbox(spark, tmp_path, settings, monkeypatch):
     return str(tmp_path / "inbox")
 
 
+def rows_of_largest_task(table):
+    """Every task writes files of its own."""
+    return max(pq.read_metadata(path).num_rows for path in table.read().inputFiles())
+
+
 def test_totals_read_batches_and_stored_rows_in_small_splits(warehouse, inbox):
     splits = []
 
@@ -52,3 +58,9 @@ def test_a_stream_belongs_to_its_callers_session_and_leaves_its_settings_alone(s
         assert {name: spark.conf.get(name) for name in ONE_TASK} == ONE_TASK
     finally:
         query.stop()
+
+
+def test_first_deliveries_are_chosen_by_many_tasks(warehouse, inbox):
+    appends.FIRST_DELIVERIES.start(warehouse, inbox, drain=True).awaitTermination()
+    assert rows_of_largest_task(warehouse.table("staging", "first_deliveries")) <= 2 * ROWS_PER_FILE
+    assert appends.FIRST_DELIVERIES.result(warehouse).count() == PAYMENTS
