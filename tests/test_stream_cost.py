@@ -64,3 +64,11 @@ def test_first_deliveries_are_chosen_by_many_tasks(warehouse, inbox):
     appends.FIRST_DELIVERIES.start(warehouse, inbox, drain=True).awaitTermination()
     assert rows_of_largest_task(warehouse.table("staging", "first_deliveries")) <= 2 * ROWS_PER_FILE
     assert appends.FIRST_DELIVERIES.result(warehouse).count() == PAYMENTS
+
+
+def test_landing_sorts_small_splits_and_keeps_its_name_current(spark, warehouse, inbox):
+    warehouse.publish_names({"landing": "streamed"}, [warehouse.landing(TRANSACTIONS)])
+    assert spark.table("streamed.raw_transactions").count() == 0
+    appends.LAND_TRANSACTIONS.start(warehouse, inbox, drain=True).awaitTermination()
+    assert rows_of_largest_task(warehouse.landing(TRANSACTIONS)) <= 2 * ROWS_PER_FILE
+    assert spark.table("streamed.raw_transactions").count() == PAYMENTS
