@@ -72,3 +72,9 @@ def test_landing_sorts_small_splits_and_keeps_its_name_current(spark, warehouse,
     appends.LAND_TRANSACTIONS.start(warehouse, inbox, drain=True).awaitTermination()
     assert rows_of_largest_task(warehouse.landing(TRANSACTIONS)) <= 2 * ROWS_PER_FILE
     assert spark.table("streamed.raw_transactions").count() == PAYMENTS
+
+
+def test_latest_rows_are_ranked_by_many_tasks(warehouse, inbox):
+    merges.LATEST_TRANSACTIONS.start(warehouse, inbox, drain=True).awaitTermination()
+    assert rows_of_largest_task(warehouse.table("state", "latest_transactions_pending")) <= 2 * ROWS_PER_FILE
+    assert merges.LATEST_TRANSACTIONS.result(warehouse).count() == PAYMENTS
