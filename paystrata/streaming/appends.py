@@ -119,7 +119,8 @@ def _pass_on(warehouse: Warehouse, batch: DataFrame, tag: str) -> None:
     Spark's own watermark does not fit here. It follows the greatest event time, so one fast clock would make it
     drop other payments that are in time; and its deduplication keeps any row of a micro-batch, not the earliest.
     So payments are forgotten by load time, a whole day at a time, and nothing remembered is ever rewritten. Only
-    the days that the batch holds are looked up. The memory is written last and marks the batch as done.
+    the days that the batch holds are looked up, and only for its payments of a remembered day, since every task of
+    the lookup holds their filter. The memory is written last and marks the batch as done.
     """
     memory, passed = remembered_payments(warehouse), _first_deliveries(warehouse)
     if memory.version().notes.get("batch") == tag:
@@ -129,7 +130,9 @@ def _pass_on(warehouse: Warehouse, batch: DataFrame, tag: str) -> None:
     usable = F.col("transaction_id").isNotNull() & in_time
     earliest = batch.where(usable).groupBy(*_PAYMENT).agg(F.min(F.struct(*_FIRST_DELIVERY)).alias("first"))
     last_load, days = batch.agg(F.max("ingested_at"), F.collect_set(F.when(usable, transaction_day()))).collect()[0]
-    known = possibly_among(memory.read(folders_of_days(memory, days)), batch, _PAYMENT)
+    remembered = folders_of_days(memory, days)
+    suspects = batch.where(usable & transaction_day().isin({day_of(folder) for folder in remembered}))
+    known = possibly_among(memory.read(remembered), suspects, _PAYMENT)
     writes = {
         passed: earliest.select(*_PAYMENT, "first.*").join(known, _PAYMENT, "left_anti"),
         deliveries_set_aside(warehouse): batch.where(~usable),

@@ -1,6 +1,7 @@
 """A large micro-batch makes more tasks, not larger ones, even in a session that asks for one task throughout."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -78,3 +79,16 @@ def test_latest_rows_are_ranked_by_many_tasks(warehouse, inbox):
     merges.LATEST_TRANSACTIONS.start(warehouse, inbox, drain=True).awaitTermination()
     assert rows_of_largest_task(warehouse.table("state", "latest_transactions_pending")) <= 2 * ROWS_PER_FILE
     assert merges.LATEST_TRANSACTIONS.result(warehouse).count() == PAYMENTS
+
+
+def test_only_payments_of_remembered_days_enter_the_filter_of_first_deliveries(spark, warehouse):
+    def batch(loaded, days):
+        rows = [delivery(TRANSACTIONS, key, loaded, transaction_timestamp=march(day)) for key, day in days.items()]
+        return landed(spark, TRANSACTIONS, rows)
+
+    new = {str(number): 3 for number in range(100)}
+    with patch.object(appends, "possibly_among", wraps=appends.possibly_among) as lookup:
+        appends.FIRST_DELIVERIES.handle(warehouse, batch(2, {"repeated": 1}), "first/0")
+        appends.FIRST_DELIVERIES.handle(warehouse, batch(3, {"repeated": 1, "late": 1, **new}), "first/1")
+    assert [values(call.args[1], "transaction_id") for call in lookup.call_args_list] == [[], ["late", "repeated"]]
+    assert values(appends.FIRST_DELIVERIES.result(warehouse), "transaction_id") == sorted([*new, "late", "repeated"])
