@@ -9,7 +9,7 @@ import pytest
 from paystrata import session
 from paystrata.entities import TRANSACTIONS
 from paystrata.streaming import appends, merges
-from tests.support import delivery, landed, march, values
+from tests.support import bag, delivery, landed, march, values
 
 FILES, ROWS_PER_FILE = 8, 2_000
 PAYMENTS = FILES * ROWS_PER_FILE
@@ -92,3 +92,16 @@ def test_only_payments_of_remembered_days_enter_the_filter_of_first_deliveries(s
         appends.FIRST_DELIVERIES.handle(warehouse, batch(3, {"repeated": 1, "late": 1, **new}), "first/1")
     assert [values(call.args[1], "transaction_id") for call in lookup.call_args_list] == [[], ["late", "repeated"]]
     assert values(appends.FIRST_DELIVERIES.result(warehouse), "transaction_id") == sorted([*new, "late", "repeated"])
+
+
+def test_a_large_row_group_is_landed_by_many_tasks(spark, warehouse, tmp_path, settings):
+    copies, inbox = 1_200_000, str(tmp_path / "inbox")
+    payment = landed(spark, TRANSACTIONS, [delivery(TRANSACTIONS, "a", amount=1.5)])
+    spark.range(copies, numPartitions=1).crossJoin(payment.hint("broadcast")).drop("id").write.parquet(inbox)
+    for name, value in ONE_TASK.items():
+        settings(name, value)
+    appends.LAND_TRANSACTIONS.start(warehouse, inbox, drain=True).awaitTermination()
+    landing = warehouse.landing(TRANSACTIONS)
+    assert rows_of_largest_task(landing) <= 1_000_000
+    assert bag(landing.read().groupBy(*payment.columns).count()) == {(*payment.first(), copies): 1}
+    assert values(warehouse.reconciliation_log.read().where("matched"), "extracted_count") == [copies]
