@@ -5,9 +5,11 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from paystrata import session
 from paystrata.entities import TRANSACTIONS
+from paystrata.operators import merge
 from paystrata.streaming import appends, merges
 from tests.support import bag, delivery, landed, march, values
 
@@ -105,3 +107,18 @@ def test_a_large_row_group_is_landed_by_many_tasks(spark, warehouse, tmp_path, s
     assert rows_of_largest_task(landing) <= 1_000_000
     assert bag(landing.read().groupBy(*payment.columns).count()) == {(*payment.first(), copies): 1}
     assert values(warehouse.reconciliation_log.read().where("matched"), "extracted_count") == [copies]
+
+
+@pytest.mark.parametrize("deferred_batches", [2, 64])
+def test_more_stored_rows_are_read_by_more_tasks(spark, warehouse, settings, monkeypatch, deferred_batches):
+    monkeypatch.setattr(merge, "TASK_ROWS", 1_000, raising=False)
+    for name, value in {**ONE_TASK, merge.DEFERRED_BATCHES[0]: deferred_batches}.items():
+        settings(name, value)
+    ids = spark.range(2_000 * spark.sparkContext.defaultParallelism)
+    tables = (warehouse.table("state", name) for name in ("settled", "pending"))
+    upserts = merge.DeferredUpserts(*tables, ["id"], ["amount"])
+    for amount in range(3):
+        upserts.add(ids.withColumn("amount", F.lit(amount)), str(amount))
+    latest = upserts.read()
+    assert max(values(latest.groupBy(F.spark_partition_id()).count(), "count")) <= 1_000
+    assert bag(latest) == bag(ids.withColumn("amount", F.lit(2)))
